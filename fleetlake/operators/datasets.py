@@ -131,12 +131,17 @@ def _split_by_position(ranked: DataFrame, cuts: tuple[Column, Column]) -> Column
 
 def split_dataset(items: DataFrame, seed: int = 42, train: float = 0.7, validation: float = 0.15) -> DataFrame:
     """Split by position in seeded-hash order: floor(train*n) train, floor(validation*n) validation, the rest test."""
+    return split_dataset_ranked(items, seed, train, validation).select("event_id", "split")
+
+
+def split_dataset_ranked(items: DataFrame, seed: int = 42, train: float = 0.7, validation: float = 0.15) -> DataFrame:
+    """``split_dataset`` with each item's position ``pos`` in the seeded order."""
     h = F.xxhash64(F.lit(seed), F.col("event_id"))
     ranked = global_rank(items.select("event_id").withColumn("_h", h), F.shiftright(F.col("_h"), 54), ["_h", "event_id"])
     n = F.col("_n").cast("double")
     n_train = F.floor(F.lit(float(train)) * n)
     n_val = F.floor(F.lit(float(validation)) * n)
-    return ranked.select("event_id", _split_by_position(ranked, (n_train, n_train + n_val)).alias("split"))
+    return ranked.select("event_id", "pos", _split_by_position(ranked, (n_train, n_train + n_val)).alias("split"))
 
 
 def ordered_items(items: DataFrame, events: DataFrame) -> DataFrame:
