@@ -3,8 +3,8 @@
 An event carries its clip's scenario tags, the middle GPS fix of the clip,
 sensor status, the production and shadow decisions, the declared data window
 and a manifest of raw files. Sensor readings are matched to clips with a
-range join keyed on (vehicle, 30 s bucket), so no clip is compared with all
-of its vehicle's readings.
+range join keyed on (vehicle, block of frame positions), so no clip is
+compared with all of its vehicle's readings, however long its time span.
 """
 
 from __future__ import annotations
@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from fleetlake.config import DEFAULT, SENSORS, Thresholds
 from fleetlake.functions.ids import event_id_for, object_path
-from fleetlake.operators.triggers import firing_frames
+from fleetlake.operators.sequence import positions_before
+from fleetlake.operators.triggers import enrich_frames, firing_frames, frame_features, with_triggers
 
-CLIP_BUCKET_MS = 30_000
+CLIP_BLOCK = 256
 DEFAULT_BUCKET = "fleet-raw-data"
 
 
@@ -43,31 +44,39 @@ def scenario_tags(frames: DataFrame, th: Thresholds = DEFAULT) -> DataFrame:
     )
 
 
-def clip_summaries(fired: DataFrame, samples: DataFrame, bucket_ms: int = CLIP_BUCKET_MS) -> DataFrame:
+def clip_summaries(fired: DataFrame, samples: DataFrame, frame_positions: DataFrame, block: int = CLIP_BLOCK) -> DataFrame:
     """Per firing frame (vehicle_id, seq): what the sensors recorded during its clip.
 
     Returns ``n_readings`` (any sensor), ``gps_fixed`` (first GPS reading has a
     fix), the middle GPS fix (``mid_gps``: lat, lon, alt, heading), and the
     payload size of the first camera and lidar readings. Frames whose clip has
     no readings get no row.
+
+    Readings are matched to clips by frame position, not by time: each reading
+    gets the position of the last frame before it (``frame_positions`` holds
+    every distinct frame's vehicle_id, timestamp_ms and rn) and falls in a
+    block of ``block`` positions. A clip covers ``clip_rows`` consecutive
+    positions, so it probes at most a few blocks however long its time span is.
     """
     spans = fired.select(
         "vehicle_id",
         "seq",
         F.col("clip_start_ms").alias("_start"),
         F.col("timestamp_ms").alias("_end"),
-    ).withColumn(
-        "_b",
-        F.explode(F.sequence(F.floor(F.col("_start") / bucket_ms), F.floor(F.col("_end") / bucket_ms))),
-    )
-    readings = samples.select(
+        F.col("clip_first_rn").alias("_lo"),
+        F.col("rn").alias("_hi"),
+    ).withColumn("_b", F.explode(F.sequence(F.floor((F.col("_lo") - 1) / block), F.floor((F.col("_hi") - 1) / block))))
+    raw = samples.select("vehicle_id", "sample_id", "sensor", F.col("timestamp_ms"), "payload_bytes", "gps_rtk")
+    placed = positions_before(raw, frame_positions, "vehicle_id", "timestamp_ms", "rn", "_q")
+    readings = placed.select(
         "vehicle_id",
         "sample_id",
         "sensor",
         F.col("timestamp_ms").alias("_ts"),
         "payload_bytes",
         "gps_rtk",
-    ).withColumn("_b", F.floor(F.col("_ts") / bucket_ms))
+        F.floor(F.coalesce(F.col("_q"), F.lit(-1)) / block).alias("_b"),
+    )
     joined = spans.join(readings, ["vehicle_id", "_b"], "inner").filter(F.col("_ts").between(F.col("_start"), F.col("_end")))
     order = F.struct("_ts", "sample_id")
     is_gps = F.col("sensor") == "gps_rtk"
@@ -90,7 +99,7 @@ def clip_summaries(fired: DataFrame, samples: DataFrame, bucket_ms: int = CLIP_B
         F.min_by("payload_bytes", F.when(F.col("sensor") == "lidar_front", order)).alias("lidar_bytes"),
     )
     return agg.withColumn(
-        "mid_gps", F.element_at(F.col("_gps"), (F.floor(F.size("_gps") / 2) + 1).cast("int"))
+        "mid_gps", F.try_element_at(F.col("_gps"), (F.floor(F.size("_gps") / 2) + 1).cast("int"))
     ).drop("_gps")
 
 
@@ -117,8 +126,10 @@ def sensor_status_map(n_readings: Column, gps_fixed: Column) -> Column:
 
 
 def _with_clips(frames: DataFrame, samples: DataFrame, th: Thresholds) -> DataFrame:
-    fired = firing_frames(frames, th)
-    return fired.join(clip_summaries(fired, samples), ["vehicle_id", "seq"], "left")
+    enriched = with_triggers(enrich_frames(frame_features(frames, th), th), th)
+    fired = enriched.filter(F.col("trigger_type").isNotNull())
+    positions = enriched.select("vehicle_id", "timestamp_ms", "rn")
+    return fired.join(clip_summaries(fired, samples, positions), ["vehicle_id", "seq"], "left")
 
 
 def clip_location(frames: DataFrame, samples: DataFrame, th: Thresholds = DEFAULT) -> DataFrame:

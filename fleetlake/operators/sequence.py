@@ -42,6 +42,7 @@ def number_rows(
     out: str = "rn",
     chunk_ms: int = HOUR_MS,
     distinct_on: str | None = None,
+    tie_first: str | None = None,
 ) -> DataFrame:
     """Add ``out``: the row's zero-based position within its ``key`` in ``order``.
 
@@ -49,7 +50,8 @@ def number_rows(
     the order. Work is spread over (key, chunk) groups; only the small table of
     chunk counts is scanned per key. With ``distinct_on``, rows repeating the
     previous row's value of that column (exact copies, adjacent in the order)
-    are dropped in the same sorted pass.
+    are dropped in the same sorted pass. With ``tie_first``, that column gets
+    the position of the first row with the same ``time_col`` value.
     """
     chunked = df.withColumn("_chunk", chunk_of(F.col(time_col), chunk_ms))
     w = Window.partitionBy(key, "_chunk").orderBy(*_cols(order))
@@ -61,6 +63,10 @@ def number_rows(
     else:
         counted = chunked.select(key, "_chunk")
     local = rows.withColumn("_local", F.row_number().over(w) - 1)
+    if tie_first:
+        # First position among rows sharing the time value: ties never cross a chunk.
+        same_time = Window.partitionBy(key, "_chunk").orderBy(F.col(time_col)).rangeBetween(0, 0)
+        local = local.withColumn("_tie", F.min("_local").over(same_time))
     counts = counted.groupBy(key, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset",
@@ -69,11 +75,10 @@ def number_rows(
             F.lit(0),
         ),
     ).drop("_n")
-    return (
-        local.join(offsets, [key, "_chunk"], "inner")
-        .withColumn(out, (F.col("_offset") + F.col("_local")).cast("long"))
-        .drop("_chunk", "_local", "_offset")
-    )
+    joined = local.join(offsets, [key, "_chunk"], "inner").withColumn(out, (F.col("_offset") + F.col("_local")).cast("long"))
+    if tie_first:
+        joined = joined.withColumn(tie_first, (F.col("_offset") + F.col("_tie")).cast("long")).drop("_tie")
+    return joined.drop("_chunk", "_local", "_offset")
 
 
 def _with_halo(df: DataFrame, part: str, base: Column, spills: Column) -> DataFrame:
@@ -212,3 +217,17 @@ def global_rank(df: DataFrame, bucket: Column, order: Sequence[str | Column], ou
         .withColumn(out, (F.col("_off") + F.col("_local")).cast("long"))
         .drop("_rb", "_local", "_off")
     )
+
+
+def positions_before(points: DataFrame, rows: DataFrame, key: str, time_col: str, rn: str, out: str = "pos_before") -> DataFrame:
+    """For each point, the largest ``rn`` among ``rows`` of its key with a strictly earlier time (null if none).
+
+    An as-of lookup: both sides are unioned, points sorted before rows of the
+    same time, and a running maximum of ``rn`` is carried forward with
+    ``prefix_totals``.
+    """
+    p = points.withColumn("_kind", F.lit(0)).withColumn("_rn", F.lit(None).cast("long"))
+    r = rows.select(key, time_col, F.col(rn).alias("_rn")).withColumn("_kind", F.lit(1))
+    both = p.unionByName(r, allowMissingColumns=True)
+    carried = prefix_totals(both, key, time_col, [time_col, "_kind"], {out: (F.col("_rn"), "max")})
+    return carried.filter(F.col("_kind") == 0).drop("_kind", "_rn")

@@ -60,9 +60,10 @@ def enrich_frames(frames: DataFrame, th: Thresholds = DEFAULT, block_rows: int =
     Adds ``rn`` (position in the vehicle's (timestamp_ms, seq) order),
     ``speed_drop`` (oldest speed among the last ``speed_drop_rows`` frames minus
     the current one), ``clip_mean_speed`` (mean non-null speed of the last
-    ``clip_rows`` frames) and ``clip_start_ms`` (time of the oldest of them).
+    ``clip_rows`` frames), ``clip_start_ms`` (time of the oldest of them) and
+    ``clip_first_rn`` (position of the first frame sharing that time).
     """
-    numbered = number_rows(clean_signals(frames), "vehicle_id", "timestamp_ms", ORDER, distinct_on="seq")
+    numbered = number_rows(clean_signals(frames), "vehicle_id", "timestamp_ms", ORDER, distinct_on="seq", tie_first="_tie_rn")
     halo = max(th.speed_drop_rows, th.clip_rows) - 1
     blocked = row_blocks(numbered, "rn", halo, block_rows)
     w = Window.partitionBy("vehicle_id", "_block").orderBy("rn")
@@ -73,8 +74,9 @@ def enrich_frames(frames: DataFrame, th: Thresholds = DEFAULT, block_rows: int =
         blocked.withColumn("speed_drop", F.first(speed).over(drop_frame) - speed)
         .withColumn("clip_mean_speed", F.avg(speed).over(clip_frame))
         .withColumn("clip_start_ms", F.min("timestamp_ms").over(clip_frame))
+        .withColumn("clip_first_rn", F.min("_tie_rn").over(clip_frame))
         .filter(~F.col("_halo"))
-        .drop("_block", "_halo")
+        .drop("_block", "_halo", "_tie_rn")
     )
 
 
