@@ -9,6 +9,7 @@ from fleetlake.config import DEFAULT, Thresholds
 from fleetlake.functions.boxes import box_iou, ordered_box
 from fleetlake.operators.annotation import normalize_detections
 from fleetlake.operators.sequence import global_rank, prefix_totals
+from fleetlake.session import ensure_checkpoint_dir
 
 ROLLOUT_PCTS = (5, 15, 25, 35, 45, 55, 65, 75, 85, 95, 100)
 IOU_THRESHOLDS = tuple(round(0.5 + 0.05 * i, 2) for i in range(10))
@@ -171,7 +172,7 @@ def truth_boxes(detections: DataFrame) -> DataFrame:
     return human.join(first, ["event_id", "producer"], "left_semi").select("event_id", "label_id", "class_id", ordered_box(F.col("bbox")).alias("box"))
 
 
-def _match(th_iou: float) -> Column:
+def _match(th_iou: Column) -> Column:
     """Greedy matching of one (model, event, class) group: predictions in order take the best free truth box."""
     init = F.struct(F.array().cast("array<bigint>").alias("used"), F.array().cast("array<struct<label_id:bigint,tp:boolean>>").alias("res"))
 
@@ -204,11 +205,17 @@ def detection_metrics(detections: DataFrame, th: Thresholds = DEFAULT, threshold
     paired = groups.join(tgroups, ["event_id", "class_id"], "left").withColumn(
         "_truth", F.coalesce("_truth", F.array().cast("array<struct<label_id:bigint,box:array<double>>>"))
     )
-    per_t = paired.select(
-        "model", "event_id", "class_id", F.explode(F.array(*[F.struct(F.lit(t).alias("t"), _match(t).alias("res")) for t in thresholds])).alias("_m")
-    ).select("model", "class_id", F.col("_m.t").alias("t"), F.explode("_m.res").alias("_r"))
-    matches = per_t.select("model", "class_id", "t", F.col("_r.label_id").alias("label_id"), F.col("_r.tp").alias("tp")).join(
-        preds.select("model", "label_id", "confidence"), ["model", "label_id"]
+    per_t = (
+        paired.withColumn("t", F.explode(F.array(*[F.lit(t) for t in thresholds])))
+        .select("model", "class_id", "t", F.explode(_match(F.col("t"))).alias("_r"))
+    )
+    # The greedy matching is the expensive step and every metric reads its
+    # result, so the match table is written once to the shared folder.
+    ensure_checkpoint_dir(detections.sparkSession)
+    matches = (
+        per_t.select("model", "class_id", "t", F.col("_r.label_id").alias("label_id"), F.col("_r.tp").alias("tp"))
+        .join(preds.select("model", "label_id", "confidence"), ["model", "label_id"])
+        .checkpoint()
     )
     n_truth = truth.groupBy("class_id").agg(F.count(F.lit(1)).alias("n_truth"))
     curve = prefix_totals(
@@ -229,8 +236,8 @@ def detection_metrics(detections: DataFrame, th: Thresholds = DEFAULT, threshold
     )
     # Classes with no true positive add an AP of 0, so the mean AP over the truth
     # classes is the sum of the per-class APs divided by their number.
-    n_classes = n_truth.count()
-    n_truth_boxes = truth.count()
+    sizes = truth.agg(F.count_distinct("class_id").alias("c"), F.count(F.lit(1)).alias("n")).first()
+    n_classes, n_truth_boxes = sizes["c"], sizes["n"]
     ap = interp.filter("tp").groupBy("model", "class_id", "t").agg(F.sum("p_interp").alias("_s")).join(n_truth, "class_id")
     ap_by_t = ap.groupBy("model", "t").agg((F.sum(F.col("_s") / F.col("n_truth")) / F.lit(max(n_classes, 1))).alias("_map_t"))
     grid = preds.select("model").distinct().select("model", F.explode(F.array(*[F.lit(t) for t in thresholds])).alias("t"))

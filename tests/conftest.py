@@ -40,15 +40,20 @@ def spark():
     yield s
 
 
-@pytest.fixture(scope="session")
-def duck(sf):
+def duck_for(folder: str):
+    """A DuckDB connection with one view per table of ``folder``."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
 
+@pytest.fixture(scope="session")
+def duck(sf):
+    return duck_for(sf)
+
+
 def norm(v):
     """A hashable, comparable form of one value."""
     if v is None:
