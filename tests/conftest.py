@@ -56,7 +56,7 @@ def duck(sf):
 
 def norm(v):
     """A hashable, comparable form of one value."""
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
