@@ -93,32 +93,41 @@ def _field(c: Column, decimals: int) -> Column:
     return F.when(c.isNull(), F.lit("")).when(F.isnan(c), F.lit("nan")).otherwise(_fixed_udf(decimals)(c))
 
 
-def can_line(frames: DataFrame) -> Column:
-    """The export line of a frame row."""
+def can_fields(frames: DataFrame) -> list[Column]:
+    """The eight export fields of a frame row as text, in header order."""
     takeover = F.when(F.col("takeover_request"), F.lit("True")).when(~F.col("takeover_request"), F.lit("False")).otherwise(F.lit(""))
     fields = [F.coalesce(F.col("timestamp_ms").cast("string"), F.lit(""))]
     fields += [_field(F.col(c), d) for c, d in CAN_CSV_DECIMALS.items()]
     fields += [F.coalesce(F.col("autopilot_status"), F.lit("")), takeover]
-    return F.concat_ws(",", *fields)
+    return [f.alias(name) for f, name in zip(fields, CAN_CSV_COLUMNS)]
+
+
+def can_line(frames: DataFrame) -> Column:
+    """The export line of a frame row."""
+    return F.concat_ws(",", *can_fields(frames))
 
 
 def can_csv_lines(frames: DataFrame) -> DataFrame:
-    """One export line per distinct frame."""
+    """One export line per distinct frame, with its fields as text columns ``f_<name>``."""
     distinct = frames.dropDuplicates(["seq"])
-    return distinct.select("vehicle_id", "seq", "timestamp_ms", can_line(distinct).alias("line"))
+    fields = can_fields(distinct)
+    staged = distinct.select("vehicle_id", "seq", *[f.alias(f"f_{n}") for f, n in zip(fields, CAN_CSV_COLUMNS)])
+    return staged.withColumn("line", F.concat_ws(",", *[F.col(f"f_{n}") for n in CAN_CSV_COLUMNS]))
 
 
 def write_can_csv(lines: DataFrame, path: str) -> None:
     """One CSV file with the export header per vehicle and UTC date."""
-    staged = lines.withColumn("frame_date", F.to_date(F.timestamp_millis("timestamp_ms")))
+    ts = F.col("f_timestamp_ms").cast("long")
+    staged = lines.withColumn("frame_date", F.to_date(F.timestamp_millis(ts))).withColumn("_ts", ts)
     (
         staged.repartition("vehicle_id", "frame_date")
-        .sortWithinPartitions("timestamp_ms", "seq")
-        .select("vehicle_id", "frame_date", F.col("line").alias(CAN_CSV_HEADER))
+        .sortWithinPartitions("_ts", "seq")
+        .select("vehicle_id", "frame_date", *[F.col(f"f_{n}").alias(n) for n in CAN_CSV_COLUMNS])
         .write.mode("overwrite")
         .partitionBy("vehicle_id", "frame_date")
         .option("header", True)
-        .option("quote", "\u0000")
+        .option("emptyValue", "")
+        .option("nullValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
