@@ -62,21 +62,34 @@ def enrich_frames(frames: DataFrame, th: Thresholds = DEFAULT, block_rows: int =
     the current one), ``clip_mean_speed`` (mean non-null speed of the last
     ``clip_rows`` frames), ``clip_start_ms`` (time of the oldest of them) and
     ``clip_first_rn`` (position of the first frame sharing that time).
+
+    Only offset functions (``lag``) and running sums are used: a sliding frame
+    of 300 rows would re-aggregate 300 rows for every frame. The clip mean is a
+    difference of running decimal sums, so it stays exact.
     """
     numbered = number_rows(clean_signals(frames), "vehicle_id", "timestamp_ms", ORDER, distinct_on="seq", tie_first="_tie_rn")
-    halo = max(th.speed_drop_rows, th.clip_rows) - 1
-    blocked = row_blocks(numbered, "rn", halo, block_rows)
+    back_drop, back_clip = th.speed_drop_rows - 1, th.clip_rows
+    blocked = row_blocks(numbered, "rn", max(back_drop, back_clip), block_rows)
     w = Window.partitionBy("vehicle_id", "_block").orderBy("rn")
-    drop_frame = w.rowsBetween(-(th.speed_drop_rows - 1), 0)
-    clip_frame = w.rowsBetween(-(th.clip_rows - 1), 0)
+    run = w.rowsBetween(Window.unboundedPreceding, 0)
     speed = F.col("vehicle_speed_kmh")
+
+    def back(col: str, n: int) -> Column:
+        """Value ``n`` rows back, or the first row of the history when it is shorter."""
+        return F.when(F.lag("rn", n).over(w).isNotNull(), F.lag(col, n).over(w)).otherwise(F.first(col).over(run))
+
+    staged = blocked.withColumn("_cs", F.sum(F.coalesce(speed, F.lit(0.0)).cast("decimal(38,12)")).over(run)).withColumn(
+        "_cn", F.count(speed).over(run)
+    )
+    clip_sum = F.col("_cs") - F.coalesce(F.lag("_cs", back_clip).over(w), F.lit(0).cast("decimal(38,12)"))
+    clip_n = F.col("_cn") - F.coalesce(F.lag("_cn", back_clip).over(w), F.lit(0))
     return (
-        blocked.withColumn("speed_drop", F.first(speed).over(drop_frame) - speed)
-        .withColumn("clip_mean_speed", F.avg(speed).over(clip_frame))
-        .withColumn("clip_start_ms", F.min("timestamp_ms").over(clip_frame))
-        .withColumn("clip_first_rn", F.min("_tie_rn").over(clip_frame))
+        staged.withColumn("speed_drop", back("vehicle_speed_kmh", back_drop) - speed)
+        .withColumn("clip_mean_speed", F.when(clip_n > 0, (clip_sum / clip_n).cast("double")))
+        .withColumn("clip_start_ms", back("timestamp_ms", back_clip - 1))
+        .withColumn("clip_first_rn", back("_tie_rn", back_clip - 1))
         .filter(~F.col("_halo"))
-        .drop("_block", "_halo", "_tie_rn")
+        .drop("_block", "_halo", "_tie_rn", "_cs", "_cn")
     )
 
 
