@@ -148,9 +148,7 @@ def ordered_items(items: DataFrame, events: DataFrame) -> DataFrame:
     """Items with their trigger time (latest event row), ranked by time (nulls last), then event_id."""
     t = parse_utc_time(F.col("trigger_time_utc"))
     timed = items.select("event_id").join(events.select("event_id", t.alias("_t")), "event_id", "left")
-    # Bucket by day; null times sort after every day.
-    bucket = F.coalesce(F.floor(F.unix_seconds("_t") / 86400), F.lit(2**40)).cast("long")
-    return global_rank(timed, bucket, [F.col("_t").asc_nulls_last(), "event_id"])
+    return global_rank(timed, None, [F.col("_t").asc_nulls_last(), "event_id"])
 
 
 def split_in_order(items: DataFrame, events: DataFrame, train: float = 0.7, validation: float = 0.15) -> DataFrame:
@@ -168,7 +166,7 @@ def rebalance_corner_cases(split: DataFrame, hard: DataFrame) -> DataFrame:
     flagged = split.join(hard.select("event_id").distinct().withColumn("_hard", F.lit(True)), "event_id", "left")
     movable = flagged.filter(F.col("_hard") & (F.col("split") != "test"))
     phase = F.when(F.col("split") == "train", F.lit(0)).otherwise(F.lit(1))
-    ranked = global_rank(movable.select("event_id", "split", "pos").withColumn("_phase", phase), F.col("_phase"), ["_phase", "pos"], out="_hpos")
+    ranked = global_rank(movable.select("event_id", "split", "pos").withColumn("_phase", phase), None, ["_phase", "pos"], out="_hpos")
     moved = ranked.filter(F.col("_hpos") < F.floor(F.col("_n") / 2)).select("event_id", F.lit(True).alias("moved"))
     out = flagged.join(moved, "event_id", "left")
     return out.select(

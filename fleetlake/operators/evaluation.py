@@ -9,7 +9,7 @@ from fleetlake.config import DEFAULT, Thresholds
 from fleetlake.functions.boxes import box_iou, ordered_box
 from fleetlake.operators.annotation import normalize_detections
 from fleetlake.operators.sequence import global_rank, prefix_totals
-from fleetlake.session import ensure_checkpoint_dir
+from fleetlake.session import materialize
 
 ROLLOUT_PCTS = (5, 15, 25, 35, 45, 55, 65, 75, 85, 95, 100)
 IOU_THRESHOLDS = tuple(round(0.5 + 0.05 * i, 2) for i in range(10))
@@ -211,11 +211,11 @@ def detection_metrics(detections: DataFrame, th: Thresholds = DEFAULT, threshold
     )
     # The greedy matching is the expensive step and every metric reads its
     # result, so the match table is written once to the shared folder.
-    ensure_checkpoint_dir(detections.sparkSession)
-    matches = (
-        per_t.select("model", "class_id", "t", F.col("_r.label_id").alias("label_id"), F.col("_r.tp").alias("tp"))
-        .join(preds.select("model", "label_id", "confidence"), ["model", "label_id"])
-        .checkpoint()
+    matches = materialize(
+        per_t.select("model", "class_id", "t", F.col("_r.label_id").alias("label_id"), F.col("_r.tp").alias("tp")).join(
+            preds.select("model", "label_id", "confidence"), ["model", "label_id"]
+        ),
+        "detection_matches",
     )
     n_truth = truth.groupBy("class_id").agg(F.count(F.lit(1)).alias("n_truth"))
     curve = prefix_totals(
@@ -260,7 +260,7 @@ def detection_metrics(detections: DataFrame, th: Thresholds = DEFAULT, threshold
 
 def rollout_cohorts(fleet: DataFrame, current_phase: int = 1, pcts: tuple[int, ...] = ROLLOUT_PCTS, phase_hours: int = 24) -> DataFrame:
     """Staged rollout: vehicles by id into phases of cumulative size floor(N * pct / 100)."""
-    ranked = global_rank(fleet.select("vehicle_id"), F.substring("vehicle_id", 1, 8), ["vehicle_id"])
+    ranked = global_rank(fleet.select("vehicle_id"), None, ["vehicle_id"])
     r = F.col("pos") + 1
     n = F.col("_n")
     phase = F.lit(None).cast("int")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fleetlake.config import HIGH_VALUE_TAGS
 from fleetlake.functions.geo import EARTH_RADIUS_M, haversine_m, usable_position
 from fleetlake.operators.events import latest_events
-from fleetlake.session import ensure_checkpoint_dir
+from fleetlake.session import materialize
 
 FEATURES = 9
 
@@ -135,8 +135,7 @@ def mine_clusters(events: DataFrame, k: int = 5, seed: int = 42, starts: int = 1
     points give no rows.
     """
     spark = events.sparkSession
-    ensure_checkpoint_dir(spark)
-    points = feature_vector(events).withColumn("vec", array_to_vector("features")).checkpoint()
+    points = materialize(feature_vector(events), "kmeans_points").withColumn("vec", array_to_vector("features"))
     if points.limit(k).count() < k:
         return spark.createDataFrame([], "event_id string, cluster int")
 
@@ -150,11 +149,11 @@ def mine_clusters(events: DataFrame, k: int = 5, seed: int = 42, starts: int = 1
     best = min(fits, key=lambda f: (f[0], f[1]))
     assigned = best[2].transform(points).withColumnRenamed("prediction", "cluster").select("event_id", "features", "cluster")
     # Lloyd steps until no point changes cluster, so the result is an exact fixed point.
-    assigned = assigned.checkpoint()
+    assigned = materialize(assigned, "kmeans_assignment")
     for _ in range(max_iter):
         centers = [(r["cluster"], r["centroid"]) for r in _centroids(assigned, "cluster").collect()]
         moved = _reassign(assigned.withColumnRenamed("cluster", "_old"), centers)
-        moved = moved.checkpoint()
+        moved = materialize(moved, "kmeans_assignment")
         if moved.filter(F.col("cluster") != F.col("_old")).limit(1).count() == 0:
             assigned = moved.drop("_old")
             break
@@ -280,10 +279,8 @@ def density_clusters(events: DataFrame, eps_m: float = 30.0, min_points: int = 5
     Neighbour candidates come from a 3D grid on the earth sphere with cells of
     side eps (a chord never exceeds its arc, so all neighbours lie in the 27
     surrounding cells). Core points are linked by minimum-label propagation,
-    checkpointed each round; border points join their nearest core point.
+    written to the shared folder each round; border points join their nearest core point.
     """
-    spark = events.sparkSession
-    ensure_checkpoint_dir(spark)
     lat, lon = F.col("location.latitude"), F.col("location.longitude")
     x, y, z = _unit_xyz(F.col("lat"), F.col("lon"))
     pts = (
@@ -313,22 +310,22 @@ def density_clusters(events: DataFrame, eps_m: float = 30.0, min_points: int = 5
         .withColumn("d", haversine_m(F.col("alat"), F.col("alon"), F.col("blat"), F.col("blon")))
         .filter(F.col("d") <= eps_m)
         .select("a", "b", "d")
-        .checkpoint()
     )
+    edges = materialize(edges, "density_edges")
     counts = edges.groupBy("a").agg(F.count(F.lit(1)).alias("n"))
     points = pts.select("event_id").join(counts.withColumnRenamed("a", "event_id"), "event_id", "left").withColumn(
         "is_core", (F.coalesce(F.col("n"), F.lit(0)) + 1) >= min_points
     )
     core = points.filter("is_core").select("event_id")
     core_edges = edges.join(core.withColumnRenamed("event_id", "a"), "a").join(core.withColumnRenamed("event_id", "b"), "b").select("a", "b")
-    labels = core.select("event_id", F.col("event_id").alias("label")).checkpoint()
+    labels = materialize(core.select("event_id", F.col("event_id").alias("label")), "density_labels")
     for _ in range(max_rounds):
         proposed = core_edges.join(labels.withColumnRenamed("event_id", "b"), "b").groupBy("a").agg(F.min("label").alias("cand"))
         updated = (
             labels.join(proposed.withColumnRenamed("a", "event_id"), "event_id", "left")
             .select("event_id", F.least("label", F.coalesce("cand", "label")).alias("label"), (F.col("cand") < F.col("label")).alias("_chg"))
-            .checkpoint()
         )
+        updated = materialize(updated, "density_labels")
         changed = updated.filter(F.coalesce("_chg", F.lit(False))).limit(1).count() > 0
         labels = updated.drop("_chg")
         if not changed:

@@ -3,8 +3,8 @@
 An event carries its clip's scenario tags, the middle GPS fix of the clip,
 sensor status, the production and shadow decisions, the declared data window
 and a manifest of raw files. Sensor readings are matched to clips with a
-range join keyed on (vehicle, block of frame positions), so no clip is
-compared with all of its vehicle's readings, however long its time span.
+prefix pass over readings and clip end points instead of a range join, so
+the work does not depend on how long a clip's time span is.
 """
 
 from __future__ import annotations
@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from fleetlake.config import DEFAULT, SENSORS, Thresholds
 from fleetlake.functions.ids import event_id_for, object_path
-from fleetlake.operators.sequence import positions_before
-from fleetlake.operators.triggers import enrich_frames, firing_frames, frame_features, with_triggers
+from fleetlake.operators.sequence import prefix_totals
+from fleetlake.operators.triggers import firing_frames
+from fleetlake.session import materialize
 
-CLIP_BLOCK = 256
 DEFAULT_BUCKET = "fleet-raw-data"
 
 
@@ -44,63 +44,77 @@ def scenario_tags(frames: DataFrame, th: Thresholds = DEFAULT) -> DataFrame:
     )
 
 
-def clip_summaries(fired: DataFrame, samples: DataFrame, frame_positions: DataFrame, block: int = CLIP_BLOCK) -> DataFrame:
+def clip_summaries(fired: DataFrame, samples: DataFrame) -> DataFrame:
     """Per firing frame (vehicle_id, seq): what the sensors recorded during its clip.
 
-    Returns ``n_readings`` (any sensor), ``gps_fixed`` (first GPS reading has a
-    fix), the middle GPS fix (``mid_gps``: lat, lon, alt, heading), and the
-    payload size of the first camera and lidar readings. Frames whose clip has
-    no readings get no row.
+    Returns ``n_readings`` (any sensor), ``gps_fixed`` (the first GPS reading
+    has a fix), the middle GPS fix (``mid_gps``: lat, lon, alt, heading) and the
+    payload size of the first camera and lidar readings.
 
-    Readings are matched to clips by frame position, not by time: each reading
-    gets the position of the last frame before it (``frame_positions`` holds
-    every distinct frame's vehicle_id, timestamp_ms and rn) and falls in a
-    block of ``block`` positions. A clip covers ``clip_rows`` consecutive
-    positions, so it probes at most a few blocks however long its time span is.
+    No clip is compared with readings one by one. Readings and the clips' start
+    and end points are put in one time order per vehicle, and running counts
+    per reading class give, at each clip end point, how many readings of each
+    class came before it. Differences of those counts are the clip's reading
+    counts, and the count at the start is the rank of the clip's first reading
+    of a class, which is then fetched with an equi-join on (vehicle, rank).
     """
-    spans = fired.select(
+    is_gps = F.col("sensor") == "gps_rtk"
+    classes = {
+        "any": F.lit(True),
+        "gps": is_gps,
+        "fix": is_gps & F.col("gps_rtk").isNotNull(),
+        "cam": F.col("sensor") == "camera_front_long",
+        "lid": F.col("sensor") == "lidar_front",
+    }
+    readings = samples.select(
+        "vehicle_id", "sample_id", "sensor", F.col("timestamp_ms").alias("_t"), "payload_bytes", "gps_rtk", F.lit(1).alias("_kind")
+    )
+    for c, cond in classes.items():
+        readings = readings.withColumn(f"_i_{c}", cond.cast("long"))
+    # Start points sort before readings of the same time, end points after them.
+    probes = fired.select("vehicle_id", "seq", F.col("clip_start_ms").alias("_t"), F.lit(0).alias("_kind")).unionByName(
+        fired.select("vehicle_id", "seq", F.col("timestamp_ms").alias("_t"), F.lit(2).alias("_kind"))
+    )
+    both = readings.unionByName(probes, allowMissingColumns=True)
+    counted = prefix_totals(
+        both,
         "vehicle_id",
-        "seq",
-        F.col("clip_start_ms").alias("_start"),
-        F.col("timestamp_ms").alias("_end"),
-        F.col("clip_first_rn").alias("_lo"),
-        F.col("rn").alias("_hi"),
-    ).withColumn("_b", F.explode(F.sequence(F.floor((F.col("_lo") - 1) / block), F.floor((F.col("_hi") - 1) / block))))
-    raw = samples.select("vehicle_id", "sample_id", "sensor", F.col("timestamp_ms"), "payload_bytes", "gps_rtk")
-    placed = positions_before(raw, frame_positions, "vehicle_id", "timestamp_ms", "rn", "_q")
-    readings = placed.select(
+        "_t",
+        ["_t", "_kind", "sample_id"],
+        {f"_c_{c}": (F.coalesce(F.col(f"_i_{c}"), F.lit(0)), "sum") for c in classes},
+    )
+    # For a reading, its rank in its class is the count before it.
+    ranked = counted.filter(F.col("_kind") == 1)
+    at = counted.filter(F.col("_kind") != 1).groupBy("vehicle_id", "seq").agg(
+        *[F.max(F.when(F.col("_kind") == k, F.col(f"_c_{c}"))).alias(f"_{side}_{c}") for c in classes for k, side in ((0, "s"), (2, "e"))]
+    )
+
+    def n(c: str) -> Column:
+        return F.col(f"_e_{c}") - F.col(f"_s_{c}")
+
+    spans = at.select(
         "vehicle_id",
-        "sample_id",
-        "sensor",
-        F.col("timestamp_ms").alias("_ts"),
-        "payload_bytes",
-        "gps_rtk",
-        F.floor(F.coalesce(F.col("_q"), F.lit(-1)) / block).alias("_b"),
+        "seq",
+        n("any").alias("n_readings"),
+        F.when(n("gps") > 0, F.col("_s_gps")).alias("_r_gps"),
+        F.when(n("fix") > 0, F.col("_s_fix") + F.floor(n("fix") / 2)).alias("_r_fix"),
+        F.when(n("cam") > 0, F.col("_s_cam")).alias("_r_cam"),
+        F.when(n("lid") > 0, F.col("_s_lid")).alias("_r_lid"),
     )
-    joined = spans.join(readings, ["vehicle_id", "_b"], "inner").filter(F.col("_ts").between(F.col("_start"), F.col("_end")))
-    order = F.struct("_ts", "sample_id")
-    is_gps = F.col("sensor") == "gps_rtk"
-    gps_point = F.when(
-        is_gps & F.col("gps_rtk").isNotNull(),
-        F.struct(
-            F.col("_ts"),
-            F.col("sample_id"),
-            F.col("gps_rtk.lat").alias("lat"),
-            F.col("gps_rtk.lon").alias("lon"),
-            F.col("gps_rtk.alt").alias("alt"),
-            F.col("gps_rtk.heading").alias("heading"),
-        ),
+
+    def pick(c: str, value: Column, name: str) -> DataFrame:
+        return ranked.filter(F.col(f"_i_{c}") == 1).select("vehicle_id", (F.col(f"_c_{c}") - 1).alias(f"_r_{c}"), value.alias(name))
+
+    gps_point = F.struct(
+        F.col("gps_rtk.lat").alias("lat"), F.col("gps_rtk.lon").alias("lon"), F.col("gps_rtk.alt").alias("alt"), F.col("gps_rtk.heading").alias("heading")
     )
-    agg = joined.groupBy("vehicle_id", "seq").agg(
-        F.count(F.lit(1)).alias("n_readings"),
-        F.min_by(F.coalesce(F.col("gps_rtk.fix") > 0, F.lit(False)), F.when(is_gps, order)).alias("gps_fixed"),
-        F.array_sort(F.collect_list(gps_point)).alias("_gps"),
-        F.min_by("payload_bytes", F.when(F.col("sensor") == "camera_front_long", order)).alias("camera_bytes"),
-        F.min_by("payload_bytes", F.when(F.col("sensor") == "lidar_front", order)).alias("lidar_bytes"),
+    out = (
+        spans.join(pick("gps", F.coalesce(F.col("gps_rtk.fix") > 0, F.lit(False)), "gps_fixed"), ["vehicle_id", "_r_gps"], "left")
+        .join(pick("fix", gps_point, "mid_gps"), ["vehicle_id", "_r_fix"], "left")
+        .join(pick("cam", F.col("payload_bytes"), "camera_bytes"), ["vehicle_id", "_r_cam"], "left")
+        .join(pick("lid", F.col("payload_bytes"), "lidar_bytes"), ["vehicle_id", "_r_lid"], "left")
     )
-    return agg.withColumn(
-        "mid_gps", F.try_element_at(F.col("_gps"), (F.floor(F.size("_gps") / 2) + 1).cast("int"))
-    ).drop("_gps")
+    return out.select("vehicle_id", "seq", "n_readings", "gps_fixed", "mid_gps", "camera_bytes", "lidar_bytes")
 
 
 def clip_location_columns(summary_gps: Column) -> dict[str, Column]:
@@ -126,10 +140,10 @@ def sensor_status_map(n_readings: Column, gps_fixed: Column) -> Column:
 
 
 def _with_clips(frames: DataFrame, samples: DataFrame, th: Thresholds) -> DataFrame:
-    enriched = with_triggers(enrich_frames(frame_features(frames, th), th), th)
-    fired = enriched.filter(F.col("trigger_type").isNotNull())
-    positions = enriched.select("vehicle_id", "timestamp_ms", "rn")
-    return fired.join(clip_summaries(fired, samples, positions), ["vehicle_id", "seq"], "left")
+    # The firing frames feed three branches (clip starts, clip ends, the result),
+    # so they are written once to the shared folder instead of recomputed.
+    fired = materialize(firing_frames(frames, th), "firing_frames")
+    return fired.join(clip_summaries(fired, samples), ["vehicle_id", "seq"], "left")
 
 
 def clip_location(frames: DataFrame, samples: DataFrame, th: Thresholds = DEFAULT) -> DataFrame:

@@ -196,15 +196,20 @@ def prefix_totals(
     return out.drop(*drop)
 
 
-def global_rank(df: DataFrame, bucket: Column, order: Sequence[str | Column], out: str = "pos") -> DataFrame:
+def global_rank(df: DataFrame, bucket: Column | None, order: Sequence[str | Column], out: str = "pos") -> DataFrame:
     """Zero-based position of every row in ``order`` over the whole DataFrame, plus ``_n`` (row count).
 
     A window without a partition would run in one task. Instead rows are
-    ranked within ``bucket`` (which must not decrease along ``order``) and
-    shifted by the sizes of earlier buckets; only the small bucket-count table
-    is ordered as a whole.
+    ranked within buckets that do not decrease along ``order`` and shifted by
+    the sizes of earlier buckets; only the small bucket-count table is ordered
+    as a whole. With ``bucket=None`` the buckets are the partitions of a range
+    repartitioning on ``order``, whose bounds come from a sample, so even keys
+    with long common prefixes are spread evenly.
     """
-    staged = df.withColumn("_rb", bucket)
+    if bucket is None:
+        staged = df.repartitionByRange(*_cols(order)).withColumn("_rb", F.spark_partition_id().cast("long"))
+    else:
+        staged = df.withColumn("_rb", bucket)
     local = staged.withColumn("_local", F.row_number().over(Window.partitionBy("_rb").orderBy(*_cols(order))) - 1)
     counts = staged.groupBy("_rb").agg(F.count(F.lit(1)).alias("_c"))
     offsets = counts.select(

@@ -65,3 +65,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` use the shared folder."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as Parquet in a fresh folder under the shared folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the plan once
+    (a reliable RDD checkpoint computes it a second time to save it) and stores
+    columnar, compressed data that later stages prune by column.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
