@@ -60,14 +60,13 @@ def enrich_frames(frames: DataFrame, th: Thresholds = DEFAULT, block_rows: int =
     Adds ``rn`` (position in the vehicle's (timestamp_ms, seq) order),
     ``speed_drop`` (oldest speed among the last ``speed_drop_rows`` frames minus
     the current one), ``clip_mean_speed`` (mean non-null speed of the last
-    ``clip_rows`` frames), ``clip_start_ms`` (time of the oldest of them) and
-    ``clip_first_rn`` (position of the first frame sharing that time).
+    ``clip_rows`` frames) and ``clip_start_ms`` (time of the oldest of them).
 
     Only offset functions (``lag``) and running sums are used: a sliding frame
     of 300 rows would re-aggregate 300 rows for every frame. The clip mean is a
     difference of running decimal sums, so it stays exact.
     """
-    numbered = number_rows(clean_signals(frames), "vehicle_id", "timestamp_ms", ORDER, distinct_on="seq", tie_first="_tie_rn")
+    numbered = number_rows(clean_signals(frames), "vehicle_id", "timestamp_ms", ORDER, distinct_on="seq")
     back_drop, back_clip = th.speed_drop_rows - 1, th.clip_rows
     blocked = row_blocks(numbered, "rn", max(back_drop, back_clip), block_rows)
     w = Window.partitionBy("vehicle_id", "_block").orderBy("rn")
@@ -87,9 +86,8 @@ def enrich_frames(frames: DataFrame, th: Thresholds = DEFAULT, block_rows: int =
         staged.withColumn("speed_drop", back("vehicle_speed_kmh", back_drop) - speed)
         .withColumn("clip_mean_speed", F.when(clip_n > 0, (clip_sum / clip_n).cast("double")))
         .withColumn("clip_start_ms", back("timestamp_ms", back_clip - 1))
-        .withColumn("clip_first_rn", back("_tie_rn", back_clip - 1))
         .filter(~F.col("_halo"))
-        .drop("_block", "_halo", "_tie_rn", "_cs", "_cn")
+        .drop("_block", "_halo", "_cs", "_cn")
     )
 
 

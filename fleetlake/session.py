@@ -61,12 +61,6 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` use the shared folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
-
-
 def materialize(df, name: str):
     """Write ``df`` once as Parquet in a fresh folder under the shared folder and read it back.
 

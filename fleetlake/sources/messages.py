@@ -89,3 +89,50 @@ def envelope_messages(df: DataFrame, topic: str, key_col: str, payload: dict) ->
         F.col(key_col).alias("key"),
         F.to_json(F.struct(*[v.alias(k) for k, v in payload.items()]), {"ignoreNullFields": "false"}).alias("value"),
     )
+
+
+def split_by_topic(messages: DataFrame, topics: tuple[str, ...] = (METADATA_TOPIC, SENSOR_TOPIC, STATUS_TOPIC, ALERT_TOPIC)) -> dict[str, DataFrame]:
+    """One filtered DataFrame per known topic; unknown topics are left out."""
+    return {t: messages.filter(F.col("topic") == t) for t in topics}
+
+
+def sensor_messages(readings: DataFrame) -> DataFrame:
+    """Sensor-raw envelopes keyed by event id: event id, sensor type and time, with payload columns merged in.
+
+    ``readings`` has event_id, sensor_type, timestamp and any payload columns;
+    payload columns override envelope fields of the same name.
+    """
+    envelope = ["event_id", "sensor_type", "timestamp"]
+    extra = [c for c in readings.columns if c not in envelope]
+    fields = {c: F.col(c) for c in envelope}
+    fields.update({c: F.col(c) for c in extra})
+    return envelope_messages(readings, SENSOR_TOPIC, "event_id", fields)
+
+
+def status_messages(status: DataFrame) -> DataFrame:
+    """Vehicle status envelopes keyed by vehicle id: vehicle id, time and the status struct."""
+    return envelope_messages(status, STATUS_TOPIC, "vehicle_id", {"vehicle_id": F.col("vehicle_id"), "timestamp": F.col("timestamp"), "status": F.col("status")})
+
+
+ALERT_LEVELS = ("INFO", "WARNING", "CRITICAL")
+
+
+def alert_messages(alerts: DataFrame) -> DataFrame:
+    """Alert envelopes keyed by event id with level, message, time and metadata."""
+    return envelope_messages(
+        alerts,
+        ALERT_TOPIC,
+        "event_id",
+        {
+            "event_id": F.col("event_id"),
+            "alert_level": F.col("alert_level"),
+            "alert_message": F.col("alert_message"),
+            "timestamp": F.col("timestamp"),
+            "metadata": F.col("metadata"),
+        },
+    )
+
+
+def require_key_and_time(messages: DataFrame, key: str = "vehicle_id", time: str = "timestamp") -> DataFrame:
+    """Rows whose key and time are present and not blank."""
+    return messages.filter(~_blank(F.col(key)) & ~_blank(F.col(time).cast("string")))

@@ -129,3 +129,35 @@ def test_release_writes_cohorts_for_ready_models(spark, sf, tmp_path):
     if ready:
         cohorts = spark.read.parquet(str(tmp_path / "rollout_cohorts"))
         assert {r["model_name"] for r in cohorts.select("model_name").distinct().collect()} == ready
+
+
+def test_planning_log_round_trip(spark, sf, tmp_path):
+    from fleetlake.operators.records import planning_log, read_planning_log, write_planning_log
+
+    log = planning_log(spark.read.parquet(f"{sf}/frames.parquet"))
+    write_planning_log(log, str(tmp_path / "planning"))
+    back = read_planning_log(spark, str(tmp_path / "planning"))
+    assert back.count() == log.count() == jobs.trigger_funnel(spark, sf).count()
+    assert back.join(log.select("event_id"), "event_id").count() == log.count()
+
+
+def test_alert_messages_carry_the_alerts(spark, sf):
+    pub = jobs.publish_alert_messages(spark, sf)
+    n = jobs.frequent_aeb_alerts(spark, sf).count() + jobs.high_risk_alerts(spark, sf).count()
+    assert pub.count() == n
+    assert pub.filter(F.get_json_object("value", "$.alert_level").isNull()).count() == 0
+
+
+def test_fan_out_keeps_going_after_a_failing_handler(spark):
+    from fleetlake.streaming.io import fan_out
+
+    seen = []
+
+    def bad(batch, batch_id):
+        raise RuntimeError("made-up failure for the test")
+
+    def good(batch, batch_id):
+        seen.append(batch.count())
+
+    fan_out([bad, good])(spark.range(3), 0)
+    assert seen == [3]
