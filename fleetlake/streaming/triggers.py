@@ -2,10 +2,12 @@
 
 Stateless parts (model and uncertainty codes, NaN cleaning) run as plain
 expressions. The speed drop needs each vehicle's previous frames in event-time
-order, so a per-vehicle state keeps the recent history. A frame that arrives
-late is inserted where its timestamp puts it, and the frames after it whose
-ten-frame window it joins are judged again; every judgement is written as a
-versioned row, and the current events are the latest judgement per frame.
+order, so a per-vehicle map state keeps the recent history in one-minute
+buckets, and a micro-batch reads and rewrites only the buckets around its new
+frames. A frame that arrives late is inserted where its timestamp puts it, and
+the frames after it whose ten-frame window it joins are judged again; every
+judgement is written as a versioned row, and the current events are the
+latest judgement per frame.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from fleetlake.config import DEFAULT, Thresholds
 from fleetlake.operators.triggers import frame_features, nan_to_null, with_triggers
@@ -34,55 +36,99 @@ HISTORY = T.StructType(
         T.StructField("brake_pedal_pos_pct", T.DoubleType()),
         T.StructField("steering_angle_velocity_deg_s", T.DoubleType()),
         T.StructField("takeover_request", T.BooleanType()),
-        T.StructField("_mc", T.StringType()),
-        T.StructField("_uc", T.StringType()),
+        T.StructField("mc", T.StringType()),
+        T.StructField("uc", T.StringType()),
     ]
 )
-STATE = T.StructType([T.StructField(f.name, T.ArrayType(f.dataType)) for f in HISTORY.fields])
 JUDGED = T.StructType([T.StructField("vehicle_id", T.StringType())] + HISTORY.fields + [T.StructField("speed_drop", T.DoubleType())])
 
 
-def _speed_history_step(window: int, horizon_ms: int):
-    cols = [f.name for f in HISTORY.fields]
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        new = pd.concat(list(batches), ignore_index=True)[cols]
-        if state.exists:
-            hist = pd.DataFrame({c: list(v) for c, v in zip(cols, state.get)})
-        else:
-            hist = pd.DataFrame({c: pd.Series(dtype="object") for c in cols})
-        new = new.drop_duplicates("seq")
-        new = new[~new["seq"].isin(hist["seq"])]
+BUCKET_MS = 60_000
+BUCKET_VALUE = T.StructType([T.StructField(f.name, T.ArrayType(f.dataType)) for f in HISTORY.fields])
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+class FrameHistory(StatefulProcessor):
+    """Per-vehicle frame history in one-minute buckets (map state) plus the list of non-empty buckets.
+
+    A micro-batch loads only the buckets holding its new frames and enough
+    neighbouring buckets for ``window - 1`` frames before and after them, judges
+    the new frames and the frames whose window they join, writes back the
+    buckets it changed, and drops buckets older than the horizon.
+    """
+
+    def __init__(self, window: int, horizon_ms: int):
+        self.window = window
+        self.horizon_ms = horizon_ms
+        self.cols = [f.name for f in HISTORY.fields]
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.frames = handle.getMapState("frames", "bucket long", BUCKET_VALUE)
+        self.buckets = handle.getValueState("buckets", "ids array<long>")
+
+    def _load(self, bucket: int) -> pd.DataFrame:
+        value = self.frames.getValue((bucket,))
+        return pd.DataFrame({c: list(v) for c, v in zip(self.cols, value)})
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        new = pd.concat(list(rows), ignore_index=True)[self.cols].drop_duplicates("seq")
+        ids = list(self.buckets.get()[0]) if self.buckets.exists() else []
+        new["_b"] = new["timestamp_ms"] // BUCKET_MS
+        wanted = set(int(b) for b in new["_b"].unique())
+        known = sorted(ids)
+        need = self.window - 1
+        for b in sorted(wanted):
+            i = np.searchsorted(known, b)
+            # Walk back and forward over non-empty buckets until enough frames are loaded.
+            for direction in (-1, 1):
+                j, got = (i - 1, 0) if direction < 0 else (i + (1 if i < len(known) and known[i] == b else 0), 0)
+                while 0 <= j < len(known) and got < need:
+                    wanted.add(known[j])
+                    got += len(self.frames.getValue((known[j],))[0])
+                    j += direction
+        loaded = [self._load(b) for b in sorted(wanted) if b in set(known)]
+        hist = pd.concat(loaded, ignore_index=True) if loaded else pd.DataFrame({c: pd.Series(dtype="object") for c in self.cols})
+        new = new[~new["seq"].isin(hist["seq"])].drop(columns="_b")
         if new.empty:
             return
         merged = pd.concat([hist, new], ignore_index=True).sort_values(["timestamp_ms", "seq"], kind="mergesort").reset_index(drop=True)
         is_new = merged["seq"].isin(new["seq"]).to_numpy()
-        # A row is judged again when one of the last ``window`` rows up to it is new.
-        touched = np.convolve(is_new.astype(int), np.ones(window, dtype=int))[: len(merged)] > 0
+        touched = np.convolve(is_new.astype(int), np.ones(self.window, dtype=int))[: len(merged)] > 0
         speed = pd.to_numeric(merged["vehicle_speed_kmh"], errors="coerce").to_numpy(dtype="float64")
         idx = np.arange(len(merged))
-        oldest = speed[np.maximum(idx - (window - 1), 0)]
-        drop = oldest - speed
+        # A judged row lacks loaded predecessors only where the vehicle's history itself starts.
+        drop = speed[np.maximum(idx - (self.window - 1), 0)] - speed
         out = merged[touched].copy()
         out["speed_drop"] = drop[touched]
         out.insert(0, "vehicle_id", key[0])
-        # Keep the horizon of event time plus the rows that frames at its edge look back on.
-        cutoff = merged["timestamp_ms"].max() - horizon_ms
-        first_kept = int(np.searchsorted(merged["timestamp_ms"].to_numpy(), cutoff, side="left"))
-        kept = merged.iloc[max(0, first_kept - (window - 1)) :]
-        state.update(tuple(kept[c].tolist() for c in cols))
+        merged["_b"] = merged["timestamp_ms"] // BUCKET_MS
+        changed = set(int(b) for b in (new["timestamp_ms"] // BUCKET_MS).unique())
+        for b, g in merged[merged["_b"].isin(changed)].groupby("_b"):
+            self.frames.updateValue((int(b),), tuple(g[c].tolist() for c in self.cols))
+        all_ids = sorted(set(known) | changed)
+        cutoff = (max(all_ids) * BUCKET_MS - self.horizon_ms) // BUCKET_MS
+        # Keep the buckets within the horizon and one older non-empty bucket for look-back.
+        older = [b for b in all_ids if b < cutoff]
+        for b in older[:-1]:
+            self.frames.removeKey((b,))
+        kept = older[-1:] + [b for b in all_ids if b >= cutoff]
+        self.buckets.update((kept,))
         yield out
 
-    return step
+    def close(self) -> None:
+        pass
 
 
 def judged_frames(frames: DataFrame, th: Thresholds = DEFAULT, horizon_ms: int = 12 * 3_600_000) -> DataFrame:
     """Stream of (re)judged frames with trigger_type / rule_hit (null when the frame does not fire)."""
-    feats = frame_features(frames, th).select("vehicle_id", *[f.name for f in HISTORY.fields])
-    judged = feats.groupBy("vehicle_id").applyInPandasWithState(
-        _speed_history_step(th.speed_drop_rows, horizon_ms), JUDGED, STATE, "append", GroupStateTimeout.NoTimeout
+    feats = (
+        frame_features(frames, th)
+        .withColumnRenamed("_mc", "mc")
+        .withColumnRenamed("_uc", "uc")
+        .select("vehicle_id", *[f.name for f in HISTORY.fields])
     )
-    judged = judged.withColumn("speed_drop", nan_to_null(F.col("speed_drop")))
+    judged = feats.groupBy("vehicle_id").transformWithStateInPandas(FrameHistory(th.speed_drop_rows, horizon_ms), JUDGED, "Append", "None")
+    judged = judged.withColumn("speed_drop", nan_to_null(F.col("speed_drop"))).withColumnRenamed("mc", "_mc").withColumnRenamed("uc", "_uc")
     return with_triggers(judged, th).select("vehicle_id", "seq", "timestamp_ms", "trigger_type", "rule_hit")
 
 
@@ -97,6 +143,8 @@ def trigger_stream(
     available_now: bool = True,
 ):
     """Run the funnel on the frame stream; judgements are appended per batch to ``<out>/judgements``."""
+    # Map state needs the RocksDB state store.
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     frames = stream_table(spark, source_root, "frames", FRAMES, max_files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:

@@ -94,3 +94,16 @@ def test_rerun_on_same_checkpoint_adds_nothing(spark, sf, tmp_path, name):
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     first = fn(spark, sf, out, ck).count()
     assert fn(spark, sf, out, ck).count() == first
+
+
+def test_trigger_stream_one_file_per_batch(spark, sf, tmp_path):
+    from fleetlake.streaming import triggers as stream_triggers
+
+    root = tmp_path / "tables"
+    _split(f"{sf}/frames.parquet", str(root / "frames.parquet"), 12, "arrival_ms")
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    stream_triggers.trigger_stream(spark, str(root), out, ck, max_files_per_trigger=1)
+    assert len(os.listdir(tmp_path / "out" / "judgements")) >= 12
+    got = stream_triggers.current_events(spark, out).select("vehicle_id", "seq", "trigger_type", "rule_hit")
+    want = jobs.trigger_funnel(spark, sf).select("vehicle_id", "seq", "trigger_type", "rule_hit")
+    assert_same(got, want.toPandas(), "trigger_stream per file")
