@@ -3,7 +3,8 @@
 Rule mining keeps events with high-value tags, hard-case mining keeps low
 confidence or high uncertainty events, and cluster mining runs k-means on a
 nine-value feature vector and names each cluster by its most central member.
-Density clustering marks isolated event locations as the long tail.
+Density clustering (in ``density``) marks isolated event locations as the
+long tail.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.config import HIGH_VALUE_TAGS
-from fleetlake.functions.geo import EARTH_RADIUS_M, haversine_m, usable_position
 from fleetlake.operators.events import latest_events
 from fleetlake.session import materialize
 
@@ -268,76 +268,8 @@ def hardest_cases(events: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def _unit_xyz(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
-    la, lo = F.radians(lat), F.radians(lon)
-    return F.cos(la) * F.cos(lo) * EARTH_RADIUS_M, F.cos(la) * F.sin(lo) * EARTH_RADIUS_M, F.sin(la) * EARTH_RADIUS_M
+def density_clusters(events: DataFrame, eps_m: float = 30.0, min_points: int = 5) -> DataFrame:
+    """DBSCAN over event positions; see ``fleetlake.operators.density``."""
+    from fleetlake.operators.density import density_clusters as dbscan
 
-
-def density_clusters(events: DataFrame, eps_m: float = 30.0, min_points: int = 5, max_rounds: int = 100) -> DataFrame:
-    """DBSCAN over event positions with great-circle distance.
-
-    Neighbour candidates come from a 3D grid on the earth sphere with cells of
-    side eps (a chord never exceeds its arc, so all neighbours lie in the 27
-    surrounding cells). Core points are linked by minimum-label propagation,
-    written to the shared folder each round; border points join their nearest core point.
-    """
-    lat, lon = F.col("location.latitude"), F.col("location.longitude")
-    x, y, z = _unit_xyz(F.col("lat"), F.col("lon"))
-    pts = (
-        events.filter(usable_position(lat, lon))
-        .select("event_id", lat.alias("lat"), lon.alias("lon"))
-        .withColumn("cx", F.floor(x / eps_m).cast("long"))
-        .withColumn("cy", F.floor(y / eps_m).cast("long"))
-        .withColumn("cz", F.floor(z / eps_m).cast("long"))
-    )
-    offsets = F.array(*[F.lit(o) for o in (-1, 0, 1)])
-    probes = (
-        pts.withColumn("_ox", F.explode(offsets))
-        .withColumn("_oy", F.explode(offsets))
-        .withColumn("_oz", F.explode(offsets))
-        .select(
-            F.col("event_id").alias("a"),
-            F.col("lat").alias("alat"),
-            F.col("lon").alias("alon"),
-            (F.col("cx") + F.col("_ox")).alias("cx"),
-            (F.col("cy") + F.col("_oy")).alias("cy"),
-            (F.col("cz") + F.col("_oz")).alias("cz"),
-        )
-    )
-    cand = probes.join(pts.select(F.col("event_id").alias("b"), F.col("lat").alias("blat"), F.col("lon").alias("blon"), "cx", "cy", "cz"), ["cx", "cy", "cz"])
-    edges = (
-        cand.filter(F.col("a") != F.col("b"))
-        .withColumn("d", haversine_m(F.col("alat"), F.col("alon"), F.col("blat"), F.col("blon")))
-        .filter(F.col("d") <= eps_m)
-        .select("a", "b", "d")
-    )
-    edges = materialize(edges, "density_edges")
-    counts = edges.groupBy("a").agg(F.count(F.lit(1)).alias("n"))
-    points = pts.select("event_id").join(counts.withColumnRenamed("a", "event_id"), "event_id", "left").withColumn(
-        "is_core", (F.coalesce(F.col("n"), F.lit(0)) + 1) >= min_points
-    )
-    core = points.filter("is_core").select("event_id")
-    core_edges = edges.join(core.withColumnRenamed("event_id", "a"), "a").join(core.withColumnRenamed("event_id", "b"), "b").select("a", "b")
-    labels = materialize(core.select("event_id", F.col("event_id").alias("label")), "density_labels")
-    for _ in range(max_rounds):
-        proposed = core_edges.join(labels.withColumnRenamed("event_id", "b"), "b").groupBy("a").agg(F.min("label").alias("cand"))
-        updated = (
-            labels.join(proposed.withColumnRenamed("a", "event_id"), "event_id", "left")
-            .select("event_id", F.least("label", F.coalesce("cand", "label")).alias("label"), (F.col("cand") < F.col("label")).alias("_chg"))
-        )
-        updated = materialize(updated, "density_labels")
-        changed = updated.filter(F.coalesce("_chg", F.lit(False))).limit(1).count() > 0
-        labels = updated.drop("_chg")
-        if not changed:
-            break
-    border = (
-        edges.join(points.filter(~F.col("is_core")).select(F.col("event_id").alias("a")), "a")
-        .join(labels.select(F.col("event_id").alias("b"), "label"), "b")
-        .groupBy("a")
-        .agg(F.min_by("label", F.struct("d", "b")).alias("border_label"))
-    )
-    return (
-        points.join(labels, "event_id", "left")
-        .join(border.withColumnRenamed("a", "event_id"), "event_id", "left")
-        .select("event_id", F.coalesce("label", "border_label").alias("cluster_id"), "is_core")
-    )
+    return dbscan(events, eps_m, min_points)

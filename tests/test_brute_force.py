@@ -94,29 +94,20 @@ def _latest_events(sf):
     return e.sort_values("ingested_at").groupby("event_id").tail(1)
 
 
-def test_density_clusters_match_direct_dbscan(spark, sf):
-    e = _latest_events(sf)
-    pts = []
-    for r in e.itertuples():
-        loc = r.location
-        if loc is None or loc["latitude"] is None or loc["longitude"] is None:
-            continue
-        lat, lon = loc["latitude"], loc["longitude"]
-        if -90 <= lat <= 90 and -180 <= lon <= 180 and not (lat == 0 and lon == 0):
-            pts.append((r.event_id, lat, lon))
-    pts.sort()
+def _dbscan(pts, eps=30.0, min_points=5):
+    """Direct DBSCAN over (event_id, lat, lon) with great-circle distance."""
+    pts = sorted(pts)
     ids = [p[0] for p in pts]
     la = np.radians([p[1] for p in pts])[:, None]
     lo = np.radians([p[2] for p in pts])[:, None]
     a = np.sin((la.T - la) / 2) ** 2 + np.cos(la) * np.cos(la.T) * np.sin((lo.T - lo) / 2) ** 2
     dist = 2 * R * np.arcsin(np.minimum(1.0, np.sqrt(a)))
-    near = dist <= 30.0
-    core = near.sum(axis=1) >= 5
+    near = dist <= eps
+    core = near.sum(axis=1) >= min_points
     label = {}
     for i in range(len(ids)):
         if core[i] and ids[i] not in label:
-            stack, comp = [i], []
-            seen = {i}
+            stack, comp, seen = [i], [], {i}
             while stack:
                 j = stack.pop()
                 comp.append(j)
@@ -127,15 +118,57 @@ def test_density_clusters_match_direct_dbscan(spark, sf):
             name = min(ids[j] for j in comp)
             for j in comp:
                 label[ids[j]] = name
-    expected = {}
+    out = {}
     for i, eid in enumerate(ids):
         if core[i]:
-            expected[eid] = (label[eid], True)
+            out[eid] = (label[eid], True)
         else:
             cands = [(dist[i, k], ids[k]) for k in np.nonzero(near[i] & core)[0]]
-            expected[eid] = (label[min(cands)[1]] if cands else None, False)
+            out[eid] = (label[min(cands)[1]] if cands else None, False)
+    return out
+
+
+def test_density_clusters_match_direct_dbscan(spark, sf):
+    e = _latest_events(sf)
+    pts = []
+    for r in e.itertuples():
+        loc = r.location
+        if loc is None or loc["latitude"] is None or loc["longitude"] is None:
+            continue
+        lat, lon = loc["latitude"], loc["longitude"]
+        if -90 <= lat <= 90 and -180 <= lon <= 180 and not (lat == 0 and lon == 0):
+            pts.append((r.event_id, lat, lon))
     got = {r["event_id"]: (r["cluster_id"], r["is_core"]) for r in jobs.density_clusters(spark, sf).collect()}
-    assert got == expected
+    assert got == _dbscan(pts)
+
+
+def test_density_clusters_hot_spot_chain_and_gap(spark):
+    """Made-up positions: a dense spot, a chain along a road, two groups 20 m apart, borders and noise."""
+    from helpers import event, events_df
+
+    rng = np.random.default_rng(7)
+    m_per_deg = 111_195.0
+    pts = []
+    for i in range(300):  # one busy spot, a few metres across
+        pts.append((f"h{i:04d}", 47.30 + rng.normal(0, 3) / m_per_deg, 8.40 + rng.normal(0, 3) / (m_per_deg * 0.68)))
+    for i in range(200):  # a road: a point every 12 m
+        pts.append((f"r{i:04d}", 47.32 + i * 12 / m_per_deg, 8.45))
+    for g, base in (("a", 47.34), ("b", 47.34 + 20 / m_per_deg)):  # two tight groups 20 m apart
+        for i in range(6):
+            pts.append((f"{g}{i:02d}", base + rng.normal(0, 0.3) / m_per_deg, 8.50 + rng.normal(0, 0.3) / (m_per_deg * 0.68)))
+    pts.append(("border1", 47.30 + 25 / m_per_deg, 8.40))  # near the busy spot
+    pts.append(("noise1", 47.36, 8.55))
+    pts.append(("noise2", 47.36 + 40 / m_per_deg, 8.55))
+    def loc(la, lo):
+        return {"latitude": la, "longitude": lo, "altitude": 0.0, "heading": 0.0, "road_name": None, "lane_id": None}
+
+    df = events_df(spark, [event(eid, location=loc(la, lo)) for eid, la, lo in pts])
+    from fleetlake.operators.density import density_clusters
+
+    got = {r["event_id"]: (r["cluster_id"], r["is_core"]) for r in density_clusters(df).collect()}
+    want = _dbscan(pts)
+    assert got == want
+    assert want["r0199"][0] == want["r0000"][0]
 
 
 def test_mine_clusters_is_a_kmeans_fixed_point(spark, sf):
