@@ -122,14 +122,17 @@ def trailing_sums(
     """For every row, sums of ``measures`` over its key's rows with time in [t - width, t]
     that come no later in (time, tiebreak) order, the row itself included.
 
-    ``rangeBetween`` also takes in later rows that share the timestamp, so their
-    values are subtracted with a second window over (key, time).
+    Range frames take in later rows that share the timestamp, so their values
+    are subtracted with a window over (key, time).
     """
     staged = df
     for name, expr in measures.items():
         staged = staged.withColumn(f"_m_{name}", expr.cast("long"))
     staged = time_blocks(staged, time_ms, width_ms, bucket_ms)
-    by_time = Window.partitionBy(key, "_bucket").orderBy(F.col(time_ms)).rangeBetween(-width_ms, 0)
+    # Two running sums are incremental; a moving range frame would re-add the
+    # whole window for every row. Their difference is the window [t - width, t].
+    upto = Window.partitionBy(key, "_bucket").orderBy(F.col(time_ms)).rangeBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(key, "_bucket").orderBy(F.col(time_ms)).rangeBetween(Window.unboundedPreceding, -(width_ms + 1))
     later_ties = (
         Window.partitionBy(key, "_bucket", time_ms)
         .orderBy(F.col(tiebreak))
@@ -138,7 +141,8 @@ def trailing_sums(
     out = staged
     for name in measures:
         m = F.col(f"_m_{name}")
-        out = out.withColumn(name, (F.sum(m).over(by_time) - F.coalesce(F.sum(m).over(later_ties), F.lit(0))).cast("long"))
+        window_sum = F.sum(m).over(upto) - F.coalesce(F.sum(m).over(before), F.lit(0)) - F.coalesce(F.sum(m).over(later_ties), F.lit(0))
+        out = out.withColumn(name, window_sum.cast("long"))
     return out.filter(~F.col("_halo")).drop("_bucket", "_halo", *[f"_m_{n}" for n in measures])
 
 
