@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-SQL_PACKAGES = ("fleetlake.operators", "fleetlake.plans")
+SQL_PACKAGES = ("fleetlake.operators", "fleetlake.plans", "fleetlake.streaming")
 
 
 def reference_sql() -> dict[str, str]:
