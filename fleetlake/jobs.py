@@ -75,15 +75,19 @@ def package_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def frames_to_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Packaged events of all firing frames; with ``out``, nested events are written partitioned by date."""
+    """Events of all firing frames; with ``out``, the nested packaged events are written partitioned by date.
+
+    The flat result needs only the funnel and the clip tags, so the sensor
+    summaries of the nested record are computed only when they are written.
+    """
     t = _t(spark, root)
-    packaged = packaging.package_events(t.frames, t.sensor_samples)
     if out:
+        packaged = packaging.package_events(t.frames, t.sensor_samples)
         sinks.write_table(packaged.withColumn("event_date", F.to_date("event_time")), f"{out}/events", ["event_date"])
-        packaged = spark.read.parquet(f"{out}/events")
-    return packaged.select(
-        "vehicle_id", "seq", "event_id", "event_time", "trigger_type", F.col("trigger_details.rule_hit").alias("rule_hit"), "scenario_tags"
-    )
+        return spark.read.parquet(f"{out}/events").select(
+            "vehicle_id", "seq", "event_id", "event_time", "trigger_type", F.col("trigger_details.rule_hit").alias("rule_hit"), "scenario_tags"
+        )
+    return packaging.flat_events_of(t.frames)
 
 
 def predictive_entropy(spark: SparkSession, root: str) -> DataFrame:

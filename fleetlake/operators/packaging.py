@@ -242,8 +242,20 @@ def package_events(frames: DataFrame, samples: DataFrame, th: Thresholds = DEFAU
     )
 
 
+def flat_events_of(frames: DataFrame, th: Thresholds = DEFAULT) -> DataFrame:
+    """Flat view of the packaged events (ids, type, codes, tags) straight from the funnel."""
+    fired = firing_frames(frames, th)
+    return fired.select(
+        "vehicle_id",
+        "seq",
+        event_id_for(F.col("vehicle_id"), F.col("timestamp_ms"), F.col("seq")).alias("event_id"),
+        F.timestamp_millis("timestamp_ms").alias("event_time"),
+        "trigger_type",
+        "rule_hit",
+        scenario_tag_list(F.col("clip_mean_speed"), F.col("plan"), F.col("ood_score"), th).alias("scenario_tags"),
+    )
+
+
 def frames_to_events(frames: DataFrame, samples: DataFrame, th: Thresholds = DEFAULT) -> DataFrame:
     """Flat view of the packaged events: ids, type, codes and tags."""
-    return package_events(frames, samples, th).select(
-        "vehicle_id", "seq", "event_id", "event_time", "trigger_type", F.col("trigger_details.rule_hit").alias("rule_hit"), "scenario_tags"
-    )
+    return flat_events_of(frames, th)
