@@ -92,3 +92,48 @@ def tumbling_stats_stream(
 
 def current_windows(spark: SparkSession, out: str, th: Thresholds = DEFAULT) -> DataFrame:
     return merge_window_partials(read_versions(spark, f"{out}/window_partials"), th)
+
+
+def activity_partials(frames: DataFrame) -> DataFrame:
+    """Per-vehicle partial frame counts and the latest arrival of one batch of distinct frames."""
+    return frames.groupBy("vehicle_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max_by(F.struct("arrival_ms", "seq", "timestamp_ms"), F.struct("arrival_ms", "seq")).alias("last"),
+    )
+
+
+def vehicle_activity_stream(
+    spark: SparkSession,
+    source_root: str,
+    out: str,
+    checkpoint: str,
+    dedupe_horizon: str = "1 hour",
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+):
+    """Per-vehicle frame counts and most recent arrival over the frame stream, as mergeable partials."""
+    frames = stream_table(spark, source_root, "frames", FRAMES, max_files_per_trigger)
+    deduped = (
+        frames.withColumn("_arrival", F.timestamp_millis("arrival_ms"))
+        .withWatermark("_arrival", dedupe_horizon)
+        .dropDuplicatesWithinWatermark(["seq"])
+        .drop("_arrival")
+    )
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch_version(activity_partials(batch), f"{out}/activity_partials", batch_id)
+
+    return run_to_completion(deduped.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint), available_now)
+
+
+def current_activity(spark: SparkSession, out: str) -> DataFrame:
+    merged = read_versions(spark, f"{out}/activity_partials").groupBy("vehicle_id").agg(
+        F.sum("n").cast("long").alias("frame_count"), F.max_by("last", F.struct("last.arrival_ms", "last.seq")).alias("last")
+    )
+    return merged.select(
+        "vehicle_id",
+        "frame_count",
+        F.col("last.arrival_ms").alias("last_arrival_ms"),
+        F.col("last.seq").alias("last_seq"),
+        F.col("last.timestamp_ms").alias("last_timestamp_ms"),
+    )

@@ -83,6 +83,11 @@ def test_tumbling_stream_equals_batch(spark, sf, tmp_path):
     assert_same(got, jobs.tumbling_stats(spark, sf).toPandas(), "tumbling_stats_stream")
 
 
+def test_vehicle_activity_stream_equals_batch(spark, sf, tmp_path):
+    got = _two_phase(tmp_path, sf, "frames", "arrival_ms", lambda root, out, ck: streams.vehicle_activity_stream(spark, root, out, ck))
+    assert_same(got, jobs.vehicle_activity(spark, sf).toPandas(), "vehicle_activity_stream")
+
+
 def test_vehicle_health_stream_equals_batch(spark, sf, tmp_path):
     got = _two_phase(tmp_path, sf, "trigger_events", "ingested_at", lambda root, out, ck: streams.vehicle_health_stream(spark, root, out, ck))
     assert_same(got, jobs.vehicle_health(spark, sf).toPandas(), "vehicle_health_stream")
