@@ -13,15 +13,14 @@ def latest_events(events: DataFrame, with_versions: bool = False) -> DataFrame:
     """One row per event_id: the version with the largest ``ingested_at``.
 
     Rows that share event_id and ingested_at are copies, so the tie needs no
-    rule. A hash aggregate on event_id keeps the shuffle to one row per
-    version after map-side combining.
+    rule. Each column gets its own ``max_by``, so columns a query does not use
+    are pruned from the aggregate and from the scan.
     """
     cols = [c for c in events.columns if c != "event_id"]
-    aggs = [F.max_by(F.struct(*cols), "ingested_at").alias("_row")]
+    aggs = [F.max_by(c, "ingested_at").alias(c) if c != "ingested_at" else F.max("ingested_at").alias(c) for c in cols]
     if with_versions:
         aggs.append(F.count(F.lit(1)).alias("versions"))
-    out = events.groupBy("event_id").agg(*aggs).select("event_id", "_row.*", *(["versions"] if with_versions else []))
-    return out
+    return events.groupBy("event_id").agg(*aggs)
 
 
 def with_event_time(events: DataFrame, keep_null: bool = False) -> DataFrame:
