@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetlake.config import DEFAULT, Thresholds
 from fleetlake.operators.triggers import nan_to_null
 from fleetlake.sources.schemas import FRAMES
+from fleetlake.streaming.ingest import distinct_by_ranges
 from fleetlake.streaming.io import read_versions, run_to_completion, stream_table, write_batch_version
 
 
@@ -70,18 +71,15 @@ def tumbling_stats_stream(
     out: str,
     checkpoint: str,
     th: Thresholds = DEFAULT,
-    dedupe_horizon: str = "1 hour",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Per-vehicle tumbling-window statistics of a frame stream, repeats dropped within the arrival-time watermark."""
+    """Per-vehicle tumbling-window statistics of a frame stream; repeated frames are dropped exactly."""
     frames = stream_table(spark, source_root, "frames", FRAMES, max_files_per_trigger)
-    deduped = (
-        frames.withColumn("_arrival", F.timestamp_millis("arrival_ms"))
-        .withWatermark("_arrival", dedupe_horizon)
-        .dropDuplicatesWithinWatermark(["seq"])
-        .drop("_arrival")
+    narrow = frames.select(
+        "vehicle_id", "seq", "timestamp_ms", "vehicle_speed_kmh", "longitudinal_accel_mps2", "lateral_accel_mps2", "brake_pedal_pos_pct"
     )
+    deduped = distinct_by_ranges(narrow, ["vehicle_id"], "seq")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch_version(window_partials(batch, th), f"{out}/window_partials", batch_id)
@@ -107,18 +105,12 @@ def vehicle_activity_stream(
     source_root: str,
     out: str,
     checkpoint: str,
-    dedupe_horizon: str = "1 hour",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
     """Per-vehicle frame counts and most recent arrival over the frame stream, as mergeable partials."""
     frames = stream_table(spark, source_root, "frames", FRAMES, max_files_per_trigger)
-    deduped = (
-        frames.withColumn("_arrival", F.timestamp_millis("arrival_ms"))
-        .withWatermark("_arrival", dedupe_horizon)
-        .dropDuplicatesWithinWatermark(["seq"])
-        .drop("_arrival")
-    )
+    deduped = distinct_by_ranges(frames.select("vehicle_id", "seq", "timestamp_ms", "arrival_ms"), ["vehicle_id"], "seq")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch_version(activity_partials(batch), f"{out}/activity_partials", batch_id)

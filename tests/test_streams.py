@@ -112,3 +112,22 @@ def test_trigger_stream_one_file_per_batch(spark, sf, tmp_path):
     got = stream_triggers.current_events(spark, out).select("vehicle_id", "seq", "trigger_type", "rule_hit")
     want = jobs.trigger_funnel(spark, sf).select("vehicle_id", "seq", "trigger_type", "rule_hit")
     assert_same(got, want.toPandas(), "trigger_stream per file")
+
+
+def test_ingest_frames_keeps_late_rows_and_drops_late_repeats(spark, sf, tmp_path):
+    """Files in scrambled order, and repeats of early frames uploaded again in the last file."""
+    t = pq.read_table(f"{sf}/frames.parquet")
+    n = t.num_rows
+    order = sorted(range(n), key=lambda i: (i * 7919) % n)
+    scrambled = t.take(order)
+    root = tmp_path / "tables" / "frames.parquet"
+    root.mkdir(parents=True)
+    for i in range(3):
+        pq.write_table(scrambled.slice(i * n // 3, (i + 1) * n // 3 - i * n // 3), root / f"part-{i}.parquet")
+    pq.write_table(t.slice(0, 500), root / "part-9.parquet")
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    from fleetlake.streaming.ingest import ingest_frames_stream
+
+    ingest_frames_stream(spark, str(tmp_path / "tables"), f"{out}/frames", ck, max_files_per_trigger=1)
+    got = spark.read.parquet(f"{out}/frames")
+    assert got.count() == got.select("seq").distinct().count() == spark.read.parquet(f"{sf}/frames.parquet").select("seq").distinct().count()
