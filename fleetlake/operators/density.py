@@ -128,7 +128,12 @@ def density_clusters(events: DataFrame, eps_m: float = 30.0, min_points: int = 5
         .select(F.col("a_comp").alias("src"), F.col("b_comp").alias("dst"))
         .distinct()
     )
-    merged = connected_components(first.select(F.col("comp").alias("id")).distinct(), links, max_rounds)
+    links = materialize(links, "density_links")
+    comps = first.select(F.col("comp").alias("id")).distinct()
+    if links.limit(1).count() == 0:
+        merged = comps.select("id", F.col("id").alias("comp"))
+    else:
+        merged = connected_components(comps, links, max_rounds)
     final = core_comp.join(merged.select(F.col("id").alias("comp"), F.col("comp").alias("group")), "comp")
     names = final.groupBy("group").agg(F.min("event_id").alias("cluster_id"))
     core_labels = materialize(final.join(names, "group").select("event_id", "lat", "lon", "cx", "cy", "cz", "coarse", "cluster_id"), "density_core")

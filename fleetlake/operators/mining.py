@@ -140,7 +140,7 @@ def mine_clusters(events: DataFrame, k: int = 5, seed: int = 42, starts: int = 1
         return spark.createDataFrame([], "event_id string, cluster int")
 
     def fit(s: int):
-        model = KMeans(k=k, seed=s, featuresCol="vec", maxIter=max_iter, tol=0.0).fit(points)
+        model = KMeans(k=k, seed=s, featuresCol="vec", maxIter=max_iter, tol=1e-9).fit(points)
         return model.summary.trainingCost, s, model
 
     # The starts are independent jobs; the scheduler runs them side by side.
