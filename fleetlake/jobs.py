@@ -230,6 +230,48 @@ def publish_event_messages(spark: SparkSession, root: str, out: str | None = Non
     return published
 
 
+def ingest_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Per landed event, which of the four stores took it and whether the upload is complete."""
+    status = quality.upload_status(_t(spark, root).trigger_events)
+    if out:
+        sinks.write_table(status, f"{out}/uploads")
+        status = spark.read.parquet(f"{out}/uploads")
+    return status
+
+
+def publish_status_messages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """A vehicle-status message after each upload, keyed by vehicle id: the event and its upload status."""
+    status = quality.upload_status(_t(spark, root).trigger_events).select(
+        "vehicle_id",
+        F.col("ingested_at").alias("timestamp"),
+        F.struct(F.col("event_id").alias("last_event_id"), "upload_status").alias("status"),
+    )
+    published = msg.status_messages(status)
+    if out:
+        sinks.append_table(published, f"{out}/messages")
+    return published
+
+
+def publish_sensor_messages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Sensor-raw messages: every reading of each packaged event's clip, keyed by the event id."""
+    t = _t(spark, root)
+    published = packaging.sensor_messages_of(t.frames, t.sensor_samples)
+    if out:
+        sinks.append_table(published, f"{out}/messages")
+    return published
+
+
+def planning_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The planning decision of every firing frame; with ``out`` written as JSON lines by date and read back nested."""
+    from fleetlake.operators import records
+
+    log = records.planning_log(_t(spark, root).frames)
+    if out:
+        records.write_planning_log(log, f"{out}/planning")
+        log = records.read_planning_log(spark, f"{out}/planning")
+    return log
+
+
 def write_signals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Signal time series by UTC date, rows sorted by vehicle and time inside each file."""
     frames = _t(spark, root).frames.dropDuplicates(["seq"])

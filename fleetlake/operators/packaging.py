@@ -17,6 +17,7 @@ from fleetlake.functions.ids import event_id_for, object_path
 from fleetlake.operators.sequence import prefix_totals
 from fleetlake.operators.triggers import firing_frames
 from fleetlake.session import materialize
+from fleetlake.sources.messages import sensor_messages
 
 DEFAULT_BUCKET = "fleet-raw-data"
 
@@ -117,6 +118,57 @@ def clip_summaries(fired: DataFrame, samples: DataFrame) -> DataFrame:
     return out.select("vehicle_id", "seq", "n_readings", "gps_fixed", "mid_gps", "camera_bytes", "lidar_bytes")
 
 
+def clip_readings(fired: DataFrame, samples: DataFrame) -> DataFrame:
+    """Every sensor reading recorded during each firing frame's clip, once per clip.
+
+    Returns the firing frame's ``vehicle_id``, ``seq`` and ``timestamp_ms`` (as
+    ``event_ms``) with all columns of the reading. A reading inside several
+    overlapping clips is listed for each of them. As in ``clip_summaries`` the
+    clips are not compared with readings: each reading gets its rank in the
+    vehicle's time order from a prefix count, a clip's start and end points get
+    the counts before them, and the clip's ranks are expanded and fetched with
+    an equi-join on (vehicle, rank), so the work is the size of the output.
+    """
+    readings = samples.withColumn("_t", F.col("timestamp_ms")).withColumn("_kind", F.lit(1))
+    probes = fired.select("vehicle_id", "seq", F.col("clip_start_ms").alias("_t"), F.lit(0).alias("_kind")).unionByName(
+        fired.select("vehicle_id", "seq", F.col("timestamp_ms").alias("_t"), F.lit(2).alias("_kind"))
+    )
+    counted = prefix_totals(
+        readings.unionByName(probes, allowMissingColumns=True),
+        "vehicle_id",
+        "_t",
+        ["_t", "_kind", "sample_id"],
+        {"_c": ((F.col("_kind") == 1).cast("long"), "sum")},
+    )
+    ranked = counted.filter(F.col("_kind") == 1).select("vehicle_id", (F.col("_c") - 1).alias("_rank"), *[c for c in samples.columns if c != "vehicle_id"])
+    spans = (
+        counted.filter(F.col("_kind") != 1)
+        .groupBy("vehicle_id", "seq")
+        .agg(F.max(F.when(F.col("_kind") == 0, F.col("_c"))).alias("_s"), F.max(F.when(F.col("_kind") == 2, F.col("_c"))).alias("_e"))
+        .filter(F.col("_e") > F.col("_s"))
+        .join(fired.select("vehicle_id", "seq", F.col("timestamp_ms").alias("event_ms")), ["vehicle_id", "seq"])
+        .select("vehicle_id", "seq", "event_ms", F.explode(F.sequence(F.col("_s"), F.col("_e") - 1)).alias("_rank"))
+    )
+    return spans.join(ranked, ["vehicle_id", "_rank"]).drop("_rank")
+
+
+def sensor_messages_of(frames: DataFrame, samples: DataFrame, th: Thresholds = DEFAULT) -> DataFrame:
+    """Sensor-raw bus messages: each reading of each packaged event's clip, keyed by the event id."""
+    fired = materialize(firing_frames(frames, th).select("vehicle_id", "seq", "timestamp_ms", "clip_start_ms"), "firing_clips")
+    rows = clip_readings(fired, samples).select(
+        event_id_for(F.col("vehicle_id"), F.col("event_ms"), F.col("seq")).alias("event_id"),
+        F.col("sensor").alias("sensor_type"),
+        F.timestamp_millis(F.col("timestamp_ms")).alias("timestamp"),
+        "vehicle_id",
+        "sample_id",
+        "payload",
+        "payload_bytes",
+        "gps_rtk",
+        "imu_data",
+    )
+    return sensor_messages(rows)
+
+
 def clip_location_columns(summary_gps: Column) -> dict[str, Column]:
     has = summary_gps.isNotNull()
     return {

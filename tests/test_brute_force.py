@@ -239,3 +239,28 @@ def test_scenario_variants_are_seeded_and_in_range(spark, sf):
     assert {r["time_of_day"] for r in rows} <= {"day", "night", "dawn", "dusk"}
     assert sorted(rows) == sorted(jobs.scenario_variants(spark, sf, n=50, seed=3).collect())
     assert v.groupBy("scenario_id").count().filter("count != 50").count() == 0
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_clip_readings_equal_a_direct_range_join(spark, data_root, tables):
+    import duckdb
+
+    from fleetlake.operators.packaging import clip_readings
+    from fleetlake.operators.triggers import firing_frames
+
+    folder = f"{data_root}/{tables}"
+    fired = firing_frames(spark.read.parquet(f"{folder}/frames.parquet")).select("vehicle_id", "seq", "timestamp_ms", "clip_start_ms")
+    got = clip_readings(fired, spark.read.parquet(f"{folder}/sensor_samples.parquet")).groupBy("vehicle_id", "seq", "sample_id").count().toPandas()
+    con = duckdb.connect()
+    con.register("fired", fired.toPandas())
+    expected = con.sql(
+        f"""SELECT f.vehicle_id, f.seq, s.sample_id, count(*) AS count
+            FROM fired f JOIN read_parquet('{folder}/sensor_samples.parquet') s
+              ON s.vehicle_id = f.vehicle_id AND s.timestamp_ms BETWEEN f.clip_start_ms AND f.timestamp_ms
+            GROUP BY ALL"""
+    ).df()
+    key = ["vehicle_id", "seq", "sample_id"]
+    a = got.sort_values(key).reset_index(drop=True)
+    b = expected.sort_values(key).reset_index(drop=True)
+    assert len(a) == len(b) > 0
+    assert (a[key + ["count"]].astype(str).values == b[key + ["count"]].astype(str).values).all()

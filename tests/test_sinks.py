@@ -161,3 +161,43 @@ def test_fan_out_keeps_going_after_a_failing_handler(spark):
 
     fan_out([bad, good])(spark.range(3), 0)
     assert seen == [3]
+
+
+def test_status_messages_follow_upload_status(spark, sf, tmp_path):
+    pub = jobs.publish_status_messages(spark, sf, out=str(tmp_path))
+    status = jobs.ingest_events(spark, sf)
+    back = pub.select(
+        "key",
+        F.get_json_object("value", "$.vehicle_id").alias("vehicle_id"),
+        F.get_json_object("value", "$.status.last_event_id").alias("event_id"),
+        F.get_json_object("value", "$.status.upload_status").alias("upload_status"),
+    )
+    assert back.filter(~F.col("key").eqNullSafe(F.col("vehicle_id"))).count() == 0
+    want = status.select("vehicle_id", "event_id", "upload_status").toPandas()
+    assert_same(back.drop("key"), want, "status messages")
+    assert spark.read.parquet(f"{tmp_path}/messages").count() == pub.count()
+    assert {r[0] for r in status.select("upload_status").distinct().collect()} <= {"complete", "partial"}
+
+
+def test_sensor_messages_carry_clip_readings(spark, sf):
+    from pyspark.sql import types as T
+
+    pub = jobs.publish_sensor_messages(spark, sf)
+    schema = T.StructType(
+        [
+            T.StructField("event_id", T.StringType()),
+            T.StructField("sensor_type", T.StringType()),
+            T.StructField("sample_id", T.LongType()),
+            T.StructField("payload", T.BinaryType()),
+            T.StructField("payload_bytes", T.LongType()),
+        ]
+    )
+    back = pub.select("key", F.from_json("value", schema).alias("m")).select("key", "m.*")
+    assert back.filter(F.col("key") != F.col("event_id")).count() == 0
+    samples = spark.read.parquet(f"{sf}/sensor_samples.parquet").select("sample_id", F.col("sensor").alias("sensor_type"), "payload", "payload_bytes").dropDuplicates(["sample_id"])
+    joined = back.join(samples, "sample_id", "left_anti")
+    assert joined.count() == 0
+    same = back.join(samples, ["sample_id", "sensor_type", "payload_bytes"]).filter(~back["payload"].eqNullSafe(samples["payload"]))
+    assert same.count() == 0
+    events = {r[0] for r in jobs.planning_log(spark, sf).select("event_id").collect()}
+    assert {r[0] for r in back.select("event_id").distinct().collect()} <= events
