@@ -26,6 +26,9 @@ FACT_QUERIES = [
     "lookup_road",
     "event_stats",
     "vehicle_activity",
+    "ingest_events",
+    "publish_status_messages",
+    "publish_sensor_messages",
 ]
 
 
