@@ -591,15 +591,8 @@ def publish_alert_messages(spark: SparkSession, root: str, out: str | None = Non
     """Trailing-window alerts as keyed JSON messages on the alert topic."""
     ev = _t(spark, root).trigger_events
     stats = monitoring.trailing_stats(ev).join(latest_events(ev).select("event_id", "trigger_time_utc"), "event_id")
-    alerts = monitoring.window_alerts(stats, ["event_id", "vehicle_id", "trigger_time_utc"]).select(
-        "event_id",
-        F.when(F.col("alert_type") == "FREQUENT_AEB", F.lit("CRITICAL")).otherwise(F.lit("WARNING")).alias("alert_level"),
-        F.concat(F.col("alert_type"), F.lit(": "), F.col("aeb_count").cast("string"), F.lit(" emergency-braking events, "),
-                 F.col("risk_tag_count").cast("string"), F.lit(" risk tags in the last minute")).alias("alert_message"),
-        F.col("trigger_time_utc").alias("timestamp"),
-        F.struct("vehicle_id", "alert_type").alias("metadata"),
-    )
-    published = msg.alert_messages(alerts)
+    alerts = monitoring.window_alerts(stats, ["event_id", "vehicle_id", "trigger_time_utc"])
+    published = msg.alert_messages(monitoring.alert_records(alerts, F.col("trigger_time_utc")))
     if out:
         sinks.append_table(published, f"{out}/messages")
     return published

@@ -66,6 +66,24 @@ def window_alerts(events: DataFrame, key_cols: list[str], th: Thresholds = DEFAU
     return events.select(*key_cols, F.explode(alerts).alias("alert_type"), "event_count", "aeb_count", "risk_tag_count")
 
 
+def alert_records(alerts: DataFrame, time: Column) -> DataFrame:
+    """Bus form of window alerts: level (emergency braking is CRITICAL, the rest WARNING), text, time and metadata."""
+    return alerts.select(
+        "event_id",
+        F.when(F.col("alert_type") == "FREQUENT_AEB", F.lit("CRITICAL")).otherwise(F.lit("WARNING")).alias("alert_level"),
+        F.concat(
+            F.col("alert_type"),
+            F.lit(": "),
+            F.col("aeb_count").cast("string"),
+            F.lit(" emergency-braking events, "),
+            F.col("risk_tag_count").cast("string"),
+            F.lit(" risk tags in the last minute"),
+        ).alias("alert_message"),
+        time.alias("timestamp"),
+        F.struct("vehicle_id", "alert_type").alias("metadata"),
+    )
+
+
 def event_stats(trigger_events: DataFrame) -> DataFrame:
     """Per vehicle: counts by confidence and braking, and trigger-type and tag histograms."""
     ev = latest_events(trigger_events)

@@ -27,9 +27,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fleetlake.config import DEFAULT, Thresholds
 from fleetlake.operators.events import event_measures
+from fleetlake.operators.monitoring import alert_records, window_alerts
 from fleetlake.sources import messages as msg
 from fleetlake.sources.schemas import MESSAGES
-from fleetlake.streaming.io import read_versions, run_to_completion, stream_table, write_batch_version
+from fleetlake.streaming.io import fan_out, read_versions, run_to_completion, stream_table, write_batch_version
 
 STATS = ("event_count", "aeb_count", "high_conf_count", "low_conf_count", "risk_tag_count")
 
@@ -164,8 +165,15 @@ def trailing_stats_stream(
     horizon_ms: int = 30 * 24 * 3_600_000,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    alert_handlers=(),
 ):
-    """Run both stages; each resumes from its own checkpoint folder."""
+    """Run both stages; each resumes from its own checkpoint folder.
+
+    Every micro-batch's stats rows are written as one version, then the alerts
+    they raise go as bus messages to each alert handler (``(batch, batch_id)``
+    functions) and to the alert log under ``out``; a failing handler does not
+    stop the others.
+    """
     raw = stream_table(spark, source_root, "event_messages", MESSAGES, max_files_per_trigger)
     versions = _version_rows(raw.filter(F.col("topic") == msg.METADATA_TOPIC))
     changes = versions.groupBy("event_id").applyInPandasWithState(_newest_version, CHANGE, LATEST_STATE, "append", GroupStateTimeout.NoTimeout)
@@ -177,14 +185,38 @@ def trailing_stats_stream(
         _vehicle_buffer(th.window_s * 1000, horizon_ms), STAT_ROW, BUFFER_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
+    def alert_log(alerts: DataFrame, batch_id: int) -> None:
+        write_batch_version(alerts, f"{out}/alert_log", batch_id)
+
+    handlers = [alert_log, *(alert_handlers or ())]
+    deliver = fan_out(handlers)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
+        # The stats table comes first: if it fails, the batch is retried as a whole.
         write_batch_version(batch, f"{out}/stats", batch_id)
+        deliver(raised_alerts(batch, th), batch_id)
 
     return run_to_completion(stats.writeStream.foreachBatch(sink).option("checkpointLocation", f"{checkpoint}/stats"), available_now)
 
 
+def raised_alerts(stats: DataFrame, th: Thresholds = DEFAULT) -> DataFrame:
+    """Alert messages of live stats rows whose trailing window meets an alert rule, timed by the version's message."""
+    alerts = window_alerts(stats.filter(F.col("live")), ["event_id", "vehicle_id", "v_ts"], th)
+    return msg.alert_messages(alert_records(alerts, F.timestamp_millis(F.col("v_ts"))))
+
+
 def current_stats(spark: SparkSession, out: str) -> DataFrame:
     rows = read_versions(spark, f"{out}/stats")
     order = F.struct("v_ts", "v_part", "v_off", "live", "batch_id")
     latest = rows.groupBy("event_id").agg(F.max_by(F.struct("vehicle_id", "live", *STATS), order).alias("_r"))
     return latest.filter(F.col("_r.live")).select("event_id", "_r.vehicle_id", *[F.col(f"_r.{s}").alias(s) for s in STATS])
+
+
+def current_alerts(spark: SparkSession, out: str, th: Thresholds = DEFAULT) -> DataFrame:
+    """Alerts that hold over the current stats: one row per event and alert type."""
+    return window_alerts(current_stats(spark, out), ["event_id", "vehicle_id"], th)
+
+
+def alert_log(spark: SparkSession, out: str) -> DataFrame:
+    """Every alert message raised so far, with the batch that raised it."""
+    return read_versions(spark, f"{out}/alert_log")

@@ -131,3 +131,37 @@ def test_ingest_frames_keeps_late_rows_and_drops_late_repeats(spark, sf, tmp_pat
     ingest_frames_stream(spark, str(tmp_path / "tables"), f"{out}/frames", ck, max_files_per_trigger=1)
     got = spark.read.parquet(f"{out}/frames")
     assert got.count() == got.select("seq").distinct().count() == spark.read.parquet(f"{sf}/frames.parquet").select("seq").distinct().count()
+
+
+def test_window_alert_stream_equals_batch_and_logs_every_alert(spark, data_root, tmp_path):
+    # The larger table set: the smaller message logs raise no alert.
+    sf = f"{data_root}/sf0.1"
+    from fleetlake.operators.monitoring import window_alerts
+    from fleetlake.streaming.trailing import alert_log
+
+    delivered = []
+
+    def consumer(alerts, batch_id):
+        delivered.append((batch_id, alerts.count()))
+
+    def failing(alerts, batch_id):
+        raise RuntimeError("consumer down")
+
+    def run(root, out, ck):
+        from fleetlake.streaming import trailing
+
+        trailing.trailing_stats_stream(spark, root, out, ck, alert_handlers=[failing, consumer])
+        return trailing.current_alerts(spark, out)
+
+    got = _two_phase(tmp_path, sf, "event_messages", "offset", run)
+    parsed = msg.parse_events(msg.distinct_messages(spark.read.parquet(f"{sf}/event_messages.parquet")))
+    valid = msg.valid_events(parsed)
+    latest = valid.groupBy("event_id").agg(F.max_by(F.struct("*"), F.struct("timestamp_ms", "partition", "offset")).alias("_r")).select("_r.*")
+    timed = latest.filter(F.col("trigger_time").isNotNull()).withColumn("event_ms", F.unix_millis("trigger_time"))
+    m = event_measures(F.col("event.trigger_details.perception_max_confidence"), F.col("rule_hit"), F.col("scenario_tags"))
+    want = window_alerts(trailing_sums(timed, "vehicle_id", "event_ms", "event_id", m, 60_000), ["event_id", "vehicle_id"])
+    assert got.count() > 0
+    assert_same(got, want.select(*got.columns).toPandas(), "window_alert_stream")
+    logged = alert_log(spark, str(tmp_path / "out")).select("key", F.get_json_object("value", "$.metadata.alert_type").alias("alert_type"))
+    assert got.select(F.col("event_id").alias("key"), "alert_type").subtract(logged).count() == 0
+    assert delivered and sum(n for _, n in delivered) == logged.count()
