@@ -319,6 +319,22 @@ def upsert_event_index(spark: SparkSession, root: str) -> DataFrame:
 # ---- alignment ----------------------------------------------------------------
 
 
+def assemble_frames(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct frame with the shadow decision in effect: its own, else the vehicle's next within 5 s."""
+    assembled = alignment.assemble_frames(_t(spark, root).frames)
+    return assembled.select(
+        "vehicle_id",
+        "seq",
+        "timestamp_ms",
+        "shadow_seq",
+        "shadow_lag_ms",
+        F.col("shadow.target_speed").alias("shadow_target_speed"),
+        F.col("shadow.plan").alias("shadow_plan"),
+        F.col("shadow.reason").alias("shadow_reason"),
+        F.col("shadow.confidence").alias("shadow_confidence"),
+    )
+
+
 def align_sensors(spark: SparkSession, root: str) -> DataFrame:
     return alignment.align_sensors(_t(spark, root).sensor_samples)
 

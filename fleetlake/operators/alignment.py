@@ -1,4 +1,4 @@
-"""Time and space alignment: sensor sync, clip extraction, road lookup, key frames.
+"""Time and space alignment: frame assembly, sensor sync, clip extraction, road lookup, key frames.
 
 Range and nearest-neighbour matches are written as equi-joins on a bucket
 or grid cell plus a filter, so each row is compared only with the few rows
@@ -9,18 +9,59 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.config import SENSORS
 from fleetlake.functions.geo import EARTH_RADIUS_M, haversine_m, usable_position
 from fleetlake.operators.events import with_event_time
+from fleetlake.operators.sequence import HOUR_MS, time_blocks
 
 CAMERA = "camera_front_long"
 OTHER_SENSORS = tuple(s for s in SENSORS if s != CAMERA)
 SHORT = {"lidar_front": "lidar", "radar_front": "radar", "gps_rtk": "gps", "imu": "imu"}
 
 
+def assemble_frames(frames: DataFrame, window_ms: int = 5000, bucket_ms: int = HOUR_MS) -> DataFrame:
+    """Distinct frames with the shadow-model decision in effect at each one.
+
+    The shadow model reports on only some frames. A frame keeps its own
+    decision; otherwise it takes the decision of the first later frame of its
+    vehicle, in (timestamp, seq) order, that is at most ``window_ms`` later.
+    Adds ``shadow_seq`` (the frame the decision came from) and
+    ``shadow_lag_ms``; all three are null when no decision qualifies. Frames
+    without vehicle or timestamp keep only their own decision.
+
+    A forward lookup over time is a trailing one over negated time: each
+    vehicle's frames are cut into time buckets, the first ``window_ms`` of the
+    next bucket is copied in, and one descending sort per (vehicle, bucket)
+    finds every answer, so no task holds a whole vehicle. Repeated frames are
+    adjacent in that sort and are dropped in the same pass.
+    """
+    own = F.struct(F.col("timestamp_ms").alias("ts"), F.col("seq").alias("seq"), F.col("shadow").alias("shadow"))
+    staged = time_blocks(
+        frames.withColumn("_neg_ms", -F.col("timestamp_ms")).withColumn("_src", F.when(F.col("shadow").isNotNull(), own)),
+        "_neg_ms",
+        window_ms,
+        bucket_ms,
+    )
+    w = Window.partitionBy("vehicle_id", "_bucket").orderBy(F.desc("timestamp_ms"), F.desc("seq"))
+    found = (
+        staged.withColumn("_next", F.last("_src", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("_prev_seq", F.lag("seq").over(w))
+        .filter(~F.coalesce(F.col("_halo"), F.lit(False)) & ~F.coalesce(F.col("_prev_seq") == F.col("seq"), F.lit(False)))
+    )
+    near = F.col("vehicle_id").isNotNull() & (F.col("_next.ts") - F.col("timestamp_ms") <= window_ms)
+    chosen = F.when(F.col("shadow").isNotNull(), F.col("_src")).when(near, F.col("_next"))
+    return (
+        found.withColumn("_chosen", chosen)
+        .withColumn("shadow", F.col("_chosen.shadow"))
+        .withColumn("shadow_seq", F.col("_chosen.seq"))
+        .withColumn("shadow_lag_ms", F.when(F.col("_src").isNotNull(), F.lit(0).cast("long")).otherwise(F.col("_chosen.ts") - F.col("timestamp_ms")))
+        .drop("_neg_ms", "_src", "_bucket", "_halo", "_next", "_prev_seq", "_chosen")
+    )
+
+
 def nearest_readings(samples: DataFrame, tolerance_ms: int, anchor: str = CAMERA, others: Sequence[str] = OTHER_SENSORS) -> DataFrame:
     """For each ``anchor`` reading, the same vehicle's nearest reading of every other sensor within tolerance.
 

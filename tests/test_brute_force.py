@@ -264,3 +264,55 @@ def test_clip_readings_equal_a_direct_range_join(spark, data_root, tables):
     b = expected.sort_values(key).reset_index(drop=True)
     assert len(a) == len(b) > 0
     assert (a[key + ["count"]].astype(str).values == b[key + ["count"]].astype(str).values).all()
+
+
+def _assembled_directly(rows, window_ms):
+    """Own shadow, else the first later frame of the vehicle in (timestamp, seq) order within the window."""
+    distinct = {r["seq"]: r for r in rows}
+    out = {}
+    for r in distinct.values():
+        if r["shadow"] is not None:
+            out[r["seq"]] = (r["seq"], 0)
+            continue
+        if r["vehicle_id"] is None or r["timestamp_ms"] is None:
+            out[r["seq"]] = (None, None)
+            continue
+        later = [
+            o for o in distinct.values()
+            if o["vehicle_id"] == r["vehicle_id"] and o["shadow"] is not None and o["timestamp_ms"] is not None
+            and (o["timestamp_ms"], o["seq"]) > (r["timestamp_ms"], r["seq"]) and o["timestamp_ms"] - r["timestamp_ms"] <= window_ms
+        ]
+        best = min(later, key=lambda o: (o["timestamp_ms"], o["seq"]), default=None)
+        out[r["seq"]] = (best["seq"], best["timestamp_ms"] - r["timestamp_ms"]) if best else (None, None)
+    return out
+
+
+@pytest.mark.parametrize("bucket_ms", [7_000, 3_600_000])
+def test_assemble_frames_takes_the_next_shadow_within_the_window(spark, bucket_ms):
+    from pyspark.sql import functions as F
+
+    from fleetlake.operators.alignment import assemble_frames
+    from helpers import T0, frame, frames_df
+
+    sh = {"target_speed": 40.0, "plan": "keep", "reason": "made up", "confidence": 0.7}
+    spec = [
+        # vehicle, seq, ts offset, has shadow
+        ("VEH_A", 1, 0, False), ("VEH_A", 2, 0, True),        # tie: the later seq carries it
+        ("VEH_A", 3, 100, True), ("VEH_A", 3, 100, True),     # repeated row
+        ("VEH_A", 4, 6_900, False), ("VEH_A", 5, 11_900, True),  # exactly 5 s later, across a bucket edge
+        ("VEH_A", 6, 12_000, False), ("VEH_A", 7, 17_001, True),  # 5.001 s later: too late
+        ("VEH_A", 8, 20_000, False),                           # nothing later
+        ("VEH_B", 9, 6_999, False), ("VEH_B", 10, 7_000, True),  # next bucket, other vehicle
+        ("VEH_B", 11, 7_000, False),                           # same time, smaller seq has it: not later
+        (None, 12, 7_100, False), (None, 13, 7_200, True),     # no vehicle: own decision only
+        ("VEH_B", 14, None, False), ("VEH_B", 15, None, True),  # no timestamp: own decision only
+    ]
+    rows = [
+        {"vehicle_id": v, "seq": s, "timestamp_ms": None if dt is None else T0 + dt, "shadow": sh if has else None}
+        for v, s, dt, has in spec
+    ]
+    df = frames_df(spark, [frame(r["seq"], r["timestamp_ms"] or 0, vehicle=r["vehicle_id"], shadow=r["shadow"]) for r in rows])
+    df = df.withColumn("timestamp_ms", F.when(F.col("seq").isin(14, 15), F.lit(None).cast("long")).otherwise(F.col("timestamp_ms")))
+    got = {r.seq: (r.shadow_seq, r.shadow_lag_ms) for r in assemble_frames(df, 5000, bucket_ms).collect()}
+    assert got == _assembled_directly(rows, 5000)
+    assert got[4] == (5, 5000) and got[6] == (None, None) and got[1] == (2, 0)
