@@ -93,27 +93,52 @@ def clip_summaries(fired: DataFrame, samples: DataFrame) -> DataFrame:
     def n(c: str) -> Column:
         return F.col(f"_e_{c}") - F.col(f"_s_{c}")
 
-    spans = at.select(
+    picked = ("gps", "fix", "cam", "lid")
+    rank_at = {
+        "gps": F.when(n("gps") > 0, F.col("_s_gps")),
+        "fix": F.when(n("fix") > 0, F.col("_s_fix") + F.floor(n("fix") / 2)),
+        "cam": F.when(n("cam") > 0, F.col("_s_cam")),
+        "lid": F.when(n("lid") > 0, F.col("_s_lid")),
+    }
+    # One row per (clip, class) whose reading is wanted: the rank of that reading.
+    wanted = at.select(
         "vehicle_id",
         "seq",
         n("any").alias("n_readings"),
-        F.when(n("gps") > 0, F.col("_s_gps")).alias("_r_gps"),
-        F.when(n("fix") > 0, F.col("_s_fix") + F.floor(n("fix") / 2)).alias("_r_fix"),
-        F.when(n("cam") > 0, F.col("_s_cam")).alias("_r_cam"),
-        F.when(n("lid") > 0, F.col("_s_lid")).alias("_r_lid"),
-    )
-
-    def pick(c: str, value: Column, name: str) -> DataFrame:
-        return ranked.filter(F.col(f"_i_{c}") == 1).select("vehicle_id", (F.col(f"_c_{c}") - 1).alias(f"_r_{c}"), value.alias(name))
+        F.explode_outer(F.filter(F.array(*[F.struct(F.lit(c).alias("cls"), rank_at[c].alias("rank")) for c in picked]), lambda e: e["rank"].isNotNull())).alias("_w"),
+    ).select("vehicle_id", "seq", "n_readings", F.col("_w.cls").alias("_cls"), F.col("_w.rank").alias("_rank"))
 
     gps_point = F.struct(
         F.col("gps_rtk.lat").alias("lat"), F.col("gps_rtk.lon").alias("lon"), F.col("gps_rtk.alt").alias("alt"), F.col("gps_rtk.heading").alias("heading")
     )
+    # One row per (reading, class it belongs to), keyed by its rank in that class,
+    # so all four picks are fetched with one equi-join.
+    offered = ranked.select(
+        "vehicle_id",
+        F.explode(
+            F.filter(
+                F.array(*[F.struct(F.lit(c).alias("cls"), (F.col(f"_c_{c}") - 1).alias("rank"), F.col(f"_i_{c}").alias("is")) for c in picked]),
+                lambda e: e["is"] == 1,
+            )
+        ).alias("_o"),
+        F.coalesce(F.col("gps_rtk.fix") > 0, F.lit(False)).alias("_fixed"),
+        gps_point.alias("_point"),
+        "payload_bytes",
+    ).select("vehicle_id", F.col("_o.cls").alias("_cls"), F.col("_o.rank").alias("_rank"), "_fixed", "_point", "payload_bytes")
+
+    def value(cls: str, v: Column) -> Column:
+        return F.max(F.when(F.col("_cls") == cls, v))
+
     out = (
-        spans.join(pick("gps", F.coalesce(F.col("gps_rtk.fix") > 0, F.lit(False)), "gps_fixed"), ["vehicle_id", "_r_gps"], "left")
-        .join(pick("fix", gps_point, "mid_gps"), ["vehicle_id", "_r_fix"], "left")
-        .join(pick("cam", F.col("payload_bytes"), "camera_bytes"), ["vehicle_id", "_r_cam"], "left")
-        .join(pick("lid", F.col("payload_bytes"), "lidar_bytes"), ["vehicle_id", "_r_lid"], "left")
+        wanted.join(offered, ["vehicle_id", "_cls", "_rank"], "left")
+        .groupBy("vehicle_id", "seq")
+        .agg(
+            F.max("n_readings").alias("n_readings"),
+            value("gps", F.col("_fixed")).alias("gps_fixed"),
+            value("fix", F.col("_point")).alias("mid_gps"),
+            value("cam", F.col("payload_bytes")).alias("camera_bytes"),
+            value("lid", F.col("payload_bytes")).alias("lidar_bytes"),
+        )
     )
     return out.select("vehicle_id", "seq", "n_readings", "gps_fixed", "mid_gps", "camera_bytes", "lidar_bytes")
 
