@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import decontaminate, main_text, packing, quality, shards, topk, url_filter
+from fleetlake.llm import decontaminate, main_text, near_duplicates, packing, quality, repeats, shards, topk, url_filter
 
 URL_RULES = [
     url_filter.Rule("org", "/", True),
@@ -88,3 +88,16 @@ def extract_main_text(spark: SparkSession, tables: str) -> DataFrame:
     """The article text of every page, without what surrounds it."""
     extracted = main_text.extract(_table(spark, tables, "pages"))
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def group_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles, directly or through others."""
+    found = near_duplicates.near_duplicates(_table(spark, tables, "documents"))
+    return found.select("doc_id", "n_shingles", F.col("component").alias("component_id"))
+
+
+def remove_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What stays of each document once every run of 20 words is kept at its first occurrence only."""
+    cleaned = repeats.remove_repeats(_table(spark, tables, "documents").select("doc_id", "text"))
+    words = F.trim(F.regexp_replace(F.coalesce("kept", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
