@@ -52,12 +52,13 @@ def _around(df: DataFrame, prefix: str, reach: int, out: str, skip_centre: bool
     ).drop("_dx", "_dy", "_dz")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, comp): the smallest id of each node's component; ``edges`` holds (src, dst) in any direction."""
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     both = materialize(both, "component_edges")
     labels = materialize(nodes.select("id", F.col("id").alias("comp")), "component_labels")
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         seen = both.join(labels.select(F.col("id").alias("dst"), F.col("comp").alias("_c")), "dst").groupBy("src").agg(F.min("_c").alias("_m"))
         step = labels.join(seen.withColumnRenamed("src", "id"), "id", "left").select("id", F.least("comp", F.coalesce("_m", "comp")).alias("comp"))
         # Pointer jumping: take the label of the node one's label names.
@@ -66,12 +67,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
         jumped = materialize(jumped, "component_labels")
         changed = jumped.join(labels.withColumnRenamed("comp", "_old"), "id").filter(F.col("comp") != F.col("_old")).limit(1).count() > 0
         labels = jumped
-        if not changed:
-            break
     return labels
 
 
-def density_clusters(events: DataFrame, eps_m: float = 30.0, min_points: int = 5, max_rounds: int = 64) -> DataFrame:
+def density_clusters(events: DataFrame, eps_m: float = 30.0, min_points: int = 5) -> DataFrame:
     """One row per usable event position: its cluster (smallest core event_id) or null for noise, and is_core."""
     fine = eps_m / (2 * math.sqrt(3)) * (1 - 1e-9)
     lat, lon = F.col("location.latitude"), F.col("location.longitude")
@@ -112,7 +111,7 @@ def density_clusters(events: DataFrame, eps_m: float = 30.0, min_points: int = 5
     adjacency = _around(core_cells, "f", 1, "_nb", skip_centre=True).join(core_cells.select(F.col("cell").alias("_nb")), "_nb").select(
         F.col("cell").alias("src"), F.col("_nb").alias("dst")
     )
-    first = connected_components(core_cells.select(F.col("cell").alias("id")), adjacency, max_rounds)
+    first = connected_components(core_cells.select(F.col("cell").alias("id")), adjacency)
     core_comp = core.join(first.withColumnRenamed("id", "cell"), "cell")
 
     # Core points whose coarse neighbourhood meets another component may link across a gap; only they are paired.
@@ -133,7 +132,7 @@ def density_clusters(events: DataFrame, eps_m: float = 30.0, min_points: int = 5
     if links.limit(1).count() == 0:
         merged = comps.select("id", F.col("id").alias("comp"))
     else:
-        merged = connected_components(comps, links, max_rounds)
+        merged = connected_components(comps, links)
     final = core_comp.join(merged.select(F.col("id").alias("comp"), F.col("comp").alias("group")), "comp")
     names = final.groupBy("group").agg(F.min("event_id").alias("cluster_id"))
     core_labels = materialize(final.join(names, "group").select("event_id", "lat", "lon", "cx", "cy", "cz", "coarse", "cluster_id"), "density_core")
