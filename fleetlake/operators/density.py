@@ -13,9 +13,9 @@ coordinates; a chord never exceeds its arc) carry the work:
   sparse neighbourhoods (to count their neighbours, or to attach border
   points) and for core points on the boundary between different components.
 
-Connected components use minimum-label propagation with pointer jumping over
-the graph of fine cells, so long chains (events along a road) converge in a
-logarithmic number of rounds; every round is written to the shared folder.
+Connected components merge the nodes of the graph of fine cells round by round
+with pointer jumping, so long chains (events along a road) take a logarithmic
+number of steps; every step is written to the shared folder.
 """
 
 from __future__ import annotations
@@ -53,21 +53,30 @@ def _around(df: DataFrame, prefix: str, reach: int, out: str, skip_centre: bool
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """(id, comp): the smallest id of each node's component; ``edges`` holds (src, dst) in any direction."""
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = materialize(both, "component_edges")
-    labels = materialize(nodes.select("id", F.col("id").alias("comp")), "component_labels")
-    changed = True
-    while changed:
-        seen = both.join(labels.select(F.col("id").alias("dst"), F.col("comp").alias("_c")), "dst").groupBy("src").agg(F.min("_c").alias("_m"))
-        step = labels.join(seen.withColumnRenamed("src", "id"), "id", "left").select("id", F.least("comp", F.coalesce("_m", "comp")).alias("comp"))
-        # Pointer jumping: take the label of the node one's label names.
-        hop = step.select(F.col("id").alias("_to"), F.col("comp").alias("_hop"))
-        jumped = step.join(hop, step["comp"] == hop["_to"], "left").select("id", F.least("comp", F.coalesce("_hop", "comp")).alias("comp"))
-        jumped = materialize(jumped, "component_labels")
-        changed = jumped.join(labels.withColumnRenamed("comp", "_old"), "id").filter(F.col("comp") != F.col("_old")).limit(1).count() > 0
-        labels = jumped
-    return labels
+    """(id, comp): the smallest id of each node's component; ``edges`` holds (src, dst) in any direction.
+
+    Every node follows its smallest neighbour to the end of the chain, and the
+    nodes that meet there become one; what is left of the edges between them
+    goes into the next round, until nothing is left.
+    """
+    ends = F.least("src", "dst").alias("dst"), F.greatest("src", "dst").alias("src")
+    edges = materialize(edges.select(*ends).filter("src != dst").distinct(), "component_edges")
+    rounds = []
+    while not edges.isEmpty():
+        both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        leads = both.groupBy("src").agg(F.min("dst").alias("least")).select(F.col("src").alias("id"), F.least("src", "least").alias("lead"), F.lit(True).alias("moved"))
+        leads = materialize(leads, "component_leads")
+        while not leads.filter("moved").isEmpty():
+            further = leads.select(F.col("id").alias("lead"), F.col("lead").alias("next"))
+            leads = materialize(leads.join(further, "lead").select("id", F.col("next").alias("lead"), (F.col("next") != F.col("lead")).alias("moved")), "component_leads")
+        leads = leads.select("id", "lead")
+        rounds.append(leads)
+        edges = edges.join(leads.toDF("src", "new_src"), "src").join(leads.toDF("dst", "new_dst"), "dst")
+        edges = materialize(edges.select(F.col("new_src").alias("src"), F.col("new_dst").alias("dst")).select(*ends).filter("src != dst").distinct(), "component_edges")
+    labels = nodes.select("id", F.col("id").alias("comp"))
+    for leads in rounds:
+        labels = labels.join(leads.toDF("comp", "lead"), "comp", "left").select("id", F.coalesce("lead", "comp").alias("comp"))
+    return materialize(labels, "component_labels")
 
 
 def density_clusters(events: DataFrame, eps_m: float = 30.0, min_points: int = 5) -> DataFrame:
