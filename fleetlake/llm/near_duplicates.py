@@ -151,7 +151,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     # Groups: everything that shares a band with its first set, directly or through others.
     banded = keyed.select("set", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("set").alias("hub"), F.max("set").alias("other")).filter("hub != other").select("band", "hub")
-    near = materialize(banded.join(shared, "band").filter("set != hub").select(F.col("set").alias("src"), F.col("hub").alias("dst")).distinct(), "similar-sets")
+    # A set has at most one hub for each band. It is tied to the smallest, and that one to the others.
+    hubs = banded.join(shared, "band").filter("set != hub").groupBy("set").agg(F.array_sort(F.collect_set("hub")).alias("hubs"))
+    ties = F.transform("hubs", lambda hub, i: F.struct(F.when(i == 0, F.col("set")).otherwise(hub).alias("src"), F.col("hubs")[0].alias("dst")))
+    near = materialize(hubs.select(F.explode(ties).alias("tie")).select("tie.*").distinct(), "similar-sets")
     nodes = near.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
     groups = connected_components(nodes, near).withColumnsRenamed({"id": "set", "comp": "group"})
 
