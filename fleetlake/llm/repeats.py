@@ -3,11 +3,11 @@
 Each window of 20 words has an anchor, the five-word run in it with the
 smallest hash; equal windows have equal anchors. Windows next to each other
 mostly share theirs and form one passage. Anchors that occur once are ruled
-out by a filter of fixed size. All other passages are gathered by anchor into
-shards, so that equal windows meet. Copies of a passage are settled by their
-first occurrence. Passages that are alike only in part are searched with an
-FM-index over the shard: every window is matched backward, and the index tells
-where it occurs first.
+out by a filter of fixed size. Copies of a passage are settled by their first
+occurrence. Passages that share an anchor but are alike only in part are
+gathered by anchor into shards, so that equal windows meet, and searched with
+an FM-index over the shard: every window is matched backward, and the index
+tells where it occurs first.
 """
 
 from __future__ import annotations
@@ -22,28 +22,53 @@ from pyspark.sql import functions as F
 
 from fleetlake.llm.fm_index import FMIndex
 from fleetlake.llm.frames import Carried
-from fleetlake.llm.word_hashes import run_hashes, word_hashes
+from fleetlake.llm.word_hashes import mix, run_hashes, word_hashes
 from fleetlake.session import materialize
 
+#: Words of a window, and of its anchor; a window holds 16 runs of that length.
 WIDTH, ANCHOR = 20, 5
 #: A word with the white space before it.
 SPACED_WORD = re.compile(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+")
-#: Bits of the filter for repeated anchors; it is sent to every task.
+#: Bits of a filter that is sent to every task.
 FILTER_BITS = 1 << 27
 #: Words of one shard's index.
 SHARD_WORDS = 200_000
 #: Anchors with more different passages than this are settled window by window.
-BUSY = 4096
+BUSY = 20_000
 
 
 def anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Anchor hash, first window and number of windows of every passage of a text, from its word hashes."""
     if len(words) < WIDTH:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    runs = run_hashes(words, ANCHOR)
-    at = np.lib.stride_tricks.sliding_window_view(runs, WIDTH - ANCHOR + 1).argmin(axis=1) + np.arange(len(words) - WIDTH + 1)
+    return _anchors(run_hashes(words, ANCHOR))
+
+
+def _anchors(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    # The smallest of 2, 4, 8 and 16 runs in a row and where it is, the leftmost of equals.
+    least, at, reach = runs, np.arange(len(runs)), 1
+    while reach <= WIDTH - ANCHOR:
+        right = least[reach:] < least[:-reach]
+        at = np.where(right, at[reach:], at[:-reach])
+        least = np.minimum(least[reach:], least[:-reach])
+        reach *= 2
     first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
-    return runs[at[first]], first, np.diff(np.append(first, len(at)))
+    return least[first], first, np.diff(np.append(first, len(at)))
+
+
+def _filter(df: DataFrame, column: str) -> np.ndarray:
+    """A bitmap of fixed size with the bits of all values set; Spark builds it in pieces of 32,768 bits."""
+    bit = F.col(column).bitwiseAND(F.lit(FILTER_BITS - 1)) + 1
+    pieces = df.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    flags = np.zeros(FILTER_BITS // 8, np.uint8)
+    for piece in pieces.toLocalIterator():
+        flags[(piece["bucket"] - 1) * 4096 :][:4096] = np.frombuffer(piece["bits"], np.uint8)
+    return flags
+
+
+def _passes(flags: np.ndarray, values: np.ndarray) -> np.ndarray:
+    bit = values & (FILTER_BITS - 1)
+    return np.flatnonzero(flags[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
 
 
 def _anchor_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,31 +77,77 @@ def _anchor_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int64()))], ["anchors"])
 
 
-def _passages(repeated: np.ndarray):
-    """Documents to the passages whose anchors pass the filter: anchor, id, print, start and the words."""
+def _passages(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """As ``anchors``, with a hash of each passage's words: the runs of its first and its last window cover them all."""
+    if len(words) < WIDTH:
+        return (np.zeros(0, np.int64),) * 4
+    runs = run_hashes(words, ANCHOR)
+    anchor, first, count = _anchors(runs)
+    total = count.astype(np.uint64)
+    for window in (first, first + count - 1):
+        for i in range(0, WIDTH, ANCHOR):
+            total = mix(total * np.uint64(3) + runs[window + i])
+    return anchor.view(np.int64), total.view(np.int64), first, count
+
+
+def _occurrences(repeated: np.ndarray):
+    """Documents to the places of all passages with a repeated anchor."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, doc, columns, passages = batch.column("text").to_pylist(), [], [], []
-            for i, hashes in enumerate(word_hashes(texts)):
-                anchor, first, count = anchors(hashes)
-                bit = (anchor % np.uint64(FILTER_BITS)).astype(np.int64)
-                some = np.flatnonzero(repeated[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
-                if len(some):
-                    words = texts[i].encode("utf-8", "replace").split()
-                    doc += [i] * len(some)
-                    columns.append(np.stack([anchor[some].view(np.int64), first[some]]))
-                    passages += [b" ".join(words[a : a + n + WIDTH - 1]) for a, n in zip(first[some].tolist(), count[some].tolist())]
-            anchor, start = np.concatenate(columns, axis=1) if columns else np.zeros((2, 0), np.int64)
-            whose = pa.array(doc, pa.int64())
+            doc, found = [], []
+            for i, words in enumerate(word_hashes(batch.column("text").to_pylist())):
+                columns = np.stack(_passages(words))
+                found.append(columns[:, _passes(repeated, columns[0])])
+                doc.append(np.full(found[-1].shape[1], i))
+            whose = pa.array(np.concatenate(doc))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor), batch.column("id").take(whose), batch.column("print").take(whose), pa.array(start), pa.array(passages, pa.binary())],
-                ["anchor", "id", "print", "start", "words"],
+                [*map(pa.array, np.concatenate(found, axis=1)), batch.column("id").take(whose), batch.column("print").take(whose)],
+                ["anchor", "passage", "start", "windows", "id", "print"],
             )
 
     return run
 
 
+def _texts(needed: np.ndarray):
+    """Documents to the words of the passages whose place passes the filter."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, names, passages = batch.column("text").to_pylist(), [], []
+            for text, name, hashes in zip(texts, batch.column("print").to_pylist(), word_hashes(texts)):
+                _, passage, first, count = _passages(hashes)
+                some = _passes(needed, passage ^ first ^ name)
+                if len(some):
+                    words = text.encode("utf-8", "replace").split()
+                    names += passage[some].tolist()
+                    passages += [b" ".join(words[a : a + n + WIDTH - 1]) for a, n in zip(first[some].tolist(), count[some].tolist())]
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(passages, pa.binary())], ["passage", "words"])
+
+    return run
+
+
+def _windows(busy: np.ndarray):
+    """Documents to the single windows of passages whose anchor passes the filter."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc, starts, found = [], [], []
+            for i, words in enumerate(word_hashes(batch.column("text").to_pylist())):
+                anchor, _, first, count = _passages(words)
+                some = _passes(busy, anchor)
+                count = count[some]
+                at = np.repeat(first[some] - np.cumsum(count) + count, count) + np.arange(count.sum())
+                starts.append(at)
+                found.append(run_hashes(words, WIDTH)[at].view(np.int64))
+                doc.append(np.full(len(at), i))
+            whose = pa.array(np.concatenate(doc))
+            columns = [pa.array(np.concatenate(found)), pa.array(np.concatenate(starts)), batch.column("id").take(whose), batch.column("print").take(whose)]
+            yield pa.RecordBatch.from_arrays(columns, ["window", "start", "id", "print"])
+
+    return run
+
+
 def earlier_windows(passages: list[bytes]) -> list[int]:
     """For passages in order of their first occurrence: bit i is set if window i occurs in an earlier one."""
     codes: dict[bytes, int] = {}
@@ -142,46 +213,40 @@ def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     """
     texts = docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("print"), F.col(text).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    repeated = texts.select("text").mapInArrow(_anchor_lists, "anchors array<long>").select(F.explode("anchors").alias("anchor"))
-    # The remainder of the hash as an unsigned number; bitmaps are built by Spark, 32,768 bits a row.
-    bit = F.col("anchor").bitwiseAND(F.lit(FILTER_BITS - 1)) + 1
-    repeated = repeated.groupBy("anchor").count().filter("count > 1")
-    pieces = repeated.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    flags = np.zeros(FILTER_BITS // 8, np.uint8)
-    for piece in pieces.toLocalIterator():
-        flags[(piece["bucket"] - 1) * 4096 :][:4096] = np.frombuffer(piece["bits"], np.uint8)
-
-    found = texts.mapInArrow(_passages(flags), f"anchor long, id {kind}, print long, start long, words binary")
-    found = materialize(found.withColumn("passage", F.xxhash64("anchor", "words")), "repeated-passages")
     place = F.struct("id", "print", "start")
-    different = found.groupBy("anchor", "passage").agg(F.min(place).alias("first"), F.first("words").alias("words"), F.count(F.lit(1)).alias("copies"))
-    different = materialize(different, "different-passages")
-    kinds = different.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.sum("copies").alias("copies"), F.sum(F.octet_length("words")).alias("bytes"))
-    kinds = materialize(kinds.filter("copies > 1"), "anchor-kinds")
-
-    alike = different.join(kinds.filter(f"kinds between 2 and {BUSY}").select("anchor"), "anchor")
-    size = kinds.filter(f"kinds between 2 and {BUSY}").agg(F.sum("bytes")).first()[0] or 0
-    shards = max(1, size // (6 * SHARD_WORDS))
+    listed = texts.select("text").mapInArrow(_anchor_lists, "anchors array<long>").select(F.explode("anchors").alias("anchor"))
+    repeated = _filter(listed.groupBy("anchor").count().filter("count > 1"), "anchor")
+    occurrences = materialize(
+        texts.mapInArrow(_occurrences(repeated), f"anchor long, passage long, start long, windows long, id {kind}, print long"), "passage-places"
+    )
+    different = materialize(
+        occurrences.groupBy("passage").agg(F.min(place).alias("first"), F.min("anchor").alias("anchor")), "different-passages"
+    )
+    kinds = different.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1")
+
+    # Passages that share an anchor with others, each once, with its words.
+    alike = materialize(different.join(kinds.filter(F.col("kinds") <= BUSY), "anchor"), "alike-passages")
+    at = alike.select(F.col("passage").bitwiseXOR(F.col("first.start")).bitwiseXOR(F.col("first.print")).alias("at"))
+    worded = texts.mapInArrow(_texts(_filter(at, "at")), "passage long, words binary").groupBy("passage").agg(F.first("words").alias("words"))
+    shards = max(1, alike.count() * (WIDTH + 5) // SHARD_WORDS)
     members = F.array_sort(F.collect_list(F.struct("first", "passage", "words"))).alias("shard")
-    marks = alike.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("number")).agg(members).select("shard").mapInArrow(_search, "passage long, marks long")
-
-    windows = F.regexp_count(F.col("words").cast("string"), F.lit(" ")) + 2 - WIDTH
-    full = (F.pow(F.lit(2), windows) - 1).cast("long")
-    calm = (
-        found.join(kinds.filter(f"kinds <= {BUSY}").select("anchor"), "anchor")
-        .withColumn("full", full)
-        .select("passage", "id", "print", "start", "full")
+    shard = F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("number")
+    marks = alike.join(worded, "passage").groupBy(shard).agg(members).select("shard").mapInArrow(_search, "passage long, marks long")
+
+    again = (F.pow(F.lit(2), F.col("windows")) - 1).cast("long")
+    found = (
+        occurrences.select("passage", "id", "print", "start", "windows")
         .join(different.select("passage", "first").join(marks, "passage", "left"), "passage")
-        .withColumn("marks", F.when(place == F.col("first"), F.coalesce("marks", F.lit(0))).otherwise(F.col("full")))
-        .select("id", "print", "start", "marks")
+        .select("id", "print", "start", F.when(place == F.col("first"), F.coalesce("marks", F.lit(0))).otherwise(again).alias("marks"))
     )
     # Where very many different passages share an anchor, equal windows are grouped one by one.
-    each = found.join(kinds.filter(f"kinds > {BUSY}").select("anchor"), "anchor").withColumn("list", F.split(F.col("words").cast("string"), " "))
-    each = each.select("id", "print", F.col("start").alias("from"), "list", F.explode(F.sequence(F.lit(0), F.size("list") - WIDTH)).alias("nth"))
-    each = each.select("id", "print", (F.col("from") + F.col("nth")).alias("start"), F.sha2(F.array_join(F.slice("list", F.col("nth") + 1, WIDTH), " "), 256).alias("window"))
-    busy = each.join(each.groupBy("window").agg(F.min(place).alias("first")), "window").filter(place != F.col("first"))
-    busy = busy.select("id", "print", "start", F.lit(1).cast("long").alias("marks"))
-    return calm.filter("marks != 0").unionByName(busy).groupBy("id", "print").agg(F.collect_list(F.struct("start", "marks")).alias("marked"))
+    busy = kinds.filter(F.col("kinds") > BUSY)
+    if not busy.isEmpty():
+        each = materialize(texts.mapInArrow(_windows(_filter(busy, "anchor")), f"window long, start long, id {kind}, print long"), "single-windows")
+        firsts = each.groupBy("window").agg(F.min(place).alias("first"))
+        late = each.join(firsts, "window").filter(place != F.col("first"))
+        found = found.unionByName(late.select("id", "print", "start", F.lit(1).cast("long").alias("marks")))
+    return found.filter("marks != 0").groupBy("id", "print").agg(F.collect_list(F.struct("start", "marks")).alias("marked"))
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
