@@ -29,7 +29,7 @@ AROUND = frozenset("nav aside footer form button select textarea dialog menu fie
 #: Elements that a new block ends if they are still open.
 ENDED_BY = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"},
-}
+}
 #: Words in a class, id or role that mark parts around the article.
 NAMES_AROUND = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|gdpr|masthead|menu|modal"
