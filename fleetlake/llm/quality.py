@@ -142,7 +142,9 @@ def train(
     if usable is not None:
         known = known.filter(usable(F.col("key")))
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).filter(F.coalesce(F.octet_length("text"), F.lit(0)) <= sample_bytes)
-    rows = texts.join(known, "key").orderBy(F.xxhash64("key"), "key", F.xxhash64("text")).limit(sample).collect()
+    # Draw the keys first, so that only the texts of the sample are moved.
+    drawn = texts.select("key").join(known, "key").distinct().orderBy(F.xxhash64("key"), "key", "label").limit(sample)
+    rows = sorted(texts.join(F.broadcast(drawn), "key").collect(), key=lambda r: (str(r["key"]), r["label"], r["text"] or ""))
     network = ByteNetwork()
     return network.fit([r["text"] for r in rows], np.array([r["label"] for r in rows], "f4")) if rows else network
 
