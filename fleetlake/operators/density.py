@@ -28,17 +28,14 @@ from pyspark.sql import functions as F
 from fleetlake.functions.geo import EARTH_RADIUS_M, haversine_m, usable_position
 from fleetlake.session import materialize
 
-_BIAS = 1 << 20
-
-
 def _xyz(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
     la, lo = F.radians(lat), F.radians(lon)
     return F.cos(la) * F.cos(lo) * EARTH_RADIUS_M, F.cos(la) * F.sin(lo) * EARTH_RADIUS_M, F.sin(la) * EARTH_RADIUS_M
 
 
 def _pack(cx: Column, cy: Column, cz: Column) -> Column:
-    """One long per cell (21 bits per axis after biasing)."""
-    return F.shiftleft(cx + _BIAS, 42).bitwiseOR(F.shiftleft(cy + _BIAS, 21)).bitwiseOR(cz + _BIAS)
+    """One long per cell: a hash, as small cells are too many for 21 bits an axis."""
+    return F.xxhash64(cx, cy, cz)
 
 
 def _around(df: DataFrame, prefix: str, reach: int, out: str, skip_centre: bool = False) -> DataFrame:

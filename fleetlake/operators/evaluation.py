@@ -152,17 +152,19 @@ def compare_to_baseline(training_log: DataFrame, outcomes: DataFrame, baseline:
 
 
 def trajectory_metrics(trajectories: DataFrame) -> DataFrame:
-    """Average and final displacement error of each predicting source against the truth tracks."""
+    """Average and final displacement error of each predicting source against the truth tracks; 0 tracks if none match."""
     t = trajectories.dropDuplicates(["source", "track_id", "step"])
     truth = t.filter(F.col("source") == "truth").select("track_id", "step", F.col("x").alias("tx"), F.col("y").alias("ty"))
     pred = t.filter(F.col("source") != "truth")
     pairs = pred.join(truth, ["track_id", "step"]).withColumn("_d", F.hypot(F.col("x") - F.col("tx"), F.col("y") - F.col("ty")))
     per_track = pairs.groupBy("source", "track_id").agg(F.sum("_d").alias("_sum"), F.count(F.lit(1)).alias("_n"), F.max_by("_d", "step").alias("_final"))
-    return per_track.groupBy(F.col("source").alias("model")).agg(
+    errors = per_track.groupBy("source").agg(
         F.count(F.lit(1)).alias("tracks"),
         (F.sum("_sum") / F.sum("_n")).alias("ade"),
         F.avg("_final").alias("fde"),
     )
+    models = pred.select("source").distinct().join(errors, "source", "left")
+    return models.select(F.col("source").alias("model"), F.coalesce("tracks", F.lit(0)).alias("tracks"), "ade", "fde")
 
 
 def truth_boxes(detections: DataFrame) -> DataFrame:

@@ -150,7 +150,7 @@ def mine_clusters(events: DataFrame, k: int = 5, seed: int = 42, starts: int = 1
     assigned = best[2].transform(points).withColumnRenamed("prediction", "cluster").select("event_id", "features", "cluster")
     # Lloyd steps until no point changes cluster, so the result is an exact fixed point.
     assigned = materialize(assigned, "kmeans_assignment")
-    for _ in range(max_iter):
+    while True:
         centers = [(r["cluster"], r["centroid"]) for r in _centroids(assigned, "cluster").collect()]
         moved = _reassign(assigned.withColumnRenamed("cluster", "_old"), centers)
         moved = materialize(moved, "kmeans_assignment")

@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlake.session import materialize
+
 HOUR_MS = 3_600_000
 
 
@@ -203,7 +205,8 @@ def global_rank(df: DataFrame, bucket: Column | None, order: Sequence[str | Colu
     with long common prefixes are spread evenly.
     """
     if bucket is None:
-        staged = df.repartitionByRange(*_cols(order)).withColumn("_rb", F.spark_partition_id().cast("long"))
+        # Stored once: computed a second time, the ranges could differ from those that were counted.
+        staged = materialize(df.repartitionByRange(*_cols(order)).withColumn("_rb", F.spark_partition_id().cast("long")), "rank_ranges")
     else:
         staged = df.withColumn("_rb", bucket)
     local = staged.withColumn("_local", F.row_number().over(Window.partitionBy("_rb").orderBy(*_cols(order))) - 1)

@@ -7,7 +7,7 @@ record column, which routes it to quarantine instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,19 +28,25 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["topic", "partition", "offset"])
 
 
+def trimmed(text: Column | str) -> Column:
+    """``text`` without white space of any kind at its ends."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
 def _blank(c):
-    return c.isNull() | (F.trim(c) == "")
+    return c.isNull() | (trimmed(c) == "")
 
 
 def parse_events(messages: DataFrame) -> DataFrame:
     """Metadata messages with the parsed event in ``event`` and a ``reason`` when the message is bad.
 
-    Bad means: not a JSON object, or event_id / vehicle_id missing or blank.
+    Bad means: not a JSON object, or event_id / vehicle_id missing or blank. A
+    field of the wrong type is null; the rest of its message counts.
     """
     meta = messages.filter(F.col("topic") == METADATA_TOPIC)
     parsed = meta.withColumn("event", F.from_json("value", _PARSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT}))
     reason = (
-        F.when(F.col("event").isNull() | F.col(f"event.{_CORRUPT}").isNotNull(), F.lit("not_a_json_object"))
+        F.when(~F.coalesce(F.get_json_object("value", "$").startswith("{"), F.lit(False)), F.lit("not_a_json_object"))
         .when(_blank(F.col("event.event_id")), F.lit("missing_event_id"))
         .when(_blank(F.col("event.vehicle_id")), F.lit("missing_vehicle_id"))
     )
@@ -59,7 +65,7 @@ def valid_events(parsed: DataFrame) -> DataFrame:
         "partition",
         "offset",
         e["event_id"].alias("event_id"),
-        F.trim(e["vehicle_id"]).alias("vehicle_id"),
+        trimmed(e["vehicle_id"]).alias("vehicle_id"),
         e["trigger_type"].alias("trigger_type"),
         parse_utc_time(e["trigger_time_utc"]).alias("trigger_time"),
         e["location"]["latitude"].alias("latitude"),

@@ -9,6 +9,9 @@ from helpers import T0, event, events_df, frame, frames_df, iso
 from fleetlake.functions.arrays import predictive_entropy
 from fleetlake.functions.boxes import box_iou, ordered_box
 from fleetlake.operators import annotation, datasets, evaluation, monitoring, quality, triggers
+from fleetlake.operators.evaluation import trajectory_metrics
+from fleetlake.operators.sequence import global_rank
+from fleetlake.sources.messages import parse_events, valid_events
 
 
 def rows(df, *cols):
@@ -206,3 +209,25 @@ def test_pre_annotation_confidence_is_a_mean_over_labels(spark):
     got = {r["event_id"]: r["confidence"] for r in annotation.pre_annotations(evs, dets).collect()}
     assert got["a"] == pytest.approx(0.826667, abs=1e-6) and got["b"] == 0.8
     assert not math.isnan(got["a"])
+
+
+def test_global_rank_gives_every_row_its_own_place(spark):
+    n = 400_000
+    rows = spark.range(n).select((F.col("id") * 7919 % n).alias("value"), F.lit("kept").alias("note"))
+    ranked = global_rank(rows.repartition(8), None, ["value"])
+    assert ranked.filter((F.col("pos") == F.col("value")) & (F.col("note") == "kept") & (F.col("_n") == n)).count() == ranked.count() == n
+
+
+def test_fields_of_the_wrong_type_do_not_spoil_a_message(spark):
+    # Messages made up for the test: a latitude that is text, an id of white space, a list.
+    values = ['{"event_id":"e1","vehicle_id":"\\tV1 ","location":{"latitude":"north"}}', '{"event_id":"\\t","vehicle_id":"V1"}', "[1]", '{"event_id":"e2"']
+    rows = [("fleet.metadata", 0, i, "k", v, 0) for i, v in enumerate(values)]
+    parsed = parse_events(spark.createDataFrame(rows, "topic string, partition int, offset long, key string, value string, timestamp_ms long"))
+    assert [r["reason"] for r in parsed.orderBy("offset").collect()] == [None, "missing_event_id", "not_a_json_object", "not_a_json_object"]
+    assert [(r["event_id"], r["vehicle_id"]) for r in valid_events(parsed).collect()] == [("e1", "V1")]
+
+
+def test_a_source_without_matching_tracks_is_reported(spark):
+    rows = [("t1", "truth", 0, 0.0, 0.0), ("t1", "m1", 0, 3.0, 4.0), ("t9", "m2", 0, 1.0, 1.0)]
+    found = trajectory_metrics(spark.createDataFrame(rows, "track_id string, source string, step int, x double, y double")).collect()
+    assert {tuple(r) for r in found} == {("m1", 1, 5.0, 5.0), ("m2", 0, None, None)}
