@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import decontaminate, main_text, near_duplicates, packing, quality, repeats, shards, topk, url_filter
+from fleetlake.llm import chat, decontaminate, main_text, near_duplicates, packing, quality, repeats, shards, topk, url_filter
 
 URL_RULES = [
     url_filter.Rule("org", "/", True),
@@ -101,3 +101,8 @@ def remove_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     cleaned = repeats.remove_repeats(_table(spark, tables, "documents").select("doc_id", "text"))
     words = F.trim(F.regexp_replace(F.coalesce("kept", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def format_conversations(spark: SparkSession, tables: str) -> DataFrame:
+    """Every turn of the conversations with its recovered role, rendered in one chat format."""
+    return chat.format_turns(_table(spark, tables, "conversations"))

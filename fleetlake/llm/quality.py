@@ -103,7 +103,7 @@ class ByteNetwork:
             "offset": error.sum(keepdims=True),
         }
 
-    def fit(self, texts: list[str | None], labels: np.ndarray, passes: int = 10, at_once: int = 32, rate: float = 0.01) -> ByteNetwork:
+    def fit(self, texts: list[str | None], labels: np.ndarray, passes: int = 10, at_once: int = 32, rate: float = 0.003) -> ByteNetwork:
         """Adam over shuffled groups of documents, 400 at least; the rate falls to zero."""
         documents, order = [chunks_of(t) for t in texts], np.random.default_rng(11)
         first = {k: np.zeros_like(v) for k, v in self.weights.items()}

@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from fleetlake.llm import decontaminate, main_text, near_duplicates, packing, quality, repeats, shards, topk, url_filter
+from fleetlake.llm import chat, decontaminate, main_text, near_duplicates, packing, quality, repeats, shards, topk, url_filter
 
 #: Invented words; the texts below are made up for these tests.
 WORDS = [f"{a}{b}" for a in ("ka", "Lo", "mi", "rü", "7s", "te") for b in ("n", "ro", "sil", "dux", "p-a", "fe")]
@@ -184,3 +184,12 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     pages = spark.createDataFrame([(1, html), (2, None), (3, ""), (4, "<p>cut off <b>her")], "page_id long, html string")
     found = {r["page_id"]: r["text"] for r in main_text.extract(pages).collect()}
     assert found == {1: "Head & tail\nFirst bold text, with commas, and more.\nSecond line", 2: "", 3: "", 4: "cut off her"}
+
+
+def test_missing_speakers_are_recovered(spark):
+    # A dialogue made up for the test, with markers missing or in front of the text.
+    said = [("System", "Be brief."), ("human", "What is a byte?"), (None, "Eight bits."), (None, "User: And a word?"), ("AI", None), (None, "Thanks, and a page?")]
+    rows = [(1, i, role, text) for i, (role, text) in enumerate(said)]
+    found = chat.format_turns(spark.createDataFrame([*rows, rows[0]], "conv_id long, turn long, role string, text string")).orderBy("turn").collect()
+    assert [r["role"] for r in found] == ["system", "user", "assistant", "user", "assistant", "user"]
+    assert found[3]["rendered"] == "<|user|>\nAnd a word?\n<|end|>\n" and found[4]["text"] == ""
