@@ -140,12 +140,12 @@ def test_packed_pieces_restore_every_document_and_mix_sources(spark, docs):
 
 def test_quality_network_learns_and_scores_whole_texts(spark):
     draw = random.Random(5)
-    rows = [(i, " ".join(draw.choices(WORDS, k=60)) + (" $$$ ### $$$" * 5 if i % 3 == 0 else "")) for i in range(300)]
+    rows = [(i, " ".join(draw.choices(WORDS, k=60)) + (" $$$ ### $$$" * 5 if i % 3 == 0 else "")) for i in range(1500)]
     texts = spark.createDataFrame([*rows, (900, None), (901, "")], "doc_id long, text string")
-    labels = spark.createDataFrame([(i, int(i % 3 != 0)) for i in range(300)], "doc_id long, quality int")
-    network = quality.train(texts, labels, usable=lambda key: key < 200)
+    labels = spark.createDataFrame([(i, int(i % 3 != 0)) for i in range(1500)], "doc_id long, quality int")
+    network = quality.train(texts, labels, usable=lambda key: key < 1200)
     scored = by_id(quality.score(texts, network))
-    assert np.mean([(scored[i]["score"] > 0.5) == (i % 3 != 0) for i in range(200, 300)]) > 0.95
+    assert np.mean([(scored[i]["score"] > 0.5) == (i % 3 != 0) for i in range(1200, 1500)]) > 0.95
     assert scored[900]["score"] == scored[901]["score"] and 0 <= scored[900]["score"] <= 1
     clean, junk = quality.chunks_of("x" * 5000), quality.chunks_of("x" * 4990 + "$" * 10)
     assert (clean[:-1] == junk[:-1]).all() and (clean[-1] != junk[-1]).any()
