@@ -5,10 +5,12 @@ Two chained streaming queries, linked by an append-only change table:
 1. Keyed by ``event_id``, state holds the newest version seen (message time,
    partition, offset). A newer version emits a retraction of the old position
    (vehicle, time) and an upsert of the new one.
-2. Keyed by ``vehicle_id``, state holds the vehicle's current events (time,
-   id, measures). Each change updates the buffer, and every event whose
-   trailing window contains a changed time is recomputed and written as a
-   versioned row; retracted events get a deletion marker.
+2. Keyed by vehicle and hour, state holds the vehicle's current events of that
+   hour and of the window before it (time, id, measures). Each change updates
+   the buffer, and every event whose trailing window contains a changed time is
+   recomputed and written as a versioned row; retracted events get a deletion
+   marker. Nothing is forgotten, however late an event comes, and a batch
+   touches only the hours that its events fall into.
 
 The current result is, per event, the row of its newest version (live rows
 beating deletion markers of the same version, later batches beating earlier).
@@ -32,6 +34,8 @@ from fleetlake.sources import messages as msg
 from fleetlake.sources.schemas import MESSAGES
 from fleetlake.streaming.io import fan_out, read_versions, run_to_completion, stream_table, write_batch_version
 
+#: Span of event time that one buffer holds.
+BUFFER_MS = 3_600_000
 STATS = ("event_count", "aeb_count", "high_conf_count", "low_conf_count", "risk_tag_count")
 
 VERSION = T.StructType(
@@ -106,7 +110,13 @@ STAT_ROW = T.StructType(
 )
 
 
-def _vehicle_buffer(width_ms: int, horizon_ms: int):
+def _with_buffers(changes: DataFrame, width_ms: int) -> DataFrame:
+    """Each change once for every buffer whose events' windows may hold it: its own hour's and, near the end, the next."""
+    hours = [F.floor((F.col("event_ms") + ahead) / BUFFER_MS) for ahead in (0, width_ms)]
+    return changes.withColumn("hour", F.explode(F.array_distinct(F.array(*hours))))
+
+
+def _hour_buffer(width_ms: int):
     names = [f.name for f in BUFFER_STATE.fields]
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -121,7 +131,8 @@ def _vehicle_buffer(width_ms: int, horizon_ms: int):
                 if held is not None and (held["v_ts"], held["v_part"], held["v_off"]) < ch_key:
                     touched_times.append(held["event_ms"])
                     del current[ch.event_id]
-                markers.append((ch.event_id, key[0], ch.v_ts, ch.v_part, ch.v_off, False) + (None,) * len(STATS))
+                if ch.event_ms // BUFFER_MS == key[1]:
+                    markers.append((ch.event_id, key[0], ch.v_ts, ch.v_part, ch.v_off, False) + (None,) * len(STATS))
             else:
                 if held is None or (held["v_ts"], held["v_part"], held["v_off"]) < ch_key:
                     if held is not None:
@@ -137,7 +148,7 @@ def _vehicle_buffer(width_ms: int, horizon_ms: int):
             hit = np.zeros(len(buf), dtype=bool)
             for c in touched_times:
                 hit |= (t >= c) & (t <= c + width_ms)
-            idx = np.nonzero(hit)[0]
+            idx = np.nonzero(hit & (t // BUFFER_MS == key[1]))[0]
             if len(idx):
                 res = {"event_id": buf["event_id"].to_numpy()[idx], "vehicle_id": key[0]}
                 for c in ("v_ts", "v_part", "v_off"):
@@ -147,8 +158,6 @@ def _vehicle_buffer(width_ms: int, horizon_ms: int):
                     csum = np.concatenate([[0], np.cumsum(buf[f"m_{s}"].to_numpy(dtype="int64"))])
                     res[s] = csum[idx + 1] - csum[lo[idx]]
                 out = pd.concat([out, pd.DataFrame(res)], ignore_index=True) if len(out) else pd.DataFrame(res)
-            keep = t >= t.max() - horizon_ms
-            buf = buf[keep]
         state.update(tuple(buf[c].tolist() for c in names))
         if len(out):
             yield out[[f.name for f in STAT_ROW.fields]]
@@ -162,7 +171,6 @@ def trailing_stats_stream(
     out: str,
     checkpoint: str,
     th: Thresholds = DEFAULT,
-    horizon_ms: int = 30 * 24 * 3_600_000,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     alert_handlers=(),
@@ -170,9 +178,9 @@ def trailing_stats_stream(
     """Run both stages; each resumes from its own checkpoint folder.
 
     Every micro-batch's stats rows are written as one version, then the alerts
-    they raise go as bus messages to each alert handler (``(batch, batch_id)``
-    functions) and to the alert log under ``out``; a failing handler does not
-    stop the others.
+    they raise go as bus messages to the alert log under ``out`` and then to each
+    alert handler (``(batch, batch_id)`` functions). A batch that cannot be
+    logged is retried as a whole; a failing handler does not stop the others.
     """
     raw = stream_table(spark, source_root, "event_messages", MESSAGES, max_files_per_trigger)
     versions = _version_rows(raw.filter(F.col("topic") == msg.METADATA_TOPIC))
@@ -181,20 +189,20 @@ def trailing_stats_stream(
         changes.writeStream.format("parquet").option("path", f"{out}/changes").option("checkpointLocation", f"{checkpoint}/changes"), available_now
     )
     change_stream = spark.readStream.schema(CHANGE).parquet(f"{out}/changes")
-    stats = change_stream.groupBy("vehicle_id").applyInPandasWithState(
-        _vehicle_buffer(th.window_s * 1000, horizon_ms), STAT_ROW, BUFFER_STATE, "append", GroupStateTimeout.NoTimeout
+    width_ms = th.window_s * 1000
+    stats = _with_buffers(change_stream, width_ms).groupBy("vehicle_id", "hour").applyInPandasWithState(
+        _hour_buffer(width_ms), STAT_ROW, BUFFER_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
-    def alert_log(alerts: DataFrame, batch_id: int) -> None:
-        write_batch_version(alerts, f"{out}/alert_log", batch_id)
-
-    handlers = [alert_log, *(alert_handlers or ())]
-    deliver = fan_out(handlers)
+    deliver = fan_out(alert_handlers)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        # The stats table comes first: if it fails, the batch is retried as a whole.
+        batch.persist()
         write_batch_version(batch, f"{out}/stats", batch_id)
-        deliver(raised_alerts(batch, th), batch_id)
+        alerts = raised_alerts(batch, th)
+        write_batch_version(alerts, f"{out}/alert_log", batch_id)
+        deliver(alerts, batch_id)
+        batch.unpersist()
 
     return run_to_completion(stats.writeStream.foreachBatch(sink).option("checkpointLocation", f"{checkpoint}/stats"), available_now)
 

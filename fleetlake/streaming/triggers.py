@@ -12,6 +12,7 @@ latest judgement per frame.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,86 +41,124 @@ HISTORY = T.StructType(
         T.StructField("uc", T.StringType()),
     ]
 )
-JUDGED = T.StructType([T.StructField("vehicle_id", T.StringType())] + HISTORY.fields + [T.StructField("speed_drop", T.DoubleType())])
+JUDGED = T.StructType(
+    [T.StructField("vehicle_id", T.StringType())] + HISTORY.fields + [T.StructField("speed_drop", T.DoubleType()), T.StructField("part", T.IntegerType())]
+)
 
 
-BUCKET_MS = 60_000
+BUCKET_MS, DAY_MS = 60_000, 86_400_000
+#: New frames of one vehicle that are judged at once.
+ROWS_AT_ONCE = 200_000
 BUCKET_VALUE = T.StructType([T.StructField(f.name, T.ArrayType(f.dataType)) for f in HISTORY.fields])
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def _in_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    waiting, held = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        held += len(batch)
+        if held >= ROWS_AT_ONCE:
+            yield pd.concat(waiting, ignore_index=True)
+            waiting, held = [], 0
+    if waiting:
+        yield pd.concat(waiting, ignore_index=True)
+
+
 class FrameHistory(StatefulProcessor):
-    """Per-vehicle frame history in one-minute buckets (map state) plus the list of non-empty buckets.
+    """Per-vehicle frame history in one-minute buckets (map state), with the non-empty buckets listed by day.
 
     A micro-batch loads only the buckets holding its new frames and enough
     neighbouring buckets for ``window - 1`` frames before and after them, judges
-    the new frames and the frames whose window they join, writes back the
-    buckets it changed, and drops buckets older than the horizon.
+    the new frames and the frames whose window they join, and writes back the
+    buckets it changed. The history is kept whole, so a frame is judged with the
+    right neighbours however late it or they arrive.
     """
 
-    def __init__(self, window: int, horizon_ms: int):
+    def __init__(self, window: int):
         self.window = window
-        self.horizon_ms = horizon_ms
         self.cols = [f.name for f in HISTORY.fields]
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.frames = handle.getMapState("frames", "bucket long", BUCKET_VALUE)
-        self.buckets = handle.getValueState("buckets", "ids array<long>")
-
-    def _load(self, bucket: int) -> pd.DataFrame:
-        value = self.frames.getValue((bucket,))
-        return pd.DataFrame({c: list(v) for c, v in zip(self.cols, value)})
+        self.buckets = handle.getMapState("buckets", "day long", "ids array<long>")
+        self.days = handle.getValueState("days", "ids array<long>")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        new = pd.concat(list(rows), ignore_index=True)[self.cols].drop_duplicates("seq")
-        ids = list(self.buckets.get()[0]) if self.buckets.exists() else []
-        new["_b"] = new["timestamp_ms"] // BUCKET_MS
-        wanted = set(int(b) for b in new["_b"].unique())
-        known = sorted(ids)
-        need = self.window - 1
-        for b in sorted(wanted):
-            i = np.searchsorted(known, b)
-            # Walk back and forward over non-empty buckets until enough frames are loaded.
-            for direction in (-1, 1):
-                j, got = (i - 1, 0) if direction < 0 else (i + (1 if i < len(known) and known[i] == b else 0), 0)
-                while 0 <= j < len(known) and got < need:
-                    wanted.add(known[j])
-                    got += len(self.frames.getValue((known[j],))[0])
-                    j += direction
-        loaded = [self._load(b) for b in sorted(wanted) if b in set(known)]
-        hist = pd.concat(loaded, ignore_index=True) if loaded else pd.DataFrame({c: pd.Series(dtype="object") for c in self.cols})
-        new = new[~new["seq"].isin(hist["seq"])].drop(columns="_b")
+        for part, new in enumerate(_in_parts(rows)):
+            judged = self._judge(new[self.cols].drop_duplicates("seq"))
+            if judged is not None:
+                judged.insert(0, "vehicle_id", key[0])
+                judged["part"] = part
+                yield judged
+
+    def _judge(self, new: pd.DataFrame) -> pd.DataFrame | None:
+        days = list(self.days.get()[0]) if self.days.exists() else []
+        listed: dict[int, list[int]] = {}
+        loaded: dict[int, pd.DataFrame] = {}
+
+        def buckets_of(day: int) -> list[int]:
+            if day not in listed:
+                listed[day] = list(self.buckets.getValue((day,))[0]) if day in known_days else []
+            return listed[day]
+
+        def load(bucket: int) -> pd.DataFrame:
+            if bucket not in loaded:
+                loaded[bucket] = pd.DataFrame({c: list(v) for c, v in zip(self.cols, self.frames.getValue((bucket,)))})
+            return loaded[bucket]
+
+        def beside(bucket: int, ahead: bool) -> Iterator[int]:
+            """Non-empty buckets after (or before) this one, nearest first."""
+            day = bucket * BUCKET_MS // DAY_MS
+            for d in days[bisect_left(days, day) :] if ahead else reversed(days[: bisect_right(days, day)]):
+                ids = buckets_of(d)
+                yield from ids[bisect_right(ids, bucket) :] if ahead else reversed(ids[: bisect_left(ids, bucket)])
+
+        known_days, need = set(days), self.window - 1
+        touched = sorted({int(b) for b in new["timestamp_ms"] // BUCKET_MS})
+        for bucket in touched:
+            if bucket in buckets_of(bucket * BUCKET_MS // DAY_MS):
+                load(bucket)
+            for ahead in (False, True):
+                got = 0
+                for other in beside(bucket, ahead):
+                    got += len(load(other))
+                    if got >= need:
+                        break
+        old = pd.concat(loaded.values(), ignore_index=True) if loaded else new.iloc[:0]
+        new = new[~new["seq"].isin(old["seq"])]
         if new.empty:
-            return
-        merged = pd.concat([hist, new], ignore_index=True).sort_values(["timestamp_ms", "seq"], kind="mergesort").reset_index(drop=True)
+            return None
+        merged = pd.concat([old, new], ignore_index=True) if len(old) else new
+        merged = merged.sort_values(["timestamp_ms", "seq"], kind="mergesort").reset_index(drop=True)
         is_new = merged["seq"].isin(new["seq"]).to_numpy()
-        touched = np.convolve(is_new.astype(int), np.ones(self.window, dtype=int))[: len(merged)] > 0
+        joined = np.convolve(is_new.astype(int), np.ones(self.window, dtype=int))[: len(merged)] > 0
         speed = pd.to_numeric(merged["vehicle_speed_kmh"], errors="coerce").to_numpy(dtype="float64")
-        idx = np.arange(len(merged))
         # A judged row lacks loaded predecessors only where the vehicle's history itself starts.
-        drop = speed[np.maximum(idx - (self.window - 1), 0)] - speed
-        out = merged[touched].copy()
-        out["speed_drop"] = drop[touched]
-        out.insert(0, "vehicle_id", key[0])
-        merged["_b"] = merged["timestamp_ms"] // BUCKET_MS
-        changed = set(int(b) for b in (new["timestamp_ms"] // BUCKET_MS).unique())
-        for b, g in merged[merged["_b"].isin(changed)].groupby("_b"):
-            self.frames.updateValue((int(b),), tuple(g[c].tolist() for c in self.cols))
-        all_ids = sorted(set(known) | changed)
-        cutoff = (max(all_ids) * BUCKET_MS - self.horizon_ms) // BUCKET_MS
-        # Keep the buckets within the horizon and one older non-empty bucket for look-back.
-        older = [b for b in all_ids if b < cutoff]
-        for b in older[:-1]:
-            self.frames.removeKey((b,))
-        kept = older[-1:] + [b for b in all_ids if b >= cutoff]
-        self.buckets.update((kept,))
-        yield out
+        drop = speed[np.maximum(np.arange(len(merged)) - need, 0)] - speed
+        self._store(merged, {int(b) for b in new["timestamp_ms"] // BUCKET_MS}, days, buckets_of)
+        judged = merged[joined].copy()
+        judged["speed_drop"] = drop[joined]
+        return judged
+
+    def _store(self, merged: pd.DataFrame, changed: set[int], days: list[int], buckets_of) -> None:
+        bucket = merged["timestamp_ms"] // BUCKET_MS
+        for b, rows in merged[bucket.isin(changed)].groupby(bucket):
+            self.frames.updateValue((int(b),), tuple(rows[c].tolist() for c in self.cols))
+        by_day: dict[int, set[int]] = {}
+        for b in changed:
+            by_day.setdefault(b * BUCKET_MS // DAY_MS, set()).add(b)
+        for day, ids in by_day.items():
+            if not ids <= set(buckets_of(day)):
+                self.buckets.updateValue((day,), (sorted(ids | set(buckets_of(day))),))
+        if not by_day.keys() <= set(days):
+            self.days.update((sorted(by_day.keys() | set(days)),))
 
     def close(self) -> None:
         pass
 
 
-def judged_frames(frames: DataFrame, th: Thresholds = DEFAULT, horizon_ms: int = 12 * 3_600_000) -> DataFrame:
+def judged_frames(frames: DataFrame, th: Thresholds = DEFAULT) -> DataFrame:
     """Stream of (re)judged frames with trigger_type / rule_hit (null when the frame does not fire)."""
     feats = (
         frame_features(frames, th)
@@ -127,9 +166,9 @@ def judged_frames(frames: DataFrame, th: Thresholds = DEFAULT, horizon_ms: int =
         .withColumnRenamed("_uc", "uc")
         .select("vehicle_id", *[f.name for f in HISTORY.fields])
     )
-    judged = feats.groupBy("vehicle_id").transformWithStateInPandas(FrameHistory(th.speed_drop_rows, horizon_ms), JUDGED, "Append", "None")
+    judged = feats.groupBy("vehicle_id").transformWithStateInPandas(FrameHistory(th.speed_drop_rows), JUDGED, "Append", "None")
     judged = judged.withColumn("speed_drop", nan_to_null(F.col("speed_drop"))).withColumnRenamed("mc", "_mc").withColumnRenamed("uc", "_uc")
-    return with_triggers(judged, th).select("vehicle_id", "seq", "timestamp_ms", "trigger_type", "rule_hit")
+    return with_triggers(judged, th).select("vehicle_id", "seq", "timestamp_ms", "part", "trigger_type", "rule_hit")
 
 
 def trigger_stream(
@@ -138,7 +177,6 @@ def trigger_stream(
     out: str,
     checkpoint: str,
     th: Thresholds = DEFAULT,
-    horizon_ms: int = 12 * 3_600_000,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
@@ -150,11 +188,11 @@ def trigger_stream(
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch_version(batch, f"{out}/judgements", batch_id)
 
-    writer = judged_frames(frames, th, horizon_ms).writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = judged_frames(frames, th).writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     return run_to_completion(writer, available_now)
 
 
 def current_events(spark: SparkSession, out: str) -> DataFrame:
     """Firing frames by their latest judgement."""
-    latest = read_latest(spark, f"{out}/judgements", ["vehicle_id", "seq"])
+    latest = read_latest(spark, f"{out}/judgements", ["vehicle_id", "seq"], ["batch_id", "part"])
     return latest.filter(F.col("trigger_type").isNotNull())

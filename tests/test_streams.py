@@ -1,8 +1,10 @@
 """Streams equal their batch forms after processing input in several files, with a stop and restart."""
 
 import os
+import re
 import shutil
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -13,13 +15,16 @@ from fleetlake.operators.events import event_measures
 from fleetlake.operators.sequence import trailing_sums
 from fleetlake.sources import messages as msg
 from fleetlake.streaming import jobs as streams
+from fleetlake.streaming import triggers as stream_triggers
 from fleetlake.streaming.ingest import clean_frames
 
 
 def _split(src_file, dest_dir, parts, sort_col):
     """Write a table as ``parts`` files in stored order (sorted by ``sort_col``) under ``dest_dir``."""
-    t = pq.read_table(src_file)
-    t = t.sort_by(sort_col)
+    return _split_table(pq.read_table(src_file).sort_by(sort_col), dest_dir, parts)
+
+
+def _split_table(t, dest_dir, parts):
     os.makedirs(dest_dir, exist_ok=True)
     n = t.num_rows
     paths = []
@@ -66,18 +71,53 @@ def test_ingest_messages_equals_batch_parse(spark, sf, tmp_path):
     assert_same(got, want.toPandas(), "ingest_event_messages")
 
 
-def test_trailing_stats_stream_equals_batch(spark, sf, tmp_path):
-    got = _two_phase(tmp_path, sf, "event_messages", "offset", lambda root, out, ck: streams.trailing_stats_stream(spark, root, out, ck))
-    parsed = msg.parse_events(msg.distinct_messages(spark.read.parquet(f"{sf}/event_messages.parquet")))
+def _trailing_stats_of_messages(spark, root):
+    parsed = msg.parse_events(msg.distinct_messages(spark.read.parquet(f"{root}/event_messages.parquet")))
     valid = msg.valid_events(parsed)
     latest = valid.groupBy("event_id").agg(F.max_by(F.struct("*"), F.struct("timestamp_ms", "partition", "offset")).alias("_r")).select("_r.*")
     timed = latest.filter(F.col("trigger_time").isNotNull()).withColumn("event_ms", F.unix_millis("trigger_time"))
     m = event_measures(F.col("event.trigger_details.perception_max_confidence"), F.col("rule_hit"), F.col("scenario_tags"))
-    want = trailing_sums(timed, "vehicle_id", "event_ms", "event_id", m, 60_000).select("event_id", "vehicle_id", *got.columns[2:])
+    return trailing_sums(timed, "vehicle_id", "event_ms", "event_id", m, 60_000)
+
+
+def test_trailing_stats_stream_equals_batch(spark, sf, tmp_path):
+    got = _two_phase(tmp_path, sf, "event_messages", "offset", lambda root, out, ck: streams.trailing_stats_stream(spark, root, out, ck))
+    want = _trailing_stats_of_messages(spark, sf).select("event_id", "vehicle_id", *got.columns[2:])
     assert got.count() > 0
     assert_same(got, want.toPandas(), "trailing_stats_stream")
 
 
+def test_trailing_stats_count_events_that_come_years_late(spark, sf, tmp_path):
+    """The first messages are given a time far in the future, so that all others are late by years."""
+    t = pq.read_table(f"{sf}/event_messages.parquet").sort_by("offset")
+    values = t["value"].to_pylist()
+    values[:20] = [v and re.sub(r'("trigger_time_utc": *")\d{4}', r"\g<1>2060", v) for v in values[:20]]
+    assert any("2060" in (v or "") for v in values[:20])
+    changed = tmp_path / "changed"
+    changed.mkdir()
+    pq.write_table(t.set_column(t.schema.get_field_index("value"), "value", pa.array(values, t.schema.field("value").type)), changed / "event_messages.parquet")
+    got = _two_phase(tmp_path, str(changed), "event_messages", "offset", lambda root, out, ck: streams.trailing_stats_stream(spark, root, out, ck))
+    want = _trailing_stats_of_messages(spark, str(changed)).select("event_id", "vehicle_id", *got.columns[2:])
+    assert_same(got, want.toPandas(), "late trailing_stats_stream")
+
+
+def test_trigger_stream_keeps_history_over_long_gaps(spark, sf, tmp_path):
+    """Gaps of 13 hours after every 7 frames; the frames arrive once in order and once with the newest first."""
+    t = pq.read_table(f"{sf}/frames.parquet").sort_by([("vehicle_id", "ascending"), ("timestamp_ms", "ascending"), ("seq", "ascending")]).slice(0, 1500)
+    frames = t.to_pandas()[["seq", "timestamp_ms"]].drop_duplicates("seq")
+    shift = dict(zip(frames["seq"], (frames.reset_index().index // 7) * 13 * 3_600_000))
+    times = [ms + shift[seq] for ms, seq in zip(t["timestamp_ms"].to_pylist(), t["seq"].to_pylist())]
+    t = t.set_column(t.schema.get_field_index("timestamp_ms"), "timestamp_ms", pa.array(times, pa.int64()))
+    for name, order in (("in-order", "ascending"), ("newest-first", "descending")):
+        root = tmp_path / name
+        _split_table(t.sort_by([("timestamp_ms", order)]), str(root / "frames.parquet"), 4)
+        out, ck = str(root / "out"), str(root / "ck")
+        stream_triggers.trigger_stream(spark, str(root), out, ck, max_files_per_trigger=1)
+        got = stream_triggers.current_events(spark, out).select("vehicle_id", "seq", "trigger_type", "rule_hit")
+        want = jobs.trigger_funnel(spark, str(root)).select(*got.columns)
+        assert_same(got, want.toPandas(), name)
+
+
 def test_tumbling_stream_equals_batch(spark, sf, tmp_path):
     got = _two_phase(tmp_path, sf, "frames", "arrival_ms", lambda root, out, ck: streams.tumbling_stats_stream(spark, root, out, ck))
     assert_same(got, jobs.tumbling_stats(spark, sf).toPandas(), "tumbling_stats_stream")
@@ -102,8 +142,6 @@ def test_rerun_on_same_checkpoint_adds_nothing(spark, sf, tmp_path, name):
 
 
 def test_trigger_stream_one_file_per_batch(spark, sf, tmp_path):
-    from fleetlake.streaming import triggers as stream_triggers
-
     root = tmp_path / "tables"
     _split(f"{sf}/frames.parquet", str(root / "frames.parquet"), 12, "arrival_ms")
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
