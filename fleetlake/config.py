@@ -53,6 +53,8 @@ class Thresholds:
     sync_tolerance_ms: int = 50
     # release
     stress_pass: float = 0.98
+    # report every vehicle-dynamics rule that holds, and none for a takeover
+    every_rule: bool = False
     trigger_names: dict = field(
         default_factory=lambda: {
             "rule": "RULE_BASED",
@@ -69,6 +71,7 @@ LEGACY = replace(
     steering_rate_deg_s=100.0,
     ood_score=0.7,
     entropy=1.5,
+    every_rule=True,
     manual_review=0.6,
     small_bytes=10 * 1024,
     large_bytes=100 * 1024 * 1024,

@@ -102,17 +102,21 @@ def trailing_stats(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.trailing_stats(_t(spark, root).trigger_events)
 
 
+def _write_alerts(alerts: DataFrame, count: str, kind: str, out: str | None) -> None:
+    """Alerts of one kind into the shared alert table, in place of those of an earlier run."""
+    if out:
+        alerts.select("event_id", "vehicle_id", F.col(count).cast("long").alias("matches")).write.mode("overwrite").parquet(f"{out}/alerts/alert_type={kind}")
+
+
 def frequent_aeb_alerts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     alerts = monitoring.frequent_aeb_alerts(_t(spark, root).trigger_events)
-    if out:
-        sinks.append_table(alerts, f"{out}/alerts")
+    _write_alerts(alerts, "aeb_count", "FREQUENT_AEB", out)
     return alerts
 
 
 def high_risk_alerts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     alerts = monitoring.high_risk_alerts(_t(spark, root).trigger_events)
-    if out:
-        sinks.append_table(alerts, f"{out}/alerts")
+    _write_alerts(alerts, "risk_tag_count", "HIGH_RISK_SCENARIOS", out)
     return alerts
 
 
@@ -309,11 +313,16 @@ def write_locations(spark: SparkSession, root: str, out: str | None = None) -> D
     return locations
 
 
-def upsert_event_index(spark: SparkSession, root: str) -> DataFrame:
+def upsert_event_index(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The event index with the metadata messages merged in; with ``out`` it is stored there as a new version."""
     from fleetlake.plans.event_index import index_from_events, merge_messages
 
     t = _t(spark, root)
-    return merge_messages(index_from_events(t.trigger_events), t.event_messages)
+    merged = merge_messages(index_from_events(t.trigger_events), t.event_messages)
+    if out:
+        sinks.write_table(merged, f"{out}/event_index")
+        return spark.read.parquet(f"{out}/event_index")
+    return merged
 
 
 # ---- alignment ----------------------------------------------------------------

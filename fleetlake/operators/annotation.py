@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from fleetlake.config import DEFAULT, Thresholds
 from fleetlake.functions.boxes import box_iou, ordered_box
+from fleetlake.operators.sequence import global_rank
 
 MODEL_KINDS = ("box2d", "box3d", "segmentation")
 
@@ -151,23 +152,20 @@ def pending_tasks(annotated: DataFrame) -> DataFrame:
     return annotated.filter(F.col("status") == "pending").select("event_id", "route", "confidence")
 
 
-def annotator_pool(annotations: DataFrame, prefix: str = "ANN_", limit: int = 100_000) -> list[str]:
-    """Sorted human annotator ids. The pool is a staff list, bounded by ``limit``."""
-    rows = annotations.filter(F.col("annotator_id").startswith(prefix)).select("annotator_id").distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError("annotator pool larger than expected")
-    return sorted(r[0] for r in rows)
+def annotator_pool(annotations: DataFrame, prefix: str = "ANN_") -> DataFrame:
+    """Distinct human annotators as ``assigned_to``, with their position ``pos`` in id order."""
+    humans = annotations.filter(F.col("annotator_id").startswith(prefix)).select(F.col("annotator_id").alias("assigned_to")).distinct()
+    return global_rank(humans, None, ["assigned_to"]).select("assigned_to", F.col("pos").cast("long").alias("pos"))
 
 
-def assign_annotators(annotations: DataFrame, pool: list[str] | None = None) -> DataFrame:
-    """Round robin of pending tasks over the pool by ten-second slots of the task time."""
-    pool = pool if pool is not None else annotator_pool(annotations)
-    pending = annotations.filter(F.col("review_status") == "pending")
-    if not pool:
-        return pending.select("annotation_id", "event_id", F.lit(None).cast("string").alias("assigned_to"))
-    idx = F.pmod(F.floor(F.unix_seconds(F.col("created_at")) / 10), F.lit(len(pool)))
-    names = F.array(*[F.lit(p) for p in pool])
-    return pending.select("annotation_id", "event_id", F.element_at(names, (idx + 1).cast("int")).alias("assigned_to"))
+def assign_annotators(annotations: DataFrame) -> DataFrame:
+    """Round robin of pending tasks over the pool by ten-second slots of the task time; null if there is no pool."""
+    pool = annotator_pool(annotations)
+    slot = F.floor(F.unix_seconds(F.col("created_at")) / 10)
+    pending = annotations.filter(F.col("review_status") == "pending").select(
+        "annotation_id", "event_id", F.pmod(slot, F.lit(max(pool.count(), 1))).cast("long").alias("pos")
+    )
+    return pending.join(pool, "pos", "left").select("annotation_id", "event_id", "assigned_to")
 
 
 def driving_class(class_id: Column, class_name: Column) -> Column:

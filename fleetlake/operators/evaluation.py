@@ -194,9 +194,9 @@ def _match(th_iou: Column) -> Column:
 def detection_metrics(detections: DataFrame, th: Thresholds = DEFAULT, thresholds: tuple[float, ...] = IOU_THRESHOLDS) -> DataFrame:
     """mAP (0.50:0.95), mAP50, mAP75 and precision / recall / F1 at 0.5 of each model against human truth boxes."""
     truth = truth_boxes(detections)
+    normalized = normalize_detections(detections, th)
     preds = (
-        normalize_detections(detections, th)
-        .filter(F.size("bbox") == 4)
+        normalized.filter(F.size("bbox") == 4)
         .join(truth.select("event_id").distinct(), "event_id", "left_semi")
         .select(F.col("producer").alias("model"), "event_id", "class_id", "label_id", "confidence", ordered_box(F.col("bbox")).alias("box"))
     )
@@ -242,7 +242,9 @@ def detection_metrics(detections: DataFrame, th: Thresholds = DEFAULT, threshold
     n_classes, n_truth_boxes = sizes["c"], sizes["n"]
     ap = interp.filter("tp").groupBy("model", "class_id", "t").agg(F.sum("p_interp").alias("_s")).join(n_truth, "class_id")
     ap_by_t = ap.groupBy("model", "t").agg((F.sum(F.col("_s") / F.col("n_truth")) / F.lit(max(n_classes, 1))).alias("_map_t"))
-    grid = preds.select("model").distinct().select("model", F.explode(F.array(*[F.lit(t) for t in thresholds])).alias("t"))
+    # Models without a prediction on the labelled events are rated too.
+    models = normalized.select(F.col("producer").alias("model")).distinct()
+    grid = models.select("model", F.explode(F.array(*[F.lit(t) for t in thresholds])).alias("t"))
     per_t_map = grid.join(ap_by_t, ["model", "t"], "left").withColumn(
         "map_t", F.when(F.lit(n_classes) > 0, F.coalesce("_map_t", F.lit(0.0)))
     )
@@ -251,7 +253,11 @@ def detection_metrics(detections: DataFrame, th: Thresholds = DEFAULT, threshold
         F.max(F.when(F.col("t") == 0.5, F.col("map_t"))).alias("map50"),
         F.max(F.when(F.col("t") == 0.75, F.col("map_t"))).alias("map75"),
     )
-    at50 = matches.filter(F.col("t") == 0.5).groupBy("model").agg(F.count_if("tp").alias("_tp"), F.count(F.lit(1)).alias("_np"))
+    at50 = (
+        models.join(matches.filter(F.col("t") == 0.5), "model", "left")
+        .groupBy("model")
+        .agg(F.count_if(F.coalesce("tp", F.lit(False))).alias("_tp"), F.count("tp").alias("_np"))
+    )
     prf = at50.select(
         "model",
         _rate(F.col("_tp"), F.col("_np")).alias("precision"),

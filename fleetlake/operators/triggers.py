@@ -185,7 +185,8 @@ def frame_features(frames: DataFrame, th: Thresholds = DEFAULT) -> DataFrame:
 def with_triggers(enriched: DataFrame, th: Thresholds = DEFAULT) -> DataFrame:
     """Add ``trigger_type`` and ``rule_hit`` (the firing layer's codes joined by ', '), null when none fires."""
     names = th.trigger_names
-    staged = enriched.withColumn("_rc", rule_code(th))
+    every = F.array_join(rule_hit_codes(th), ", ")
+    staged = enriched.withColumn("_rc", F.when(every != "", every) if th.every_rule else rule_code(th))
     rc, mc, uc = F.col("_rc"), F.col("_mc"), F.col("_uc")
     return (
         staged.withColumn(

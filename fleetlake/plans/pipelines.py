@@ -22,6 +22,7 @@ from fleetlake.operators import annotation, datasets, evaluation, mining, monito
 from fleetlake.operators.events import event_measures, latest_events, with_event_time
 from fleetlake.operators.sequence import trailing_sums
 from fleetlake.operators.triggers import firing_frames
+from fleetlake.session import run_dir
 from fleetlake.sources import sinks
 from fleetlake.sources.tables import Tables
 
@@ -37,14 +38,14 @@ def frame_alerts(fired: DataFrame, th: Thresholds = DEFAULT) -> DataFrame:
 
 
 def frames_to_alerts(spark: SparkSession, root: str, out: str | None = None, th: Thresholds = DEFAULT) -> DataFrame:
-    """Frames to alerts. With ``out``: nested events to ``events/``, alerts appended to ``alerts/``."""
+    """Frames to alerts. With ``out``: nested events to ``events/``, alerts to ``alerts/``."""
     t = Tables(spark, root)
     fired = firing_frames(t.frames, th)
     alerts = frame_alerts(fired, th)
     if out:
         packaged = packaging.package_events(t.frames, t.sensor_samples, th)
         sinks.write_table(packaged.withColumn("event_date", F.to_date("event_time")), f"{out}/events", ["event_date"])
-        sinks.append_table(alerts, f"{out}/alerts")
+        sinks.write_table(alerts, f"{out}/alerts")
     return alerts
 
 
@@ -70,23 +71,17 @@ def run_etl(
 ) -> DataFrame:
     """Extract, validate, transform and load events; one row of stage counts.
 
-    With ``out``, loaded rows go to ``loaded/`` partitioned by trigger date and
-    scenario type (only written partitions are replaced) and rejected rows with
-    their errors to ``rejected/``; the counts are observed during those writes.
+    Under ``out`` (a new folder for the run by default), loaded rows go to
+    ``loaded/`` partitioned by trigger date and scenario type (only written
+    partitions are replaced) and rejected rows with their errors to
+    ``rejected/``; the counts are observed during those writes.
     """
+    out = out or run_dir(spark, "run_etl")
     extracted = _extract(latest_events(Tables(spark, root).trigger_events), start, end, tag)
     checked = quality.with_validation(extracted)
     transformed = quality.transform_events(checked.filter("is_valid")).withColumn("scenario_type", mining.scenario_type_of()).withColumn(
         "trigger_date", F.to_date("event_time")
     )
-    if not out:
-        return checked.agg(
-            F.count(F.lit(1)).alias("extracted"),
-            F.count_if("is_valid").alias("validated"),
-            F.count_if(~F.col("is_valid")).alias("rejected"),
-            F.count_if("is_valid").alias("transformed"),
-            F.count_if("is_valid").alias("loaded"),
-        )
     loaded_obs, rejected_obs = Observation("loaded"), Observation("rejected")
     loaded = transformed.drop("is_valid", "errors").observe(loaded_obs, F.count(F.lit(1)).alias("n"))
     sinks.write_table(loaded, f"{out}/loaded", ["trigger_date", "scenario_type"])
