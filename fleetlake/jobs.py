@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions.arrays import predictive_entropy as entropy_of
-from fleetlake.operators import alignment, annotation, datasets, evaluation, mining, monitoring, packaging, quality, triggers
+from fleetlake.operators import alignment, annotation, datasets, evaluation, mining, monitoring, packaging, quality, reasons, triggers
 from fleetlake.operators.events import latest_events
 from fleetlake.sources import messages as msg
 from fleetlake.sources import sinks
@@ -621,3 +621,25 @@ def publish_alert_messages(spark: SparkSession, root: str, out: str | None = Non
     if out:
         sinks.append_table(published, f"{out}/messages")
     return published
+
+
+def trigger_reasons(spark: SparkSession, root: str) -> DataFrame:
+    return reasons.trigger_reasons(_t(spark, root).frames)
+
+
+def find_scenes(spark: SparkSession, root: str, weather: str | None = "bad_weather", object_type: str | None = "construction_zone") -> DataFrame:
+    t = _t(spark, root)
+    return mining.find_scenes(t.trigger_events, t.detections, weather, object_type)
+
+
+def mine_model_errors(spark: SparkSession, root: str) -> DataFrame:
+    return evaluation.mine_model_errors(_t(spark, root).detections)
+
+
+def shadow_report(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return evaluation.shadow_report(t.frames, t.fleet)
+
+
+def augment_labels(spark: SparkSession, root: str) -> DataFrame:
+    return datasets.augment_labels(_t(spark, root).detections)

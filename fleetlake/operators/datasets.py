@@ -8,6 +8,8 @@ window over the whole table.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -186,3 +188,37 @@ def dataset_stats(rebalanced: DataFrame) -> DataFrame:
         F.count_if(s == "test").alias("test"),
         F.count_if((s == "test") & F.col("is_hard")).alias("hard_in_test"),
     )
+
+
+def mirror(bbox: Column, image_width: Column) -> Column:
+    """The box after the image is flipped left to right."""
+    return F.array(image_width - bbox[2], bbox[1], image_width - bbox[0], bbox[3])
+
+
+#: Augmentation methods that come with the library: (bbox, image width) to the new bbox.
+LABEL_METHODS: dict[str, Callable[[Column, Column], Column]] = {"mirror": mirror}
+
+
+def augment_labels(
+    detections: DataFrame, names: Sequence[str] = ("mirror",), methods: dict[str, Callable[[Column, Column], Column]] = LABEL_METHODS
+) -> DataFrame:
+    """Human 2D labels as each named method changes them, one row per label and method.
+
+    ``methods`` maps names to functions that build the new box as a Column, so
+    users can add their own. A name without a method is an error.
+    """
+    if unknown := [name for name in names if name not in methods]:
+        raise KeyError(f"no augmentation method named {', '.join(unknown)}")
+    whole = (F.size("bbox") == 4) & F.forall("bbox", lambda x: x.isNotNull())
+    labels = detections.filter((F.col("producer_type") == "human") & (F.col("kind") == "box2d") & whole)
+    changed = [
+        F.struct(F.lit(name).alias("method"), methods[name](F.col("bbox"), F.col("image_width")).cast("array<double>").alias("bbox")) for name in names
+    ]
+    return labels.withColumn("new", F.explode(F.array(*changed))).select(
+        "label_id",
+        "new.method",
+        "event_id",
+        F.concat("event_id", F.lit("_aug_"), "new.method").alias("augmented_event_id"),
+        "class_name",
+        "new.bbox",
+    )

@@ -9,6 +9,7 @@ from fleetlake.config import DEFAULT, Thresholds
 from fleetlake.functions.boxes import box_iou, ordered_box
 from fleetlake.operators.annotation import normalize_detections
 from fleetlake.operators.sequence import global_rank, prefix_totals
+from fleetlake.operators.triggers import nan_to_null, shadow_mismatch
 from fleetlake.session import materialize
 
 ROLLOUT_PCTS = (5, 15, 25, 35, 45, 55, 65, 75, 85, 95, 100)
@@ -191,6 +192,61 @@ def _match(th_iou: Column) -> Column:
     return F.aggregate(F.col("_preds"), init, step)["res"]
 
 
+def _side_by_side(preds: DataFrame, truth: DataFrame) -> DataFrame:
+    """Predictions of each model, event and class, best first, with the truth boxes of that event and class."""
+    groups = preds.groupBy("model", "event_id", "class_id").agg(
+        F.array_sort(F.collect_list(F.struct((-F.col("confidence")).alias("neg_conf"), "label_id", "box"))).alias("_preds")
+    )
+    tgroups = truth.groupBy("event_id", "class_id").agg(F.collect_list(F.struct("label_id", "box")).alias("_truth"))
+    return groups.join(tgroups, ["event_id", "class_id"], "left").withColumn(
+        "_truth", F.coalesce("_truth", F.array().cast("array<struct<label_id:bigint,box:array<double>>>"))
+    )
+
+
+def mine_model_errors(detections: DataFrame, th: Thresholds = DEFAULT, iou: float = 0.5) -> DataFrame:
+    """Events on which a model missed truth boxes or reported boxes that match none, with the counts of both."""
+    truth = truth_boxes(detections)
+    labelled = truth.groupBy("event_id").agg(F.count(F.lit(1)).alias("truth_boxes"))
+    preds = normalize_detections(detections, th).withColumnRenamed("producer", "model").join(labelled.select("event_id"), "event_id", "left_semi")
+    whole = preds.filter((F.size("bbox") == 4) & F.forall("bbox", lambda x: x.isNotNull())).withColumn("box", ordered_box(F.col("bbox")))
+    hits = F.size(F.filter(_match(F.lit(iou)), lambda r: r["tp"]))
+    matched = _side_by_side(whole, truth).groupBy("model", "event_id").agg(F.sum(hits).alias("_hits"))
+    reported = preds.groupBy("model", "event_id").agg(F.count(F.lit(1)).alias("_reported"))
+    # The models under comparison are few; each is set against every labelled event.
+    models = [r[0] for r in detections.filter("producer_type = 'model' and producer is not null").select("producer").distinct().collect()]
+    every = labelled.withColumn("model", F.explode(F.lit(models) if models else F.array().cast("array<string>")))
+    keys = ["model", "event_id"]
+    n = {c: F.coalesce(c, F.lit(0)) for c in ("_hits", "_reported")}
+    counted = every.join(reported, keys, "left").join(matched, keys, "left").select(
+        *keys, "truth_boxes", (F.col("truth_boxes") - n["_hits"]).alias("missed"), (n["_reported"] - n["_hits"]).alias("false_detections")
+    )
+    return counted.filter("missed > 0 or false_detections > 0")
+
+
+def shadow_report(frames: DataFrame, fleet: DataFrame, th: Thresholds = DEFAULT) -> DataFrame:
+    """How often the shadow model decides differently from production, per software version and hardware platform.
+
+    Counts are made per vehicle first, so only one row per vehicle meets the fleet table.
+    """
+    compared = frames.dropDuplicates(["seq"]).filter(F.col("planning").isNotNull() & F.col("shadow").isNotNull())
+    gap = F.abs(nan_to_null(F.col("shadow.target_speed")) - nan_to_null(F.col("planning.target_speed")))
+    vehicles = compared.groupBy("vehicle_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(shadow_mismatch(th)).alias("differ"), F.sum(gap).alias("gap"), F.count(gap).alias("gaps")
+    )
+    versions = fleet.dropDuplicates(["vehicle_id"]).select("vehicle_id", "sw_version", "hw_platform")
+    return (
+        vehicles.join(versions, "vehicle_id", "left")
+        .groupBy("sw_version", "hw_platform")
+        .agg(
+            F.count("vehicle_id").alias("vehicles"),
+            F.sum("n").alias("compared"),
+            F.sum("differ").alias("mismatches"),
+            (F.sum("differ") / F.sum("n")).alias("mismatch_rate"),
+            F.try_divide(F.sum("gap"), F.sum("gaps")).alias("mean_speed_gap"),
+        )
+    )
+
+
 def detection_metrics(detections: DataFrame, th: Thresholds = DEFAULT, thresholds: tuple[float, ...] = IOU_THRESHOLDS) -> DataFrame:
     """mAP (0.50:0.95), mAP50, mAP75 and precision / recall / F1 at 0.5 of each model against human truth boxes."""
     truth = truth_boxes(detections)
@@ -200,15 +256,8 @@ def detection_metrics(detections: DataFrame, th: Thresholds = DEFAULT, threshold
         .join(truth.select("event_id").distinct(), "event_id", "left_semi")
         .select(F.col("producer").alias("model"), "event_id", "class_id", "label_id", "confidence", ordered_box(F.col("bbox")).alias("box"))
     )
-    groups = preds.groupBy("model", "event_id", "class_id").agg(
-        F.array_sort(F.collect_list(F.struct((-F.col("confidence")).alias("neg_conf"), "label_id", "box"))).alias("_preds")
-    )
-    tgroups = truth.groupBy("event_id", "class_id").agg(F.collect_list(F.struct("label_id", "box")).alias("_truth"))
-    paired = groups.join(tgroups, ["event_id", "class_id"], "left").withColumn(
-        "_truth", F.coalesce("_truth", F.array().cast("array<struct<label_id:bigint,box:array<double>>>"))
-    )
     per_t = (
-        paired.withColumn("t", F.explode(F.array(*[F.lit(t) for t in thresholds])))
+        _side_by_side(preds, truth).withColumn("t", F.explode(F.array(*[F.lit(t) for t in thresholds])))
         .select("model", "class_id", "t", F.explode(_match(F.col("t"))).alias("_r"))
     )
     # The greedy matching is the expensive step and every metric reads its

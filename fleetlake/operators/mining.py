@@ -17,8 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.config import HIGH_VALUE_TAGS
+from fleetlake.operators.annotation import normalize_detections
 from fleetlake.operators.events import latest_events
 from fleetlake.session import materialize
+from fleetlake.sources.messages import trimmed
 
 FEATURES = 9
 
@@ -273,3 +275,28 @@ def density_clusters(events: DataFrame, eps_m: float = 30.0, min_points: int = 5
     from fleetlake.operators.density import density_clusters as dbscan
 
     return dbscan(events, eps_m, min_points)
+
+
+def find_scenes(trigger_events: DataFrame, detections: DataFrame, weather: str | None = None, object_type: str | None = None) -> DataFrame:
+    """Events with the given weather tag and object type; None does not restrict.
+
+    An object counts if a tag, a human label or a confident detection of the
+    event names it. Case and surrounding white space do not matter.
+    """
+
+    def same(text: Column, wanted: str) -> Column:
+        return F.coalesce(F.lower(trimmed(text)) == wanted.strip().lower(), F.lit(False))
+
+    events = latest_events(trigger_events.select("event_id", "vehicle_id", "trigger_type", "scenario_tags", "ingested_at"))
+
+    def tagged(wanted: str) -> Column:
+        return F.coalesce(F.exists("scenario_tags", lambda tag: same(tag, wanted)), F.lit(False))
+
+    if weather is not None:
+        events = events.filter(tagged(weather))
+    if object_type is not None:
+        labelled = detections.filter((F.col("producer_type") == "human") & same(F.col("class_name"), object_type)).select("event_id")
+        detected = normalize_detections(detections).filter(same(F.col("ad_class"), object_type)).select("event_id")
+        seen = labelled.union(detected).distinct().withColumn("seen", F.lit(True))
+        events = events.join(seen, "event_id", "left").filter(F.col("seen").isNotNull() | tagged(object_type))
+    return events.select("event_id", "vehicle_id", "trigger_type")

@@ -172,6 +172,7 @@ def frame_features(frames: DataFrame, th: Thresholds = DEFAULT) -> DataFrame:
         "takeover_request",
         "max_confidence",
         "ood_score",
+        "trajectory_error",
         "uncertainty_entropy",
         F.array_join(model_codes(th), ", ").alias("_mc"),
         F.array_join(uncertainty_codes(th), ", ").alias("_uc"),

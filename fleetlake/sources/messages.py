@@ -33,6 +33,10 @@ def trimmed(text: Column | str) -> Column:
     return F.regexp_replace(text, r"^\s+|\s+$", "")
 
 
+def is_json_object(value: Column | str) -> Column:
+    return F.coalesce(F.get_json_object(value, "$").startswith("{"), F.lit(False))
+
+
 def _blank(c):
     return c.isNull() | (trimmed(c) == "")
 
@@ -46,7 +50,7 @@ def parse_events(messages: DataFrame) -> DataFrame:
     meta = messages.filter(F.col("topic") == METADATA_TOPIC)
     parsed = meta.withColumn("event", F.from_json("value", _PARSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT}))
     reason = (
-        F.when(~F.coalesce(F.get_json_object("value", "$").startswith("{"), F.lit(False)), F.lit("not_a_json_object"))
+        F.when(~is_json_object("value"), F.lit("not_a_json_object"))
         .when(_blank(F.col("event.event_id")), F.lit("missing_event_id"))
         .when(_blank(F.col("event.vehicle_id")), F.lit("missing_vehicle_id"))
     )
@@ -97,11 +101,6 @@ def envelope_messages(df: DataFrame, topic: str, key_col: str, payload: dict) ->
     )
 
 
-def split_by_topic(messages: DataFrame, topics: tuple[str, ...] = (METADATA_TOPIC, SENSOR_TOPIC, STATUS_TOPIC, ALERT_TOPIC)) -> dict[str, DataFrame]:
-    """One filtered DataFrame per known topic; unknown topics are left out."""
-    return {t: messages.filter(F.col("topic") == t) for t in topics}
-
-
 def sensor_messages(readings: DataFrame) -> DataFrame:
     """Sensor-raw envelopes keyed by event id: event id, sensor type and time, with payload columns merged in.
 
