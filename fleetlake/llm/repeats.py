@@ -12,7 +12,6 @@ tells where it occurs first.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,13 +21,11 @@ from pyspark.sql import functions as F
 
 from fleetlake.llm.fm_index import FMIndex
 from fleetlake.llm.frames import Carried
-from fleetlake.llm.word_hashes import mix, run_hashes, word_hashes
+from fleetlake.llm.word_hashes import mix, run_hashes, word_ends, word_hashes
 from fleetlake.session import materialize
 
 #: Words of a window, and of its anchor; a window holds 16 runs of that length.
 WIDTH, ANCHOR = 20, 5
-#: A word with the white space before it.
-SPACED_WORD = re.compile(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+")
 #: Bits of a filter that is sent to every task.
 FILTER_BITS = 1 << 27
 #: Words of one shard's index.
@@ -77,17 +74,28 @@ def _anchor_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int64()))], ["anchors"])
 
 
-def _passages(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """As ``anchors``, with a hash of each passage's words: the runs of its first and its last window cover them all."""
-    if len(words) < WIDTH:
-        return (np.zeros(0, np.int64),) * 4
-    runs = run_hashes(words, ANCHOR)
-    anchor, first, count = _anchors(runs)
+def _names(runs: np.ndarray, first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """A hash of the words of each passage: the runs of its first and its last window cover them all."""
     total = count.astype(np.uint64)
     for window in (first, first + count - 1):
         for i in range(0, WIDTH, ANCHOR):
             total = mix(total * np.uint64(3) + runs[window + i])
-    return anchor.view(np.int64), total.view(np.int64), first, count
+    return total.view(np.int64)
+
+
+def _passages(words: np.ndarray, flags: np.ndarray, place: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor, name, first window and number of windows of the passages whose anchor passes the filter.
+
+    With ``place``, the hash of the document, the anchor is looked up together with where it is.
+    """
+    if len(words) < WIDTH:
+        return (np.zeros(0, np.int64),) * 4
+    runs = run_hashes(words, ANCHOR)
+    anchor, first, count = _anchors(runs)
+    anchor = anchor.view(np.int64)
+    some = _passes(flags, anchor if place is None else anchor ^ first ^ place)
+    anchor, first, count = anchor[some], first[some], count[some]
+    return anchor, _names(runs, first, count), first, count
 
 
 def _occurrences(repeated: np.ndarray):
@@ -97,8 +105,7 @@ def _occurrences(repeated: np.ndarray):
         for batch in batches:
             doc, found = [], []
             for i, words in enumerate(word_hashes(batch.column("text").to_pylist())):
-                columns = np.stack(_passages(words))
-                found.append(columns[:, _passes(repeated, columns[0])])
+                found.append(np.stack(_passages(words, repeated)))
                 doc.append(np.full(found[-1].shape[1], i))
             whose = pa.array(np.concatenate(doc))
             yield pa.RecordBatch.from_arrays(
@@ -116,12 +123,11 @@ def _texts(needed: np.ndarray):
         for batch in batches:
             texts, names, passages = batch.column("text").to_pylist(), [], []
             for text, name, hashes in zip(texts, batch.column("print").to_pylist(), word_hashes(texts)):
-                _, passage, first, count = _passages(hashes)
-                some = _passes(needed, passage ^ first ^ name)
-                if len(some):
+                _, passage, first, count = _passages(hashes, needed, name)
+                if len(passage):
                     words = text.encode("utf-8", "replace").split()
-                    names += passage[some].tolist()
-                    passages += [b" ".join(words[a : a + n + WIDTH - 1]) for a, n in zip(first[some].tolist(), count[some].tolist())]
+                    names += passage.tolist()
+                    passages += [b" ".join(words[a : a + n + WIDTH - 1]) for a, n in zip(first.tolist(), count.tolist())]
             yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(passages, pa.binary())], ["passage", "words"])
 
     return run
@@ -134,10 +140,8 @@ def _windows(busy: np.ndarray):
         for batch in batches:
             doc, starts, found = [], [], []
             for i, words in enumerate(word_hashes(batch.column("text").to_pylist())):
-                anchor, _, first, count = _passages(words)
-                some = _passes(busy, anchor)
-                count = count[some]
-                at = np.repeat(first[some] - np.cumsum(count) + count, count) + np.arange(count.sum())
+                _, _, first, count = _passages(words, busy)
+                at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
                 starts.append(at)
                 found.append(run_hashes(words, WIDTH)[at].view(np.int64))
                 doc.append(np.full(len(at), i))
@@ -183,23 +187,23 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents without the words in their marked windows; those without any keep their text as it is."""
     for batch in batches:
         total, removed, kept = [], [], []
-        for text, marked in zip(batch.column("text").to_pylist(), batch.column("marked").to_pylist()):
-            if not marked:
-                total.append(len((text or "").encode("utf-8", "replace").split()))
+        for text, marked in zip(batch.column("text").to_pylist(), batch.column("marked")):
+            data = (text or "").encode("utf-8", "replace")
+            ends = word_ends(data)
+            total.append(len(ends))
+            if not marked.is_valid:
                 removed.append(0)
                 kept.append(text)
                 continue
-            words = SPACED_WORD.findall(text)
-            change = np.zeros(len(words) + 1, np.int64)
-            for m in marked:
-                for i in range(m["marks"].bit_length()):
-                    if m["marks"] >> i & 1:
-                        change[m["start"] + i] += 1
-                        change[m["start"] + i + WIDTH] -= 1
-            stay = np.flatnonzero(np.cumsum(change[:-1]) == 0).tolist()
-            total.append(len(words))
-            removed.append(len(words) - len(stay))
-            kept.append("".join([words[i] for i in stay]))
+            start, marks = (marked.values.field(n).to_numpy() for n in ("start", "marks"))
+            passage, window = np.nonzero(marks[:, None] >> np.arange(WIDTH - ANCHOR + 1) & 1)
+            window += start[passage]
+            change = np.bincount(window, minlength=len(ends) + 1) - np.bincount(window + WIDTH, minlength=len(ends) + 1)
+            stay = np.cumsum(change[:-1]) == 0
+            removed.append(len(ends) - int(np.count_nonzero(stay)))
+            # Every word goes or stays together with the white space before it.
+            whole = np.frombuffer(data, np.uint8)[: ends[-1]]
+            kept.append(whole[np.repeat(stay, np.diff(ends, prepend=0))].tobytes().decode())
         columns = [*batch.drop_columns(["marked"]).columns, pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())]
         yield pa.RecordBatch.from_arrays(columns, [*(n for n in batch.schema.names if n != "marked"), "n_words", "n_removed", "kept"])
 
@@ -226,7 +230,7 @@ def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
 
     # Passages that share an anchor with others, each once, with its words.
     alike = materialize(different.join(kinds.filter(F.col("kinds") <= BUSY), "anchor"), "alike-passages")
-    at = alike.select(F.col("passage").bitwiseXOR(F.col("first.start")).bitwiseXOR(F.col("first.print")).alias("at"))
+    at = alike.select(F.col("anchor").bitwiseXOR(F.col("first.start")).bitwiseXOR(F.col("first.print")).alias("at"))
     worded = texts.mapInArrow(_texts(_filter(at, "at")), "passage long, words binary").groupBy("passage").agg(F.first("words").alias("words"))
     shards = max(1, alike.count() * (WIDTH + 5) // SHARD_WORDS)
     members = F.array_sort(F.collect_list(F.struct("first", "passage", "words"))).alias("shard")

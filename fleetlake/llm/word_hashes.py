@@ -50,6 +50,12 @@ def _hash_block(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return mix((sums[stops - 1] - sums[starts - 1]) * down[starts]), starts - 1
 
 
+def word_ends(text: bytes) -> np.ndarray:
+    """Where each word of ``text`` ends."""
+    space = _IS_SPACE[np.frombuffer(text + b" ", np.uint8)]
+    return np.flatnonzero(space[1:] & ~space[:-1]) + 1
+
+
 def _cut(text: bytes) -> Iterator[bytes]:
     """``text`` in parts of about a block, cut between words."""
     at = 0
