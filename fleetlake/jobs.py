@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.arrays import predictive_entropy as entropy_of
 from fleetlake.operators import alignment, annotation, datasets, evaluation, mining, monitoring, packaging, quality, reasons, triggers
 from fleetlake.operators.events import latest_events
+from fleetlake.session import run_dir
 from fleetlake.sources import messages as msg
 from fleetlake.sources import sinks
 from fleetlake.sources.tables import Tables
@@ -235,8 +236,13 @@ def publish_event_messages(spark: SparkSession, root: str, out: str | None = Non
 
 
 def ingest_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Per landed event, which of the four stores took it and whether the upload is complete."""
-    status = quality.upload_status(_t(spark, root).trigger_events)
+    """Upload every landed event: which of the four stores took it and whether the upload is complete.
+
+    The stores are tables under ``out``, or in a new folder of the shared one.
+    """
+    from fleetlake.plans.uploads import upload_events
+
+    status = upload_events(_t(spark, root).trigger_events, f"{out}/stores" if out else run_dir(spark, "stores"))
     if out:
         sinks.write_table(status, f"{out}/uploads")
         status = spark.read.parquet(f"{out}/uploads")
@@ -245,7 +251,7 @@ def ingest_events(spark: SparkSession, root: str, out: str | None = None) -> Dat
 
 def publish_status_messages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """A vehicle-status message after each upload, keyed by vehicle id: the event and its upload status."""
-    status = quality.upload_status(_t(spark, root).trigger_events).select(
+    status = ingest_events(spark, root, out).select(
         "vehicle_id",
         F.col("ingested_at").alias("timestamp"),
         F.struct(F.col("event_id").alias("last_event_id"), "upload_status").alias("status"),

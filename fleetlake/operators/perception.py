@@ -2,8 +2,7 @@
 
 Payloads are opaque binary blobs. Point clouds are read as little-endian
 float32 (x, y, z) triples and images as 8-bit grayscale rasters; decoding runs
-in Arrow-batched ``mapInPandas`` tasks with NumPy, while joins and arithmetic
-stay in Spark.
+in Arrow batches with NumPy, while joins and arithmetic stay in Spark.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,26 +33,27 @@ POINT_SENSORS = ("lidar_front", "radar_front")
 
 
 def decode_points(samples: DataFrame, sensors: tuple[str, ...] = POINT_SENSORS) -> DataFrame:
-    """One row per point of each point-cloud payload (trailing bytes that do not fill a point are ignored)."""
+    """One row per point of each point-cloud payload.
+
+    If a payload ends within a point, that point's missing coordinates are null.
+    """
     src = samples.filter(F.col("sensor").isin(*sensors) & F.col("payload").isNotNull()).select("sample_id", "vehicle_id", "sensor", "payload")
 
-    def explode_points(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            parts = []
-            for sid, vid, sensor, payload in zip(b["sample_id"], b["vehicle_id"], b["sensor"], b["payload"]):
-                raw = bytes(payload)
-                n = len(raw) // 12
-                if n == 0:
-                    continue
-                xyz = np.frombuffer(raw[: n * 12], dtype="<f4").reshape(n, 3).astype("float64")
-                parts.append(
-                    pd.DataFrame(
-                        {"sample_id": sid, "vehicle_id": vid, "sensor": sensor, "point_index": np.arange(n, dtype="int32"), "x": xyz[:, 0], "y": xyz[:, 1], "z": xyz[:, 2]}
-                    )
-                )
-            yield pd.concat(parts, ignore_index=True) if parts else pd.DataFrame({f.name: [] for f in POINT_SCHEMA.fields})
-
-    return src.mapInPandas(explode_points, POINT_SCHEMA)
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            payloads = batch.column("payload").to_pylist()
+            given = np.array([len(p) // 4 for p in payloads], dtype="int64")
+            points = -(-given // 3)
+            owner = np.repeat(np.arange(len(payloads)), points)
+            index = np.arange(len(owner)) - np.repeat(np.cumsum(points) - points, points)
+            raw = b"".join(p[: 4 * g].ljust(12 * n, b"\0") for p, g, n in zip(payloads, given.tolist(), points.tolist()))
+            xyz = np.frombuffer(raw, dtype="<f4").reshape(-1, 3).astype("float64")
+            columns = [batch.column(name).take(pa.array(owner)) for name in ("sample_id", "vehicle_id", "sensor")]
+            columns.append(pa.array(index, pa.int32()))
+            columns += [pa.array(xyz[:, i], mask=3 * index + i >= given[owner]) for i in range(3)]
+            yield pa.RecordBatch.from_arrays(columns, POINT_SCHEMA.fieldNames())
+
+    return src.mapInArrow(decode, POINT_SCHEMA)
 
 
 def rotation_from_ypr(yaw_deg: float, pitch_deg: float, roll_deg: float) -> list[float]:
@@ -101,16 +102,17 @@ def calibrate_points(points: DataFrame, extrinsics: DataFrame) -> DataFrame:
 def laplacian_variance(raw: bytes, width: int | None = None) -> float:
     """Variance of the 4-neighbour Laplacian of an 8-bit grayscale raster.
 
-    Without a width the raster is taken as square (extra bytes dropped); rasters
-    under 3 x 3 use the 1D second difference.
+    Without a width the raster is taken as nearly square. A last row that is
+    not full is completed from the row above. Rasters under 3 x 3 use the 1D
+    second difference.
     """
     a = np.frombuffer(raw, dtype=np.uint8).astype("float64")
     if a.size < 3:
         return 0.0
     w = width or int(math.isqrt(a.size))
-    h = a.size // w if w else 0
+    h = -(-a.size // w)
     if w >= 3 and h >= 3:
-        img = a[: w * h].reshape(h, w)
+        img = np.concatenate([a, a[a.size - w : w * (h - 1)]]).reshape(h, w)
         lap = img[1:-1, :-2] + img[1:-1, 2:] + img[:-2, 1:-1] + img[2:, 1:-1] - 4 * img[1:-1, 1:-1]
     else:
         lap = a[:-2] - 2 * a[1:-1] + a[2:]
@@ -118,7 +120,8 @@ def laplacian_variance(raw: bytes, width: int | None = None) -> float:
 
 
 def sharpness(samples: DataFrame, camera: str = "camera_front_long", width: int | None = None) -> DataFrame:
-    src = samples.filter((F.col("sensor") == camera) & F.col("payload").isNotNull()).select("sample_id", "vehicle_id", "timestamp_ms", "payload")
+    """Laplacian variance of every frame of ``camera``; null for frames without a payload."""
+    src = samples.filter(F.col("sensor") == camera).select("sample_id", "vehicle_id", "timestamp_ms", "payload")
     schema = "sample_id long, vehicle_id string, timestamp_ms long, sharpness double"
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -128,7 +131,7 @@ def sharpness(samples: DataFrame, camera: str = "camera_front_long", width: int
                     "sample_id": b["sample_id"],
                     "vehicle_id": b["vehicle_id"],
                     "timestamp_ms": b["timestamp_ms"],
-                    "sharpness": [laplacian_variance(bytes(p), width) for p in b["payload"]],
+                    "sharpness": [None if p is None else laplacian_variance(bytes(p), width) for p in b["payload"]],
                 }
             )
 
@@ -136,14 +139,17 @@ def sharpness(samples: DataFrame, camera: str = "camera_front_long", width: int
 
 
 def drop_blurred(samples: DataFrame, threshold: float = 100.0, camera: str = "camera_front_long", width: int | None = None) -> DataFrame:
-    """Camera frames whose Laplacian variance reaches ``threshold``; blurred frames are removed."""
-    return sharpness(samples, camera, width).filter(F.col("sharpness") >= threshold)
+    """Camera frames without the blurred ones, whose Laplacian variance is below ``threshold``.
+
+    Frames without a payload can't be judged; they stay, with a null ``sharpness``.
+    """
+    return sharpness(samples, camera, width).filter(F.col("sharpness").isNull() | (F.col("sharpness") >= threshold))
 
 
 class BrightRegionDetector:
     """A small NumPy reference model for ``run_inference``.
 
-    It reads the payload as a square 8-bit raster and reports the bounding
+    It reads the payload as a nearly square 8-bit raster and reports the bounding
     box of pixels brighter than the mean plus one standard deviation, as class
     0 with a confidence from the region's contrast. Real deployments pass their
     own model factory instead.
@@ -154,10 +160,9 @@ class BrightRegionDetector:
         if a.size < 4:
             return []
         w = int(math.isqrt(a.size))
-        img = a[: w * w].reshape(w, w)
-        mask = img > img.mean() + img.std()
+        mask = a > a.mean() + a.std()
         if not mask.any():
             return []
-        ys, xs = np.nonzero(mask)
-        conf = float(min(1.0, (img[mask].mean() - img.mean()) / 255.0 + 0.5))
+        ys, xs = np.divmod(np.flatnonzero(mask), w)
+        conf = float(min(1.0, (a[mask].mean() - a.mean()) / 255.0 + 0.5))
         return [(0, "person", conf, [float(xs.min()), float(ys.min()), float(xs.max() + 1), float(ys.max() + 1)])]

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from fleetlake.config import DEFAULT, Thresholds
 from fleetlake.functions.geo import enu_from_wgs84
 from fleetlake.functions.ids import split_object_path
-from fleetlake.functions.time import parse_utc_time
 from fleetlake.operators.events import latest_events
 
 HEALTHY = ("OK", "FIXED", "WARNING")
@@ -155,39 +154,6 @@ def archive_blobs(trigger_events: DataFrame, th: Thresholds = DEFAULT) -> DataFr
     )
 
 
-def _present(c: Column) -> Column:
-    return F.coalesce(F.length(F.trim(c)) > 0, F.lit(False))
-
-
-def upload_status(trigger_events: DataFrame) -> DataFrame:
-    """Outcome of uploading each event's latest version to the four stores.
-
-    ``published``: the metadata message has a key (the event id).
-    ``blobs_stored``: every manifest entry names a bucket and an object key;
-    an empty or missing manifest has nothing to store and succeeds.
-    ``signals_stored``: the trigger time parses, so the signal clip can be filed
-    under its UTC date. ``indexed``: the index row has a vehicle id.
-    ``upload_status`` is ``complete`` when all four hold, else ``partial``.
-    """
-    ev = latest_events(trigger_events).select("event_id", "vehicle_id", "trigger_time_utc", "ingested_at", "file_manifest")
-
-    def stored(entry: Column) -> Column:
-        bucket, key = split_object_path(entry["s3_path"])
-        return _present(bucket) & _present(key)
-
-    checks = ev.select(
-        "event_id",
-        "vehicle_id",
-        "ingested_at",
-        _present(F.col("event_id")).alias("published"),
-        F.coalesce(F.forall(F.coalesce(F.col("file_manifest"), F.array()), stored), F.lit(False)).alias("blobs_stored"),
-        parse_utc_time(F.col("trigger_time_utc")).isNotNull().alias("signals_stored"),
-        _present(F.col("vehicle_id")).alias("indexed"),
-    )
-    done = F.col("published") & F.col("blobs_stored") & F.col("signals_stored") & F.col("indexed")
-    return checks.withColumn("upload_status", F.when(done, F.lit("complete")).otherwise(F.lit("partial")))
-
-
 def deduplicate_events(trigger_events: DataFrame) -> DataFrame:
     return latest_events(trigger_events, with_versions=True).select(
         "event_id", "vehicle_id", "trigger_type", "ingested_at", "scenario_tags", "versions"

@@ -26,9 +26,12 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
 
 
 def write_sorted_by_date(df: DataFrame, path: str, date_col: str, sort_cols: list[str]) -> None:
-    """Partition by date and sort rows inside every file by ``sort_cols``."""
+    """Partition by date and sort rows inside every file by ``sort_cols``.
+
+    Ranges of the sort order are dealt to the tasks, so a busy date is spread over many of them.
+    """
     (
-        df.repartition(date_col)
+        df.repartitionByRange(date_col, *sort_cols)
         .sortWithinPartitions(date_col, *sort_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
