@@ -60,15 +60,3 @@ def enu_from_wgs84(lat: Column, lon: Column, height: Column, origin: tuple[float
     up = cp * cl * dx + cp * sl * dy + sp * dz
     valid = lat.isNotNull() & lon.isNotNull() & lat.between(-90.0, 90.0) & lon.between(-180.0, 180.0)
     return tuple(F.when(valid, c) for c in (east, north, up))
-
-
-def grid_cell(lat: Column, lon: Column, cell_deg: float) -> tuple[Column, Column]:
-    """Integer cell indices of a lat/lon grid with square cells of ``cell_deg`` degrees."""
-    return F.floor(lat / cell_deg).cast("long"), F.floor(lon / cell_deg).cast("long")
-
-
-def cell_degrees_for(radius_m: float, max_abs_lat: float = 85.0) -> tuple[float, float]:
-    """Cell sizes (lat, lon degrees) so that any point within radius lies in a neighbouring cell."""
-    lat_deg = math.degrees(radius_m / EARTH_RADIUS_M) * 1.001
-    lon_deg = lat_deg / math.cos(math.radians(max_abs_lat))
-    return lat_deg, lon_deg

@@ -331,8 +331,3 @@ def flat_events_of(frames: DataFrame, th: Thresholds = DEFAULT) -> DataFrame:
         "rule_hit",
         scenario_tag_list(F.col("clip_mean_speed"), F.col("plan"), F.col("ood_score"), th).alias("scenario_tags"),
     )
-
-
-def frames_to_events(frames: DataFrame, samples: DataFrame, th: Thresholds = DEFAULT) -> DataFrame:
-    """Flat view of the packaged events: ids, type, codes and tags."""
-    return flat_events_of(frames, th)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetlake import jobs
 from fleetlake.operators import perception
 from fleetlake.operators.annotation import run_inference
+from fleetlake.operators.records import flat_events
 from fleetlake.plans import pipelines
 from fleetlake.plans.uploads import upload_events
 
@@ -56,11 +57,12 @@ def test_packaged_events_match_the_funnel(spark, sf):
     assert packaged.filter(F.size("file_manifest") < 2).count() == packaged.filter("location is null").count() == 0
 
 
-def test_flat_events_list_every_rule(spark):
-    from fleetlake.operators.records import flat_events
-
-    calm = frame(1, T0)
-    assert flat_events(frames_df(spark, [calm])).count() == 0
+def test_flat_events_list_every_rule_but_no_takeover(spark):
+    braking = frame(1, T0, longitudinal_accel_mps2=-9.0, lateral_accel_mps2=9.0, takeover_request=True)
+    taken_over = frame(2, T0, vehicle="VEH_T2", takeover_request=True)
+    calm = frame(3, T0, vehicle="VEH_T3")
+    found = flat_events(frames_df(spark, [braking, taken_over, calm])).collect()
+    assert [(r.seq, r.trigger_type, r.reason) for r in found] == [(1, "rule_based", "EMERGENCY_BRAKE, SHARP_TURN")]
 
 
 def test_mined_scenarios_name_landed_events(spark, sf):
