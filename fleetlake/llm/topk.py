@@ -121,12 +121,15 @@ def nearest(
     go to the smaller key. A row with the query's own key is no candidate.
     Rows that are null, empty, or hold null, NaN, infinite or huge components
     (2**24 or more after scaling) take no part, nor do rows without a key;
-    vectors of another length are no candidates. Repeated rows count each.
+    vectors of another length are no candidates. Repeated rows of ``vectors``
+    count each; repeated queries are one.
     Blocks of rows meet blocks of queries, so a task holds one of each.
     """
 
-    def packed(df: DataFrame, block: str, rows: int) -> tuple[DataFrame, int]:
-        whole = df.select(F.col(key).alias("id"), whole_numbers(F.col(vector), scale).alias("vector")).filter("id is not null and vector is not null")
+    def whole(df: DataFrame) -> DataFrame:
+        return df.select(F.col(key).alias("id"), whole_numbers(F.col(vector), scale).alias("vector")).filter("id is not null and vector is not null")
+
+    def packed(whole: DataFrame, block: str, rows: int) -> tuple[DataFrame, int]:
         blocks = max(1, -(-whole.count() // rows))
         spread = F.pmod(F.xxhash64("id", "vector"), F.lit(blocks)).cast("int")
         members = F.collect_list(F.struct("id", "vector")).alias(f"{block}_members")
@@ -143,8 +146,8 @@ def nearest(
                 columns = list(zip(*found)) or [[]] * 4
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_id", "query", "id", "score"])
 
-    rows, blocks = packed(vectors, "block", block_rows)
-    parts, _ = packed(queries, "part", block_queries)
+    rows, blocks = packed(whole(vectors), "block", block_rows)
+    parts, _ = packed(whole(queries).distinct(), "part", block_queries)
     pairs = rows.join(parts.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))), ["width", "block"])
     found = pairs.select("block_members", "part_members").mapInArrow(search, "query_id long, query long, id long, score long")
     order = Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "id")

@@ -165,6 +165,13 @@ def test_bit_sliced_search_equals_brute_force(spark):
     assert {tuple(r) for r in found} == expected
 
 
+def test_repeated_queries_keep_all_their_neighbours(spark):
+    table = spark.createDataFrame([(i, [i / 8, 1.0]) for i in range(30)], "vec_id long, embedding array<double>")
+    query = table.filter("vec_id = 3")
+    found = topk.nearest(table, query.union(query).union(query), k=10).collect()
+    assert sorted((r["rank"], r["vec_id"]) for r in found) == [(n + 1, 29 - n) for n in range(10)]
+
+
 def test_urls_follow_the_longest_rule(spark):
     rules = [url_filter.Rule("org", "/", True), url_filter.Rule("a.org", "/x", False), url_filter.Rule("com", "/", False)]
     urls = ["http://A.org/x1?q=/", "https://b.a.org/y", "http://ba.org/x", "http://a.org", None, "no scheme", "http://n.net/p#f", "http://c.com/"]
