@@ -3,7 +3,12 @@
 Speaker markers in transcripts are missing, misspelt or follow different
 conventions. A hidden Markov model has the true roles as its states; what a
 turn shows of them are its marker and features of its lines. The Viterbi path
-gives the most likely roles of a stretch of turns together.
+gives the most likely roles of all turns of a conversation together.
+
+Long conversations are cut into stretches. Each is reduced to the scores of its
+best paths from every role before it to every role at its end; from these
+tables follow the roles at the borders, and then all stretches are decoded on
+their own with the same result as the whole conversation.
 """
 
 from __future__ import annotations
@@ -24,12 +29,22 @@ MARKERS = {
     "assistant": 2, "ai": 2, "bot": 2, "gpt": 2, "model": 2, "answer": 2, "a": 2, "agent": 2,
 }
 LEAD = re.compile(r"^[\s#*<|\[]*([A-Za-z]+)[\s*>|\]]*:\s*")
-START = np.log([0.3, 0.6, 0.1])
+
+
+def _log(chances: object) -> np.ndarray:
+    """Logarithms in whole multiples of 2**-32: their sums are exact, whatever the order."""
+    return np.round(np.log(chances) * 2**32) / 2**32
+
+
+START = _log([0.3, 0.6, 0.1])
 #: From the role in the row to the role in the column.
-STEP = np.log([[0.05, 0.85, 0.10], [0.01, 0.09, 0.90], [0.01, 0.90, 0.09]])
-QUESTION = np.log([0.05, 0.5, 0.15])
-NO_QUESTION = np.log([0.95, 0.5, 0.85])
-#: Turns that are decoded together.
+STEP = _log([[0.05, 0.85, 0.10], [0.01, 0.09, 0.90], [0.01, 0.90, 0.09]])
+QUESTION = _log([0.05, 0.5, 0.15])
+NO_QUESTION = _log([0.95, 0.5, 0.85])
+NAMED = _log(np.where(np.eye(3), 0.98, 0.01))
+#: What comes before the first turn, in the place of a role.
+NOTHING = 3
+#: Turn numbers that are decoded together.
 STRETCH = 512
 
 
@@ -42,29 +57,77 @@ def _evidence(marker: str | None, text: str | None) -> tuple[np.ndarray, str]:
         named, text = MARKERS[lead[1].lower()] if named is None else named, text[lead.end() :]
     seen = (QUESTION if text.rstrip().endswith("?") else NO_QUESTION).copy()
     if named is not None:
-        seen += np.log(np.where(np.arange(3) == named, 0.98, 0.01))
+        seen += NAMED[named]
     return seen, text.strip()
 
 
-def viterbi(evidence: np.ndarray) -> list[int]:
-    """The most likely roles of consecutive turns."""
-    best, back = START + evidence[0], []
+def best_paths(evidence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Scores and roles of the best paths through consecutive turns.
+
+    Both are given for every role before the turns (or ``NOTHING``) and every
+    role of the last turn; the roles have the turns as their first dimension.
+    Of equal paths, the one with the smaller role where they last differ counts.
+    """
+    best, back = np.vstack([STEP, START]) + evidence[0], []
     for seen in evidence[1:]:
-        ways = best[:, None] + STEP
-        back.append(ways.argmax(axis=0))
-        best = ways.max(axis=0) + seen
-    path = [int(best.argmax())]
+        ways = best[:, :, None] + STEP
+        back.append(ways.argmax(axis=1))
+        best = ways.max(axis=1) + seen
+    path = [np.tile(np.arange(3), (4, 1))]
+    for before in reversed(back):
+        path.append(np.take_along_axis(before, path[-1], axis=1))
+    return best, np.array(path[::-1])
+
+
+def summary(evidence: np.ndarray) -> np.ndarray:
+    """What the other stretches need to know of one: the scores of its best paths, and which of two equal ones counts."""
+    scores, paths = best_paths(evidence)
+    rank = np.empty((4, 3))
+    for last in range(3):
+        rank[np.lexsort([np.arange(4), *paths[:, :, last]]), last] = np.arange(4)
+    return np.stack([scores, rank])
+
+
+def borders(summaries: list[np.ndarray]) -> list[tuple[int, int]]:
+    """The role before each stretch of a conversation and the role at its end."""
+    best, back = np.array([-np.inf, -np.inf, -np.inf, 0]), []
+    for scores, rank in summaries:
+        ways = best[:, None] + scores
+        back.append(np.where(ways == ways.max(axis=0), rank, np.inf).argmin(axis=0))
+        best = np.append(ways.max(axis=0) - ways.max(), -np.inf)
+    last, found = int(best.argmax()), []
     for before in reversed(back):
-        path.append(int(before[path[-1]]))
-    return path[::-1]
+        found.append((int(before[last]), last))
+        last = found[-1][0]
+    return found[::-1]
+
+
+def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [summary(np.array([_evidence(t["marker"], t["text"])[0] for t in turns])).ravel() for turns in batch.column("turns").to_pylist()]
+        columns = [batch.column("conversation"), batch.column("stretch"), pa.array(found, pa.list_(pa.float64()))]
+        yield pa.RecordBatch.from_arrays(columns, ["conversation", "stretch", "summary"])
+
+
+def _connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in range(batch.num_rows):
+            stretches = batch.column("stretches")[row].values
+            found = borders([np.reshape(s, (2, 4, 3)) for s in stretches.field("summary").to_pylist()])
+            whose = batch.column("conversation").take(pa.array([row] * len(found)))
+            before, last = (pa.array(roles, pa.int32()) for roles in zip(*found))
+            yield pa.RecordBatch.from_arrays([whose, stretches.field("stretch"), before, last], ["conversation", "stretch", "before", "last"])
 
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for conversation, turns in zip(batch.column("id").to_pylist(), batch.column("turns").to_pylist()):
+        for conversation, turns, before, last in zip(*(batch.column(c).to_pylist() for c in ("id", "turns", "before", "last"))):
             seen, texts = zip(*(_evidence(t["marker"], t["text"]) for t in turns))
-            rows += [(conversation, t["turn"], ROLES[r], text) for t, r, text in zip(turns, viterbi(np.array(seen)), texts)]
+            scores, paths = best_paths(np.array(seen))
+            if last is None:  # the whole conversation
+                before, last = NOTHING, scores[NOTHING].argmax()
+            rows += [(conversation, t["turn"], ROLES[r], text) for t, r, text in zip(turns, paths[:, before, last], texts)]
         columns = list(zip(*rows)) or [[]] * 4
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, kind) for c, kind in zip(columns, (batch.schema.field("id").type, pa.int64(), pa.string(), pa.string()))],
@@ -75,14 +138,29 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def format_turns(turns: DataFrame, key: str = "conv_id", turn: str = "turn", marker: str = "role", text: str = "text") -> DataFrame:
     """``key``, ``turn``, ``role`` (system, user or assistant), ``text`` and ``rendered`` of every turn.
 
-    Turns are decoded in stretches of 512 turn numbers, so a conversation of
-    any length is spread over tasks. Null markers and texts are allowed: the
-    neighbours then decide the role, and the text is empty. Repeated rows are
-    one turn; different turns with one number follow each other by text.
+    Roles are the most likely ones of the whole conversation. The work is done
+    in stretches of 512 turn numbers, so a conversation of any length is spread
+    over tasks. Null markers and texts are allowed: the neighbours then decide
+    the role, and the text is empty. Repeated rows are one turn; different
+    turns with one number follow each other by text. Turns without a number
+    have no place among the others and are decoded apart from them.
     """
     rows = turns.select(F.col(key).alias("id"), F.col(turn).cast("long").alias("turn"), F.col(marker).alias("marker"), F.col(text).alias("text")).distinct()
     kind = rows.schema["id"].dataType.simpleString()
-    stretches = rows.groupBy("id", F.floor(F.col("turn") / STRETCH)).agg(F.array_sort(F.collect_list(F.struct("turn", "text", "marker"))).alias("turns"))
-    decoded = stretches.select("id", "turns").mapInArrow(_decode, f"id {kind}, turn long, role string, text string")
+    # A struct is never null, so turns without a conversation stay together too.
+    conversation = F.struct("id", F.col("turn").isNull().alias("apart")).alias("conversation")
+    stretch = F.coalesce(F.floor(F.col("turn") / STRETCH), F.lit(0)).alias("stretch")
+    stretches = rows.groupBy(conversation, stretch).agg(F.array_sort(F.collect_list(F.struct("turn", "text", "marker"))).alias("turns"))
+    whose = f"conversation struct<id: {kind}, apart: boolean>, stretch long"
+    # Only conversations of several stretches need to be connected.
+    long = (
+        stretches.mapInArrow(_summarise, f"{whose}, summary array<double>")
+        .groupBy("conversation")
+        .agg(F.array_sort(F.collect_list(F.struct("stretch", "summary"))).alias("stretches"))
+        .filter(F.size("stretches") > 1)
+        .mapInArrow(_connect, f"{whose}, before int, last int")
+    )
+    placed = stretches.join(long, ["conversation", "stretch"], "left").select("conversation.id", "turns", "before", "last")
+    decoded = placed.mapInArrow(_decode, f"id {kind}, turn long, role string, text string")
     rendered = F.concat(F.lit("<|"), "role", F.lit("|>\n"), "text", F.lit("\n<|end|>\n"))
     return decoded.select(F.col("id").alias(key), "turn", "role", "text", rendered.alias("rendered"))

@@ -200,3 +200,18 @@ def test_missing_speakers_are_recovered(spark):
     found = chat.format_turns(spark.createDataFrame([*rows, rows[0]], "conv_id long, turn long, role string, text string")).orderBy("turn").collect()
     assert [r["role"] for r in found] == ["system", "user", "assistant", "user", "assistant", "user"]
     assert found[3]["rendered"] == "<|user|>\nAnd a word?\n<|end|>\n" and found[4]["text"] == ""
+
+
+def test_long_conversations_are_decoded_as_a_whole(spark):
+    # Turns made up for the test: few have a marker, and some speak twice in a row.
+    draw = random.Random(4)
+    rows = [(1, i, draw.choice(["user", "assistant", *[None] * 6]), draw.choice(["Well.", "Well?"]) + f" {i}" * (i % 2)) for i in range(-700, 1800)]
+    rows += [(2, 511, "user", "One"), (2, 512, None, "Two."), (2, 513, "user", "Three")]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = {(r["conv_id"], r["turn"]): r["role"] for r in chat.format_turns(table).collect()}
+    assert [found[2, i] for i in (511, 512, 513)] == ["user", "assistant", "user"]
+    for conversation in (1, 2):
+        turns = [r for r in rows if r[0] == conversation]
+        scores, paths = chat.best_paths(np.array([chat._evidence(marker, text)[0] for _, _, marker, text in turns]))
+        whole = paths[:, chat.NOTHING, scores[chat.NOTHING].argmax()]
+        assert [found[conversation, r[1]] for r in turns] == [chat.ROLES[i] for i in whole]
