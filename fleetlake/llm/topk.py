@@ -5,7 +5,8 @@ component, the leading bits as bitmaps over its rows ("slices"). A query's
 products are sums of slices with weights that are powers of two, so the scores
 of all rows of a block are added up at once with bitmap arithmetic. Walking
 the sum from its most significant slice downward gives the k-th best rounded
-score; rows that rounding could have kept below it are scored exactly.
+score; rows that rounding could have kept below it are scored exactly. Vectors with
+very large components are scored with Python's integers instead.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from fractions import Fraction
+from math import floor
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +24,8 @@ from pyspark.sql import functions as F
 
 #: Components outside this range could overflow a 64-bit score.
 LARGEST = 2**24
+#: Doubles hold all whole numbers up to here.
+WHOLE = 2.0**53
 
 
 class BitSlicedBlock:
@@ -93,16 +98,55 @@ class BitSlicedBlock:
         return rows[order], scores[order]
 
 
-def whole_numbers(vector: Column, scale: int) -> Column:
-    """floor(scale * x) of every component; null for vectors that are null or hold null, non-finite or huge components."""
-    fits = F.forall(vector, lambda x: F.coalesce(F.abs(x.cast("double")) * scale < LARGEST, F.lit(False)))
-    return F.when(fits & (F.size(vector) > 0), F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("long")))
+def whole_numbers(vector: Column, scale: int) -> tuple[Column, Column]:
+    """floor(scale * x) of every component, in two arrays; null for vectors that are null, empty or hold null or non-finite components.
 
+    The first array has 0 in the place of components beyond 2**53. The second
+    is null unless a component is outside the range of the index; it has the
+    unscaled components beyond 2**53 and otherwise 0.
+    """
+
+    def all_below(limit: float) -> Column:
+        return F.forall(vector, lambda x: F.coalesce(F.abs(x.cast("double")) * scale < limit, F.lit(False)))
+
+    def beyond(x: Column) -> Column:
+        return F.abs(x.cast("double")) * scale >= WHOLE
 
-def _matrix(column: pa.Array, row: int) -> tuple[np.ndarray, np.ndarray]:
+    finite = F.forall(vector, lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False))) & (F.size(vector) > 0)
+    small = F.transform(vector, lambda x: F.when(beyond(x), F.lit(0).cast("long")).otherwise(F.floor(x.cast("double") * scale).cast("long")))
+    large = F.transform(vector, lambda x: F.when(beyond(x), x.cast("double")).otherwise(F.lit(0.0)))
+    return F.when(finite, small), F.when(finite & ~all_below(LARGEST), large)
+
+
+def _matrix(column: pa.Array, row: int, scale: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and whole-number vectors of a block; Python's integers if they are outside the range of the index."""
     members = column[row].values
-    ids, vectors = members.field("id"), members.field("vector")
-    return ids.to_numpy(zero_copy_only=False), vectors.flatten().to_numpy().reshape(len(ids), -1)
+    ids, vectors, large = (members.field(n) for n in ("id", "vector", "large"))
+    numbers = vectors.flatten().to_numpy()
+    if large.null_count < len(large):
+        numbers = numbers.astype(object) + np.array([floor(Fraction(x) * scale) if x else 0 for x in large.flatten().to_pylist()], object)
+    return ids.to_numpy(zero_copy_only=False), numbers.reshape(len(ids), -1)
+
+
+class ExactBlock:
+    """A block of vectors of any size, each scored with Python's integers."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+        self.ids, self.vectors = ids, vectors.astype(object)
+
+    def best(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """As for the index."""
+        rows, scores = np.flatnonzero(self.ids != query_id), self.vectors @ query.astype(object)
+        rows = np.array(sorted(rows, key=lambda r: (-scores[r], self.ids[r]))[:k], np.int64)
+        return rows, scores[rows]
+
+
+def _beyond(score: int, scale: int) -> bytes:
+    """Orders scores that don't fit 64 bits among each other and around those that do, for which it is one byte."""
+    if -(2**63) <= score < 2**63:
+        return b"\1"
+    size = (2 * (1024 + scale.bit_length()) + 64) // 8 + 1
+    return b"\2" + score.to_bytes(size, "big") if score > 0 else b"\0" + (score + 2 ** (8 * size)).to_bytes(size, "big")
 
 
 def nearest(
@@ -119,37 +163,42 @@ def nearest(
 
     The score is the inner product of the vectors after floor(scale * x); ties
     go to the smaller key. A row with the query's own key is no candidate.
-    Rows that are null, empty, or hold null, NaN, infinite or huge components
-    (2**24 or more after scaling) take no part, nor do rows without a key;
-    vectors of another length are no candidates. Repeated rows of ``vectors``
+    A score outside the range of a long is null, but ranked by its value. Rows
+    that are null, empty, or hold null, NaN or infinite components take no part,
+    nor do rows without a key; vectors of another length are no candidates. Repeated rows of ``vectors``
     count each; repeated queries are one.
     Blocks of rows meet blocks of queries, so a task holds one of each.
     """
 
     def whole(df: DataFrame) -> DataFrame:
-        return df.select(F.col(key).alias("id"), whole_numbers(F.col(vector), scale).alias("vector")).filter("id is not null and vector is not null")
+        small, large = whole_numbers(F.col(vector), scale)
+        return df.select(F.col(key).alias("id"), small.alias("vector"), large.alias("large")).filter("id is not null and vector is not null")
 
     def packed(whole: DataFrame, block: str, rows: int) -> tuple[DataFrame, int]:
         blocks = max(1, -(-whole.count() // rows))
         spread = F.pmod(F.xxhash64("id", "vector"), F.lit(blocks)).cast("int")
-        members = F.collect_list(F.struct("id", "vector")).alias(f"{block}_members")
-        return whole.groupBy(F.size("vector").alias("width"), spread.alias(block)).agg(members), blocks
+        members = F.collect_list(F.struct("id", "vector", "large")).alias(f"{block}_members")
+        return whole.groupBy(F.size("vector").alias("width"), spread.alias(block), F.col("large").isNull()).agg(members), blocks
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                ids, rows = _matrix(batch.column("block_members"), row)
-                index, found = BitSlicedBlock(ids, rows), []
-                for query_id, query in zip(*_matrix(batch.column("part_members"), row)):
+                (ids, rows), (query_ids, wanted) = (_matrix(batch.column(c), row, scale) for c in ("block_members", "part_members"))
+                index, found = (ExactBlock if object in (rows.dtype, wanted.dtype) else BitSlicedBlock)(ids, rows), []
+                for query_id, query in zip(query_ids, wanted):
                     best, scores = index.best(query_id, query, k)
-                    found += zip([query_id] * len(best), [zlib.crc32(query.tobytes())] * len(best), ids[best], scores)
-                columns = list(zip(*found)) or [[]] * 4
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_id", "query", "id", "score"])
+                    name = zlib.crc32(query.tobytes() if query.dtype != object else repr(query.tolist()).encode())
+                    beyond = [_beyond(int(score), scale) for score in scores]
+                    fitting = [int(score) if len(b) == 1 else None for score, b in zip(scores, beyond)]
+                    found += zip([query_id] * len(best), [name] * len(best), ids[best], fitting, beyond)
+                columns = list(zip(*found)) or [[]] * 5
+                kinds = [pa.int64()] * 4 + [pa.binary()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["query_id", "query", "id", "score", "beyond"])
 
     rows, blocks = packed(whole(vectors), "block", block_rows)
     parts, _ = packed(whole(queries).distinct(), "part", block_queries)
     pairs = rows.join(parts.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))), ["width", "block"])
-    found = pairs.select("block_members", "part_members").mapInArrow(search, "query_id long, query long, id long, score long")
-    order = Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "id")
+    found = pairs.select("block_members", "part_members").mapInArrow(search, "query_id long, query long, id long, score long, beyond binary")
+    order = Window.partitionBy("query_id", "query").orderBy(F.desc("beyond"), F.desc("score"), "id")
     ranked = found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
     return ranked.select("query_id", "rank", F.col("id").alias(key), "score")

@@ -1,10 +1,12 @@
 """The training-data operators against direct Python versions, on small tables with odd rows."""
 
 import itertools
+import math
 import os
 import random
 import re
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -172,6 +174,20 @@ def test_repeated_queries_keep_all_their_neighbours(spark):
     assert sorted((r["rank"], r["vec_id"]) for r in found) == [(n + 1, 29 - n) for n in range(10)]
 
 
+def test_large_components_are_scored_exactly(spark):
+    draw = np.random.default_rng(2)
+    vectors = [(draw.normal(0, 1, 3) * 10.0 ** draw.choice([0, 3, 5, 12, 200, 307], 3)).tolist() for _ in range(80)]
+    vectors += [[20_000.0, 0.5, 0.0], [16_384.0, 1.0, 0.0], [0.1, 0.2, 0.3], [float("inf"), 1.0, 1.0]]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    found = topk.nearest(table, table, k=60, block_rows=20, block_queries=30).collect()
+    whole = [[math.floor(Fraction(x) * 1024) for x in v] for v in vectors[:-1]]
+    expected = set()
+    for q, query in enumerate(whole):
+        best = sorted((-sum(a * b for a, b in zip(query, v)), i) for i, v in enumerate(whole) if i != q)[:60]
+        expected |= {(q, n + 1, i, -s if -(2**63) <= -s < 2**63 else None) for n, (s, i) in enumerate(best)}
+    assert {tuple(r) for r in found} == expected
+
+
 def test_urls_follow_the_longest_rule(spark):
     rules = [url_filter.Rule("org", "/", True), url_filter.Rule("a.org", "/x", False), url_filter.Rule("com", "/", False)]
     urls = ["http://A.org/x1?q=/", "https://b.a.org/y", "http://ba.org/x", "http://a.org", None, "no scheme", "http://n.net/p#f", "http://c.com/"]
