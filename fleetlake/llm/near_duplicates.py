@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.llm.frames import Carried
 from fleetlake.llm.word_hashes import mix, run_hashes, word_hashes
 from fleetlake.operators.density import connected_components
 from fleetlake.session import materialize
@@ -203,10 +204,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
 def keep_one(docs: DataFrame, key: str = "doc_id", text: str = "text", **options: int) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates, the one with the smallest key.
 
-    Documents that are linked with nothing stay, those without a key too; rows
-    that repeat a key are one document.
+    Documents that are linked with nothing stay, those without a key too. Rows
+    that repeat a key and its text are one document; different texts with one
+    key are different documents.
     """
-    judged = near_duplicates(docs, key, text, **options)
-    first = judged.filter(F.col("component") == F.col(key)).select(key).distinct()
-    kept = docs.join(first, key, "left_semi").dropDuplicates([key])
-    return kept.unionByName(docs.filter(F.col(key).isNull())).select(*docs.columns)
+    carried = Carried(docs)
+    own_key, own_text = F.col(carried[key]), F.col(carried[text])
+    frame = carried.frame.withColumn("own", F.when(own_key.isNotNull(), F.struct(own_key.alias("key"), F.xxhash64(own_text).alias("print"))))
+    judged = near_duplicates(frame, "own", carried[text], **options)
+    first = judged.filter(F.col("component") == F.col("own")).select("own").distinct()
+    kept = frame.join(first, "own", "left_semi").dropDuplicates(["own"])
+    return carried.restore(kept.unionByName(frame.filter("own is null")))

@@ -122,6 +122,13 @@ def test_near_duplicates_equal_all_pairs(docs, monkeypatch):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_different_texts_with_one_key_are_judged_apart(spark):
+    texts = made_texts()
+    rows = [(1, texts[0]), (1, texts[15]), (1, texts[0]), (2, texts[0]), (3, None), (None, texts[0])]
+    kept = near_duplicates.keep_one(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, texts[0]), (1, texts[15]), (3, None), (None, texts[0])])
+
+
 def test_packed_pieces_restore_every_document_and_mix_sources(spark, docs):
     from tokenizers import Tokenizer
 
