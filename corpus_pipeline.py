@@ -17,8 +17,13 @@ from fleetlake.session import materialize
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are more likely bad than good, as learnt from the labelled ones."""
+    """Drop documents that are more likely bad than good, as learnt from the labelled ones.
+
+    All documents stay if the labelled ones don't show both kinds: nothing then tells good from bad.
+    """
     network = quality.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    if len(network.learnt) < 2:
+        return docs
     return quality.score(docs, network).filter("score >= 0.5").select(*docs.columns)
 
 

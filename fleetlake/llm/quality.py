@@ -46,6 +46,8 @@ class ByteNetwork:
             "offset": np.zeros(1, "f4"),
         }
         self.weights["bytes"][0] = 0
+        #: The different labels it has learnt from.
+        self.learnt: set[float] = set()
 
     def respond(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each filter's strongest response in each chunk, and where it was."""
@@ -105,6 +107,7 @@ class ByteNetwork:
 
     def fit(self, texts: list[str | None], labels: np.ndarray, passes: int = 10, at_once: int = 32, rate: float = 0.003) -> ByteNetwork:
         """Adam over shuffled groups of documents, 400 at least; the rate falls to zero."""
+        self.learnt |= set(np.unique(labels).tolist())
         documents, order = [chunks_of(t) for t in texts], np.random.default_rng(11)
         first = {k: np.zeros_like(v) for k, v in self.weights.items()}
         second = {k: np.zeros_like(v) for k, v in self.weights.items()}

@@ -11,6 +11,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from fleetlake.llm import chat, decontaminate, main_text, near_duplicates, packing, quality, repeats, shards, topk, url_filter
 
 #: Invented words; the texts below are made up for these tests.
@@ -160,6 +161,13 @@ def test_quality_network_learns_and_scores_whole_texts(spark):
     assert (clean[:-1] == junk[:-1]).all() and (clean[-1] != junk[-1]).any()
 
 
+def test_all_documents_stay_without_labels_to_learn_from(spark, docs, tmp_path):
+    for name, labels in (("none", []), ("others", [(-1, 0), (-2, 1)]), ("one kind", [(100, 0), (97, 0)])):
+        spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        kept = corpus_pipeline.keep_good_text(spark, docs, f"{tmp_path}/{name}")
+        assert kept.columns == docs.columns and kept.count() == docs.count()
+
+
 def test_bit_sliced_search_equals_brute_force(spark):
     draw = np.random.default_rng(8)
     vectors = [v.tolist() for v in draw.normal(0, 0.2, (300, 12))]
