@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.llm.frames import Carried
@@ -80,7 +80,7 @@ def with_features(urls: DataFrame, url: str) -> tuple[DataFrame, list[str]]:
     judged = urls.withColumn("host", host_of(text)).withColumn("path", path_of(text))
     judged = judged.withColumn("suffix", F.substring_index("host", ".", -3))
     suffixes = judged.groupBy("suffix").agg(F.count(F.lit(1)).alias("same"))
-    total = F.sum("same").over(Window.partitionBy())
+    total = F.lit(urls.count())
     features = _features(text, F.col("host"), F.col("path"))
     return judged.join(suffixes.withColumn("site_share", F.col("same") / total), "suffix").withColumns(features), [*features, "site_share"]
 

@@ -213,6 +213,13 @@ def test_urls_follow_the_longest_rule(spark):
     assert (rows[0]["host"], rows[0]["path"], rows[5]["host"], rows[6]["path"]) == ("a.org", "/x1", "", "/p")
 
 
+def test_shares_of_host_suffixes_are_spread_over_tasks(spark):
+    urls = spark.createDataFrame([(f"http://{h}.b.org/",) for h in "aaab"], "url string")
+    frame, _ = url_filter.with_features(urls, "url")
+    assert sorted(r["site_share"] for r in frame.collect()) == [0.25, 0.75, 0.75, 0.75]
+    assert "SinglePartition" not in frame._jdf.queryExecution().toString()
+
+
 def test_main_text_leaves_out_what_surrounds_the_article(spark):
     html = (
         "<html><head><title>T</title><script>if (a<b) '</p>'</script></head><body><nav><ul><li><a href=/>Home</a></ul></nav>"
