@@ -10,7 +10,8 @@ The n-th quantum of a queue with share w is thus due at (n + 1/2) / w, and its
 place in the token stream is the number of tokens due earlier in all queues.
 Tasks compute that from the queues' totals alone: deficits carry over from
 task to task without passing anything on, and only the very last sequence is
-padded.
+padded. The smallest of very many sources share one queue, which serves them in
+the same way; there the places come from sorting the quanta by their due dates.
 """
 
 from __future__ import annotations
@@ -18,17 +19,18 @@ from __future__ import annotations
 import base64
 import re
 from array import array
+from collections import Counter
 from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.session import materialize
 
-#: The largest sources get queues of their own; all smaller ones share the last queue.
+#: The largest sources get queues of their own; all smaller ones take turns in the last queue.
 OWN_QUEUES = 255
 #: Up to so many (queue, task) totals are sent to every task.
 BROADCAST_TOTALS = 1_000_000
@@ -66,22 +68,32 @@ class WordEncoder:
         return array("I", self.encode(first)).tobytes() + b"".join(map(self.known.__getitem__, rest))
 
 
+def _member(source: str | None) -> str:
+    """Names a source within the shared queue."""
+    return "null" if source is None else f"={source}"
+
+
 def _tokenise(path: str, end_id: int, queues: Mapping[str | None, int]):
-    """Rows (id, queue, text) to token streams: each document's ids and its start in this task's part of the queue."""
+    """Rows (id, source, text) to token streams: each document's ids and its start in this task's part of the queue.
+
+    In the shared queue, every source (``member``) is counted on its own.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, task = WordEncoder(path), TaskContext.get().partitionId()
-        end, sent = np.array([end_id], "<u4").tobytes(), [0] * (OWN_QUEUES + 1)
+        end, sent = np.array([end_id], "<u4").tobytes(), Counter()
         for batch in batches:
             ids = [encode(t or "") + end for t in batch.column("text").to_pylist()]
-            queue = [queues.get(s, OWN_QUEUES) for s in batch.column("source").to_pylist()]
+            sources = batch.column("source").to_pylist()
+            queue = [queues.get(s, OWN_QUEUES) for s in sources]
+            member = ["" if s in queues else _member(s) for s in sources]
             before = []
-            for q, x in zip(queue, ids):
-                before.append(sent[q])
-                sent[q] += len(x) // 4
+            for *q, x in zip(queue, member, ids):
+                before.append(sent[*q])
+                sent[*q] += len(x) // 4
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(queue, pa.int32()), pa.array([task] * len(ids), pa.int32()), pa.array(before, pa.int64()), pa.array(ids, pa.binary())],
-                ["id", "queue", "task", "before", "ids"],
+                [batch.column("id"), pa.array(queue, pa.int32()), pa.array(member, pa.string()), pa.array([task] * len(ids), pa.int32()), pa.array(before, pa.int64()), pa.array(ids, pa.binary())],
+                ["id", "queue", "member", "task", "before", "ids"],
             )
 
     return run
@@ -153,6 +165,44 @@ def _cut(schedule: Schedule, length: int):
     return run
 
 
+def _shares(sources: DataFrame, targets: Mapping[str | None, float] | None) -> DataFrame:
+    """``sources`` (member, tokens) of the shared queue with their ``share``; those without a target split the smallest one."""
+    if not targets:
+        return sources.withColumn("share", F.col("tokens").cast("double"))
+    given = sources.sparkSession.createDataFrame([(_member(s), float(t)) for s, t in targets.items()], "member string, target double")
+    sources = sources.join(given, "member", "left")
+    free = sources.filter("target is null").agg(F.sum("tokens")).first()[0] or 1
+    return sources.select("member", "tokens", F.coalesce("target", F.col("tokens") * min(targets.values()) / free).alias("share"))
+
+
+def _take_turns(docs: DataFrame, sources: DataFrame, quantum: int) -> DataFrame:
+    """Documents (id, member, start, ids), placed in their sources, to parts placed in the shared queue.
+
+    The id of a part has the document's id, the ids before the part and the document's length.
+    """
+    # A quantum is listed by the document that holds its first token.
+    first, last = F.ceil(F.col("start") / quantum), F.floor((F.col("start") + F.octet_length("ids") / 4 - 1) / quantum)
+    quanta = docs.select("member", F.explode(F.when(first <= last, F.sequence(first, last))).alias("nth")).join(sources, "member")
+    quanta = quanta.select("member", "nth", ((F.col("nth") + 0.5) / F.col("share")).alias("due"), F.least(F.lit(quantum), F.col("tokens") - F.col("nth") * quantum).alias("size"))
+    # Stored once: computed a second time, the ranges could differ.
+    ranges = materialize(quanta.repartitionByRange("due", "member").withColumn("range", F.spark_partition_id()), "shared-turns")
+
+    def earlier(window: Window) -> Column:
+        return F.coalesce(F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    offsets = ranges.groupBy("range").agg(F.sum("size").alias("size")).select("range", earlier(Window.orderBy("range")).alias("base"))
+    inside = earlier(Window.partitionBy("range").orderBy("due", "member", "nth"))
+    places = ranges.withColumn("inside", inside).join(F.broadcast(offsets), "range").select("member", "nth", (F.col("base") + F.col("inside")).alias("place"))
+
+    kind = docs.schema["id"].dataType.simpleString()
+    alone = Schedule({0: 0}, {0: 1.0}, quantum)
+    parts = docs.select(F.struct("id", "member").alias("id"), F.lit(0).alias("queue"), "start", "ids").mapInArrow(
+        _cut(alone, quantum), f"id struct<id: {kind}, member: string>, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
+    )
+    parts = parts.select("id.*", "start", "doc_tokens", F.col("sequence_id").alias("nth"), "offset", "ids").join(places, ["member", "nth"])
+    return parts.select(F.struct("id", "start", "doc_tokens").alias("id"), F.lit(OWN_QUEUES).alias("queue"), (F.col("place") + F.col("offset")).alias("start"), "ids")
+
+
 def pack(
     docs: DataFrame,
     tokenizer: str,
@@ -172,8 +222,7 @@ def pack(
     in the sequence. ``targets`` gives sources their share of every sequence;
     without it, all sources last until the end. When a queue runs dry, the
     others fill its place, so every token is packed exactly once. Sources
-    without a target, or beyond the 255 largest, share one queue; a null
-    source is a source. Repeated rows are packed each. An empty table gives an
+    without a target share the smallest one; a null source is a source. Repeated rows are packed each. An empty table gives an
     empty result.
     """
     if length < 1 or quantum < 1:
@@ -189,24 +238,33 @@ def pack(
         named = [r[0] for r in rows.groupBy("source").agg(size.alias("size")).orderBy(F.desc("size"), "source").limit(OWN_QUEUES).collect()]
     queues = {name: i for i, name in enumerate(named)}
     streams = materialize(
-        rows.mapInArrow(_tokenise(tokenizer, end_id, queues), f"id {kind}, queue int, task int, before long, ids binary"), "token-streams"
+        rows.mapInArrow(_tokenise(tokenizer, end_id, queues), f"id {kind}, queue int, member string, task int, before long, ids binary"), "token-streams"
     )
 
-    totals = streams.groupBy("queue", "task").agg(F.sum(F.floor(F.octet_length("ids") / 4)).alias("tokens"))
-    earlier = Window.partitionBy("queue").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    totals = streams.groupBy("queue", "member", "task").agg(F.sum(F.floor(F.octet_length("ids") / 4)).alias("tokens"))
+    earlier = Window.partitionBy("queue", "member").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     totals = materialize(totals.withColumn("offset", F.coalesce(F.sum("tokens").over(earlier), F.lit(0))), "queue-totals")
     tokens = {r["queue"]: r["tokens"] for r in totals.groupBy("queue").agg(F.sum("tokens").alias("tokens")).collect()}
     weights = {queues[s]: targets[s] for s in named} if targets else tokens
-    rest = min(weights.values(), default=1)
-    schedule = Schedule(tokens, {q: float(weights.get(q, rest)) for q in tokens}, quantum)
+    if OWN_QUEUES in tokens:
+        shared = F.col("queue") == OWN_QUEUES
+        sources = materialize(_shares(totals.filter(shared).groupBy("member").agg(F.sum("tokens").alias("tokens")), targets), "shared-sources")
+        weights = weights | {OWN_QUEUES: sources.agg(F.sum("share")).first()[0]}
+    schedule = Schedule(tokens, {q: float(weights[q]) for q in tokens}, quantum)
 
-    offsets = totals.select("queue", "task", "offset")
+    offsets = totals.select("queue", "member", "task", "offset")
     if totals.count() <= BROADCAST_TOTALS:
         offsets = F.broadcast(offsets)
-    placed = streams.join(offsets, ["queue", "task"]).select("id", "queue", (F.col("offset") + F.col("before")).alias("start"), "ids")
-    pieces = placed.mapInArrow(
-        _cut(schedule, length), f"id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-    )
+    placed = streams.join(offsets, ["queue", "member", "task"]).select("id", "queue", "member", (F.col("offset") + F.col("before")).alias("start"), "ids")
+    piece = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
+    if OWN_QUEUES not in tokens:
+        pieces = placed.drop("member").mapInArrow(_cut(schedule, length), f"id {kind}, {piece}")
+    else:
+        pieces = placed.filter(~shared).drop("member").mapInArrow(_cut(schedule, length), f"id {kind}, {piece}")
+        parts = _take_turns(placed.filter(shared).drop("queue"), sources, quantum)
+        parts = parts.mapInArrow(_cut(schedule, length), f"id struct<id: {kind}, start: bigint, doc_tokens: bigint>, {piece}")
+        start = (F.col("id.start") + F.col("start")).alias("start")
+        pieces = pieces.unionByName(parts.select("id.id", start, "length", "ids", "id.doc_tokens", "sequence_id", "offset"))
     return pieces.withColumnRenamed("id", key)
 
 

@@ -148,6 +148,25 @@ def test_packed_pieces_restore_every_document_and_mix_sources(spark, docs):
     assert (abs(share.b / share.length - 0.25) <= 128 / 1024).all()
 
 
+def test_sources_of_the_shared_queue_keep_their_shares(spark, monkeypatch):
+    monkeypatch.setattr(packing, "OWN_QUEUES", 2)
+    path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"
+    rows = [(100 * s + i, f"word {i}" + " word" * (300 + s), "abcde"[s]) for s in range(5) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for targets in (None, {"a": 0.3, "b": 0.2, "c": 0.2, "d": 0.2, "e": 0.1}):
+        pieces = packing.pack(docs, path, quantum=16, targets=targets).toPandas()
+        places = pieces.assign(place=pieces.sequence_id * 1024 + pieces.offset).sort_values("place")
+        assert (places.place.to_numpy() == np.cumsum(places.length.to_numpy()) - places.length.to_numpy()).all()
+        sizes = pieces.groupby("doc_id").agg(length=("length", "sum"), whole=("doc_tokens", "max"))
+        assert len(sizes) == len(rows) and (sizes.length == sizes.whole).all()
+        joined = pieces.sort_values("start").groupby("doc_id").ids.agg(b"".join)
+        encode = packing.WordEncoder(path)
+        assert all(joined[i] == encode(text) + bytes(4) for i, text, _ in rows)
+        mixed = pieces[pieces.sequence_id < 30].groupby(["sequence_id", pieces.doc_id // 100]).length.sum().unstack(fill_value=0) / 1024
+        shares = [targets[s] for s in "abcde"] if targets else [0.2] * 5
+        assert (abs(mixed - shares) <= 4 * 16 / 1024).all(axis=None)
+
+
 def test_quality_network_learns_and_scores_whole_texts(spark):
     draw = random.Random(5)
     rows = [(i, " ".join(draw.choices(WORDS, k=60)) + (" $$$ ### $$$" * 5 if i % 3 == 0 else "")) for i in range(1500)]
