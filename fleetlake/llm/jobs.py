@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import chat, decontaminate, main_text, near_duplicates, packing, quality, repeats, shards, topk, url_filter
+from fleetlake.llm import chat, decontaminate, main_text, near_duplicates, packing, quality, repeats, shards, token_alignment, topk, url_filter
 
 URL_RULES = [
     url_filter.Rule("org", "/", True),
@@ -106,3 +106,15 @@ def remove_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
 def format_conversations(spark: SparkSession, tables: str) -> DataFrame:
     """Every turn of the conversations with its recovered role, rendered in one chat format."""
     return chat.format_turns(_table(spark, tables, "conversations"))
+
+
+def align_tokens(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """How the tokens of two public tokenizers correspond in every document, and how usual these links are.
+
+    ``folder`` holds the tokenizers; it defaults to the one that TOKENIZER_DIR names.
+    """
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    paths = (os.path.join(folder, name) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model"))
+    alignment = token_alignment.Alignment(_table(spark, tables, "documents"), *paths, keep=["doc_id"])
+    aligned = alignment.aligned(lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256)))
+    return aligned.withColumnRenamed("groups", "groups_sha256")
