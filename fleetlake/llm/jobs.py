@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import chat, decontaminate, main_text, near_duplicates, packing, quality, repeats, shards, token_alignment, topk, url_filter
+from fleetlake.llm import chat, decontaminate, license_scan, main_text, near_duplicates, packing, quality, repeats, shards, token_alignment, topk, url_filter
 
 URL_RULES = [
     url_filter.Rule("org", "/", True),
@@ -118,3 +118,27 @@ def align_tokens(spark: SparkSession, tables: str, folder: str | None = None) ->
     alignment = token_alignment.Alignment(_table(spark, tables, "documents"), *paths, keep=["doc_id"])
     aligned = alignment.aligned(lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256)))
     return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def scan_licenses(spark: SparkSession, tables: str) -> DataFrame:
+    """Which licences every document names or holds.
+
+    ``base_labels`` come from plain mentions, ``labels`` from notices and licence texts too. ``score`` is the share of the
+    document's words that belong to such wording: near 1 for a licence file, near 0 for a long text with a notice.
+    """
+    scanned = license_scan.scan(_table(spark, tables, "documents").select("doc_id", "text"))
+    mentions = F.filter("places", lambda p: p["mention"])
+
+    def labels(places: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: p["label"]))), ",")
+
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size(mentions).cast("long").alias("n_base"),
+        F.array_min(F.transform(mentions, lambda p: p["start"])).alias("first_word"),
+        F.array_max(F.transform(mentions, lambda p: p["start"])).alias("last_word"),
+        labels(mentions).alias("base_labels"),
+        labels(F.col("places")).alias("labels"),
+        F.coalesce(F.try_divide(F.col("n_covered"), F.col("n_words")), F.lit(0.0)).alias("score"),
+    )
