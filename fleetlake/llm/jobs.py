@@ -115,8 +115,8 @@ def align_tokens(spark: SparkSession, tables: str, folder: str | None = None) ->
     """
     folder = folder or os.environ["TOKENIZER_DIR"]
     paths = (os.path.join(folder, name) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model"))
-    alignment = token_alignment.Alignment(_table(spark, tables, "documents"), *paths, keep=["doc_id"])
-    aligned = alignment.aligned(lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256)))
+    digest = lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+    aligned, _ = token_alignment.align(_table(spark, tables, "documents"), *paths, keep=["doc_id"], groups=digest)
     return aligned.withColumnRenamed("groups", "groups_sha256")
 
 

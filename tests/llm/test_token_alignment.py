@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fleetlake.llm import jobs, token_alignment
@@ -70,19 +71,19 @@ def expected(texts, paths):
 @pytest.mark.parametrize("frequent", [token_alignment.FREQUENT_LINKS, 40, 0])
 def test_alignment_equals_the_direct_version(spark, paths, frequent):
     """Also when most links are too rare to be sent to every task."""
-    docs = spark.createDataFrame(list(enumerate(TEXTS)), "groups long, text string").repartition(3)
-    alignment = token_alignment.Alignment(docs, *paths[:2], keep=["groups"], frequent=frequent)
+    docs = spark.createDataFrame(list(enumerate(TEXTS)), "links long, text string").repartition(3)
+    aligned, counted = token_alignment.align(docs, *paths[:2], keep=["links"], frequent=frequent)
     rows, counts = expected(TEXTS, paths)
-    assert {r[0]: r[1:] for r in alignment.aligned().collect()} == dict(enumerate(rows))
-    assert {(r["a"], r["b"]): r["documents"] for r in alignment.counts.collect()} == counts
+    assert {r[0]: r[1:] for r in aligned.collect()} == dict(enumerate(rows))
+    assert {(r["a"], r["b"]): r["documents"] for r in counted.collect()} == counts
 
 
 def test_small_memory_of_words_changes_nothing(paths, monkeypatch):
     monkeypatch.setattr(token_alignment, "REMEMBERED_WORDS", 5)
     aligner = token_alignment.Aligner(*paths[:2])
     for text, row in zip(TEXTS, expected(TEXTS, paths)[0]):
-        (rows,) = aligner.documents([text])
-        assert ";".join(aligner.texts[r] for r in rows) == row[-1]
+        columns, names = aligner.align(pa.array([text, text], pa.string()))
+        assert dict(zip(names, columns))["groups"].to_pylist() == [row[-1]] * 2
 
 
 def test_pointer_jumping_follows_long_chains():
