@@ -10,6 +10,7 @@ name marks them as menus, adverts, forms, comments and the like never count.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -26,6 +27,8 @@ INLINE = frozenset(
 )
 UNSEEN = frozenset("script style head title template noscript svg math iframe object canvas audio video map datalist".split())
 AROUND = frozenset("nav aside footer form button select textarea dialog menu fieldset".split())
+#: Elements that belong to the head; any other one, and any text, ends it.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 #: Elements that a new block ends if they are still open.
 ENDED_BY = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"},
@@ -41,10 +44,15 @@ SPACE = re.compile(r"\s+")
 
 
 class Node:
-    __slots__ = ("tag", "parent", "around", "points", "letters", "linked")
+    """An open or closed element. What depends on its ancestors is stored, so that deep pages need no long walks."""
+
+    __slots__ = ("tag", "parent", "around", "block", "article", "kept", "points", "letters", "linked")
 
     def __init__(self, tag: str, parent: Node | None, around: bool):
-        self.tag, self.parent, self.around = tag, parent, around
+        self.tag, self.parent, self.around, self.kept = tag, parent, around, False
+        #: The nearest element that is a block, and whether there is an article around.
+        self.block: Node = parent.block if parent and tag in INLINE else self
+        self.article: bool = tag in ("article", "main") or bool(parent and parent.article)
         self.points = 0.0
         self.letters = self.linked = 0
 
@@ -54,31 +62,35 @@ class Page(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.root = self.at = Node("", None, False)
+        self.at = Node("", None, False)
+        self.nodes, self.open = [self.at], Counter()
         self.blocks: list[tuple[str, Node]] = []
         self.pieces: list[str] = []
         self.links = self.linked = 0
         self.feed(html)
         self.close()
         self.end_block()
+        for node in reversed(self.nodes[1:]):  # children come after their parents
+            node.parent.letters += node.letters
+            node.parent.linked += node.linked
 
     def end_block(self) -> None:
         text = SPACE.sub(" ", "".join(self.pieces)).strip()
-        holder = self.at
-        while holder.tag in INLINE:
-            holder = holder.parent
+        holder = self.at.block
         if text:
             self.blocks.append((text, holder))
-            points, step, node = 1 + min(len(text) / 100, 3) + text.count(",") + text.count("，") + text.count("、"), 1, holder
-            while node:
-                node.letters += len(text)
-                node.linked += min(self.linked, len(text))
-                if step <= 5:
+            holder.letters += len(text)
+            holder.linked += min(self.linked, len(text))
+            points, node = 1 + min(len(text) / 100, 3) + text.count(",") + text.count("，") + text.count("、"), holder
+            for step in range(1, 6):
+                if node:
                     node.points += points / step
-                step, node = step + 1, node.parent
+                    node = node.parent
         self.pieces, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.at.tag == "head" and tag not in IN_HEAD:
+            self._close(self.at)
         if tag == "br":
             self.pieces.append(" ")
         if tag in VOID:
@@ -89,40 +101,38 @@ class Page(HTMLParser):
         parent = self.at
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         hidden = any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
-        inside = parent
-        while inside and inside.tag not in ("article", "main"):
-            inside = inside.parent
-        around = tag in AROUND or tag in UNSEEN or hidden or (tag == "header" and not inside)
+        around = tag in AROUND or tag in UNSEEN or hidden or (tag == "header" and not parent.article)
         around = around or (tag not in ("html", "body", "article", "main") and bool(named) and bool(NAMES_AROUND.search(named)))
         around = around or (tag == "article" and bool(re.search("comment|reply", named, re.IGNORECASE)))
         self.at = Node(tag, parent, parent.around or around)
+        self.nodes.append(self.at)
+        self.open[tag] += 1
         self.links += tag == "a"
 
     def _leave(self, tags: set[str]) -> None:
-        """Close the nearest open element of ``tags``, unless another container is in between."""
-        node = self.at
-        while node.parent and (node.tag in INLINE or node.tag in tags):
-            if node.tag in tags:
-                self._close(node)
-                node = self.at
-            else:
-                node = node.parent
+        """Close the nearest open elements of ``tags``, unless another container is in between."""
+        while self.at.block.tag in tags:
+            self._close(self.at.block)
 
     def _close(self, node: Node) -> None:
         while self.at is not node.parent:
             self.links -= self.at.tag == "a"
+            self.open[self.at.tag] -= 1
             self.at = self.at.parent
 
     def handle_endtag(self, tag: str) -> None:
+        if not self.open[tag]:
+            return
+        if tag not in INLINE:
+            self.end_block()
         node = self.at
-        while node and node.tag != tag:
+        while node.tag != tag:
             node = node.parent
-        if node and node.parent is not None:
-            if tag not in INLINE:
-                self.end_block()
-            self._close(node)
+        self._close(node)
 
     def handle_data(self, data: str) -> None:
+        if self.at.tag == "head" and data.strip():
+            self._close(self.at)
         if not self.at.around:
             self.pieces.append(data)
             if self.links:
@@ -156,13 +166,9 @@ def main_text(html: str | None) -> str:
         for node, points in scores.items():
             if node.parent is best.parent and (points >= floor or (node.tag in ("p", "h1") and node.linked < 0.25 * node.letters)):
                 kept.add(node)
-    lines = []
-    for text, node in page.blocks:
-        while node and node not in kept:
-            node = node.parent
-        if node:
-            lines.append(text)
-    return "\n".join(lines)
+    for node in page.nodes:
+        node.kept = node in kept or bool(node.parent and node.parent.kept)
+    return "\n".join(text for text, node in page.blocks if node.kept)
 
 
 def extract(pages: DataFrame, html: str = "html") -> DataFrame:
