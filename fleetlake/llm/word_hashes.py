@@ -1,15 +1,14 @@
 """64-bit hashes of all words of many texts at once, in numpy.
 
 Words are runs of bytes other than space and the controls 0x09 to 0x0D. A
-word's hash is a polynomial in its bytes, taken from running sums over the
-whole buffer, so no word is ever cut out as a string.
+word's hash is the sum of random numbers, one for each place and byte, taken
+from running sums over the whole buffer, so no word is ever cut out as a string.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from functools import cache
 
 import numpy as np
 
@@ -18,9 +17,10 @@ BLOCK = 1 << 20
 SPACE = re.compile(rb"[\x20\x09-\x0D]")
 FOLD = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _draw = np.random.default_rng(97)
-_CODES = _draw.integers(1, 2**64, 256, np.uint64)
+#: A random number for each byte at each of the first places of a word.
+_PLACES = 64
+_CODES = _draw.integers(1, 2**64, _PLACES * 256, np.uint64)
 _IS_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
-_BASE = 0x9E3779B97F4A7C15 | 3
 _MULTIPLIERS = _draw.integers(1, 2**63, 64, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -31,23 +31,21 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-@cache
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse modulo 2**64."""
-    up, down = (np.full(size, b, np.uint64) for b in (_BASE, pow(_BASE, -1, 2**64)))
-    up[0] = down[0] = 1
-    return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
-
-
 def _hash_block(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words in ``data`` and where they start."""
     codes = np.frombuffer(b" " + data + b" ", np.uint8)
     space = _IS_SPACE[codes]
     edges = np.flatnonzero(space[1:] != space[:-1]) + 1
     starts, stops = edges[::2], edges[1::2]
-    up, down = _powers(max(2 * BLOCK, 1 << len(codes).bit_length()))
-    sums = np.cumsum(_CODES[codes] * up[: len(codes)], dtype=np.uint64)
-    return mix((sums[stops - 1] - sums[starts - 1]) * down[starts]), starts - 1
+    place = np.ones(len(codes), np.int64)  # within the word; falls back to 0 where one starts
+    place[0] = 0
+    place[starts] = 1 - np.diff(starts, prepend=0)
+    place = np.cumsum(place)
+    values = _CODES[(place % _PLACES) * 256 + codes]
+    far = np.flatnonzero((place >= _PLACES) & ~space)
+    values[far] = mix(values[far] + (place[far] // _PLACES).astype(np.uint64))
+    sums = np.cumsum(values, dtype=np.uint64)
+    return mix(sums[stops - 1] - sums[starts - 1]), starts - 1
 
 
 def word_ends(text: bytes) -> np.ndarray:
