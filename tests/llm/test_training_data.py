@@ -267,8 +267,10 @@ def test_long_conversations_are_decoded_as_a_whole(spark):
     table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     found = {(r["conv_id"], r["turn"]): r["role"] for r in chat.format_turns(table).collect()}
     assert [found[2, i] for i in (511, 512, 513)] == ["user", "assistant", "user"]
+    described = chat.described(table.toDF("id", "turn", "marker", "text")).orderBy("id", "turn").collect()
+    chances = chat.learn(chat.described(table.toDF("id", "turn", "marker", "text")))
     for conversation in (1, 2):
-        turns = [r for r in rows if r[0] == conversation]
-        scores, paths = chat.best_paths(np.array([chat._evidence(marker, text)[0] for _, _, marker, text in turns]))
+        turns = [r.asDict() for r in described if r["id"] == conversation]
+        scores, paths = chat.best_paths(chances.evidence(turns), chances)
         whole = paths[:, chat.NOTHING, scores[chat.NOTHING].argmax()]
-        assert [found[conversation, r[1]] for r in turns] == [chat.ROLES[i] for i in whole]
+        assert [found[conversation, t["turn"]] for t in turns] == [chat.ROLES[i] for i in whole]
