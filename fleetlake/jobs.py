@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions.arrays import predictive_entropy as entropy_of
-from fleetlake.operators import alignment, annotation, datasets, evaluation, mining, monitoring, packaging, quality, reasons, triggers
+from fleetlake.operators import alignment, annotation, datasets, evaluation, fusion, mining, monitoring, packaging, quality, reasons, triggers
 from fleetlake.operators.events import latest_events
-from fleetlake.session import run_dir
+from fleetlake.session import materialize, run_dir
 from fleetlake.sources import messages as msg
 from fleetlake.sources import sinks
 from fleetlake.sources.tables import Tables
@@ -103,21 +103,17 @@ def trailing_stats(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.trailing_stats(_t(spark, root).trigger_events)
 
 
-def _write_alerts(alerts: DataFrame, count: str, kind: str, out: str | None) -> None:
-    """Alerts of one kind into the shared alert table, in place of those of an earlier run."""
-    if out:
-        alerts.select("event_id", "vehicle_id", F.col(count).cast("long").alias("matches")).write.mode("overwrite").parquet(f"{out}/alerts/alert_type={kind}")
-
-
 def frequent_aeb_alerts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     alerts = monitoring.frequent_aeb_alerts(_t(spark, root).trigger_events)
-    _write_alerts(alerts, "aeb_count", "FREQUENT_AEB", out)
+    if out:
+        sinks.write_alerts(alerts.withColumns({"alert_type": F.lit("FREQUENT_AEB"), "matches": F.col("aeb_count")}), out, "frequent_aeb_alerts")
     return alerts
 
 
 def high_risk_alerts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     alerts = monitoring.high_risk_alerts(_t(spark, root).trigger_events)
-    _write_alerts(alerts, "risk_tag_count", "HIGH_RISK_SCENARIOS", out)
+    if out:
+        sinks.write_alerts(alerts.withColumns({"alert_type": F.lit("HIGH_RISK_SCENARIOS"), "matches": F.col("risk_tag_count")}), out, "high_risk_alerts")
     return alerts
 
 
@@ -136,7 +132,7 @@ def running_health(spark: SparkSession, root: str) -> DataFrame:
 def health_alerts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     alerts = monitoring.health_alerts(_t(spark, root).trigger_events)
     if out:
-        sinks.append_table(alerts, f"{out}/health_alerts")
+        sinks.write_alerts(alerts, out, "health_alerts")
     return alerts
 
 
@@ -369,7 +365,27 @@ def extract_clips(spark: SparkSession, root: str, out: str | None = None) -> Dat
 
 def key_frames(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return alignment.key_frames(alignment.extract_clips(latest_events(t.trigger_events), t.frames))
+    return alignment.key_frames(alignment.extract_clips(latest_events(t.trigger_events), t.frames)).drop("offset_ms")
+
+
+def build_fused_frames(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One clean sample of all sensors and signals for each usable camera frame.
+
+    Good samples are stored in ``fused_frames`` and rejected camera readings with
+    the reason in ``rejected_readings``, under ``out`` or a new folder of the shared one.
+    """
+    t, out = _t(spark, root), out or run_dir(spark, "fused_frames")
+    readings = materialize(fusion.fuse_frames(t.sensor_samples, t.frames), "fused_readings")
+    sinks.write_table(readings.filter("reason is null").drop("reason"), f"{out}/fused_frames")
+    sinks.write_table(readings.filter("reason is not null").select("sample_id", "vehicle_id", "timestamp_ms", "reason"), f"{out}/rejected_readings")
+    return spark.read.parquet(f"{out}/fused_frames")
+
+
+def takeover_demonstrations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """What drivers did after taking over, for imitation learning; stored in ``demonstrations`` under ``out`` or a new folder."""
+    t, out = _t(spark, root), out or run_dir(spark, "takeover_demonstrations")
+    sinks.write_table(fusion.takeover_demonstrations(t.frames, t.sensor_samples), f"{out}/demonstrations")
+    return spark.read.parquet(f"{out}/demonstrations")
 
 
 def lookup_road(spark: SparkSession, root: str) -> DataFrame:
@@ -522,6 +538,24 @@ def merge_human_labels(spark: SparkSession, root: str, out: str | None = None) -
     return merged
 
 
+def audit_annotators(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return annotation.audit_annotators(t.detections, t.annotations)
+
+
+def request_annotations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Requests to label the events that models are unsure of.
+
+    They are published as messages in ``annotation_requests``, under ``out`` or a
+    new folder; a rerun replaces them.
+    """
+    t, out = _t(spark, root), out or run_dir(spark, "request_annotations")
+    requests = materialize(annotation.request_annotations(t.trigger_events, t.frames, t.detections), "annotation_requests")
+    published = msg.envelope_messages(requests, msg.REQUEST_TOPIC, "event_id", {c: F.col(c) for c in requests.columns})
+    sinks.write_table(published, f"{out}/annotation_requests")
+    return requests
+
+
 # ---- datasets -----------------------------------------------------------------
 
 
@@ -582,6 +616,10 @@ def regression_report(spark: SparkSession, root: str) -> DataFrame:
     return evaluation.regression_report(_t(spark, root).outcomes)
 
 
+def recheck_past_failures(spark: SparkSession, root: str, candidate: str = "det-l-v5-rc1") -> DataFrame:
+    return evaluation.recheck_past_failures(_t(spark, root).outcomes, candidate)
+
+
 def stress_report(spark: SparkSession, root: str) -> DataFrame:
     return evaluation.stress_report(_t(spark, root).outcomes)
 

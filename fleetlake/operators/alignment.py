@@ -134,17 +134,21 @@ def extract_clips(events: DataFrame, frames: DataFrame, pre_s: int = 10, post_s:
 
 
 def key_frames(clips: DataFrame, interval_ms: int = 2000, pre_ms: int = 10_000) -> DataFrame:
-    """The frame nearest the trigger ('trigger') plus the first frame of every interval bucket ('interval')."""
+    """The frame nearest the trigger ('trigger') plus the first frame of every interval bucket ('interval').
+
+    ``offset_ms`` is the frame's time from the trigger.
+    """
+    frame = F.struct("offset_ms", "seq")
     trig = clips.groupBy("event_id").agg(
-        F.min_by("seq", F.struct(F.abs("offset_ms"), F.col("offset_ms"), F.col("seq"))).alias("seq")
+        F.min_by(frame, F.struct(F.abs("offset_ms"), F.col("offset_ms"), F.col("seq"))).alias("_f")
     ).withColumn("reason", F.lit("trigger"))
     inter = (
         clips.groupBy("event_id", F.floor((F.col("offset_ms") + pre_ms) / interval_ms).alias("_bucket"))
-        .agg(F.min_by("seq", F.struct("offset_ms", "seq")).alias("seq"))
-        .select("event_id", "seq", F.lit("interval").alias("reason"))
+        .agg(F.min(frame).alias("_f"))
+        .select("event_id", "_f", F.lit("interval").alias("reason"))
     )
     both = trig.unionByName(inter)
-    return both.groupBy("event_id", "seq").agg(F.max("reason").alias("reason"))
+    return both.groupBy("event_id", "_f.seq").agg(F.max("reason").alias("reason"), F.min("_f.offset_ms").alias("offset_ms"))
 
 
 def _sphere_cell(lat: Column, lon: Column, cell_m: float) -> list[Column]:

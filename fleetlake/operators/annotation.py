@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 
 from fleetlake.config import DEFAULT, Thresholds
 from fleetlake.functions.boxes import box_iou, ordered_box
+from fleetlake.operators.alignment import extract_clips, key_frames
+from fleetlake.operators.events import latest_events
 from fleetlake.operators.sequence import global_rank
 
 MODEL_KINDS = ("box2d", "box3d", "segmentation")
@@ -76,16 +78,20 @@ def boxes(detections: DataFrame) -> DataFrame:
     ).withColumn("box", ordered_box(F.col("bbox")))
 
 
-def mean_best_iou(a: DataFrame, b: DataFrame) -> DataFrame:
+def mean_best_iou(a: DataFrame, b: DataFrame, among: bool = False) -> DataFrame:
     """Agreement of every (event, side-a key ``ka``, side-b key ``kb``) pair with boxes on both sides.
 
     Inputs hold event_id, the side key, label_id, class_id and box. For each box
     of either side: its best same-class IoU on the other side (0 if none); the
     result is the mean over all boxes of both sides, so swapping sides keeps it.
+    With ``among``, both sides hold the same producers, and each pair of
+    different ones is compared once, the smaller key on side a.
     """
     ka = a.select("event_id", "ka").distinct()
     kb = b.select("event_id", "kb").distinct()
     pairs = ka.join(kb, "event_id")
+    if among:
+        pairs = pairs.filter("ka < kb")
 
     def best(side: DataFrame, key: str, other: DataFrame, other_key: str) -> DataFrame:
         mine = side.select("event_id", key, "label_id", "class_id", "box").join(pairs, ["event_id", key])
@@ -264,6 +270,41 @@ def annotator_kappa(annotations: DataFrame) -> DataFrame:
     )
 
 
+def audit_annotators(detections: DataFrame, annotations: DataFrame) -> DataFrame:
+    """How well each human annotator's boxes and scene labels agree with those of the others.
+
+    Annotators without a common event with another one have no row. A mean over
+    nothing is null, and so is the status of an annotator without compared boxes.
+    """
+    drawn = boxes(detections).filter(F.col("producer_type") == "human")
+    overlap = mean_best_iou(drawn.withColumn("ka", F.col("producer")), drawn.withColumn("kb", F.col("producer")), among=True)
+    kappa = annotator_kappa(annotations.filter(~F.col("annotator_id").startswith("model:"))).filter(F.col("kappa").isNotNull())
+    scores = overlap.select(F.explode(F.array("ka", "kb")).alias("annotator"), "iou").unionByName(
+        kappa.select(F.explode(F.array("annotator_a", "annotator_b")).alias("annotator"), "kappa"), allowMissingColumns=True
+    )
+    return scores.groupBy("annotator").agg(
+        F.count("iou").alias("box_pairs"),
+        F.avg("iou").alias("mean_iou"),
+        F.count("kappa").alias("scene_pairs"),
+        F.avg("kappa").alias("mean_kappa"),
+        F.when(F.avg("iou").isNotNull(), status_of(F.avg("iou"))).alias("status"),
+    )
+
+
+def request_annotations(trigger_events: DataFrame, frames: DataFrame, detections: DataFrame, th: Thresholds = DEFAULT) -> DataFrame:
+    """A request for each event that people must label, with the key frames of its clip in order of time.
+
+    Only those events' clips are cut. An event without clip frames has an empty list.
+    """
+    routed = route_annotations(pre_annotations(trigger_events, detections), th).filter("route <> 'auto_accept'").select("event_id", "confidence", "route")
+    events = latest_events(trigger_events).join(routed, "event_id")
+    chosen = key_frames(extract_clips(events, frames))
+    keys = chosen.groupBy("event_id").agg(F.array_sort(F.collect_list(F.struct("offset_ms", "seq")))["seq"].alias("key_frames"))
+    return events.join(keys, "event_id", "left").select(
+        "event_id", "vehicle_id", "confidence", "route", F.coalesce("key_frames", F.array().cast("array<long>")).alias("key_frames")
+    )
+
+
 def attach_annotations(trigger_events: DataFrame, annotations: DataFrame) -> DataFrame:
     """Each annotated event with its latest annotation (larger annotation_id on a tie)."""
     last = annotations.groupBy("event_id").agg(

@@ -48,6 +48,30 @@ def regression_report(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def recheck_past_failures(outcomes: DataFrame, candidate: str) -> DataFrame:
+    """Every scenario that another model ever failed, and whether ``candidate`` passes it now.
+
+    A crashed run (null ``passed``) is a failure. The candidate is judged by the
+    latest run of each of its cases: ``not_rerun`` without any, ``still_failing``
+    if one of them failed, else ``fixed``.
+    """
+    runs = outcomes.dropDuplicates(["case_id", "run_at"]).withColumn("passed", F.coalesce("passed", F.lit(False)))
+    own = F.col("model_name") == candidate
+    failed = (
+        runs.filter(~own & ~F.col("passed"))
+        .groupBy("scenario_id")
+        .agg(
+            F.count(F.lit(1)).alias("failed_runs"),
+            F.array_sort(F.collect_set("model_name")).alias("failed_models"),
+            F.max("run_at").alias("last_failed_at"),
+        )
+    )
+    cases = runs.filter(own).groupBy("scenario_id", "case_id").agg(F.max_by("passed", "run_at").alias("passed"))
+    judged = cases.groupBy("scenario_id").agg(F.every("passed").alias("_fixed"))
+    status = F.when(F.col("_fixed").isNull(), "not_rerun").when(F.col("_fixed"), "fixed").otherwise("still_failing")
+    return failed.join(judged, "scenario_id", "left").withColumn("status", status).drop("_fixed")
+
+
 def stress_report(outcomes: DataFrame, th: Thresholds = DEFAULT) -> DataFrame:
     cases = case_results(outcomes).filter(F.col("suite") == "stress")
     agg = cases.groupBy("model_name").agg(F.count(F.lit(1)).alias("total"), F.count_if("passed").alias("passed"))
@@ -291,8 +315,8 @@ def detection_metrics(detections: DataFrame, th: Thresholds = DEFAULT, threshold
     n_classes, n_truth_boxes = sizes["c"], sizes["n"]
     ap = interp.filter("tp").groupBy("model", "class_id", "t").agg(F.sum("p_interp").alias("_s")).join(n_truth, "class_id")
     ap_by_t = ap.groupBy("model", "t").agg((F.sum(F.col("_s") / F.col("n_truth")) / F.lit(max(n_classes, 1))).alias("_map_t"))
-    # Models without a prediction on the labelled events are rated too.
-    models = normalized.select(F.col("producer").alias("model")).distinct()
+    # Models without a confident prediction on the labelled events are rated too.
+    models = detections.filter("producer_type = 'model' and kind = 'box2d'").select(F.col("producer").alias("model")).distinct()
     grid = models.select("model", F.explode(F.array(*[F.lit(t) for t in thresholds])).alias("t"))
     per_t_map = grid.join(ap_by_t, ["model", "t"], "left").withColumn(
         "map_t", F.when(F.lit(n_classes) > 0, F.coalesce("_map_t", F.lit(0.0)))

@@ -37,7 +37,7 @@ def index_from_events(trigger_events: DataFrame) -> DataFrame:
 def message_candidates(messages: DataFrame) -> DataFrame:
     """Metadata messages whose value is a JSON object with a non-empty event_id."""
     parsed = msg.parse_events(msg.distinct_messages(messages))
-    ok = (F.col("reason").isNull() | (F.col("reason") == "missing_vehicle_id")) & (F.length(F.col("event.event_id")) > 0)
+    ok = msg.is_json_object("value") & (F.length("event.event_id") > 0)
     e = F.col("event")
     return parsed.filter(ok).select(
         e["event_id"].alias("event_id"),

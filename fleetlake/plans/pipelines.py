@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.config import DEFAULT, Thresholds
+from fleetlake.functions.ids import event_id_for
 from fleetlake.operators import annotation, datasets, evaluation, mining, monitoring, packaging, quality
 from fleetlake.operators.events import event_measures, latest_events, with_event_time
 from fleetlake.operators.sequence import trailing_sums
@@ -28,25 +29,27 @@ from fleetlake.sources.tables import Tables
 
 
 def frame_alerts(fired: DataFrame, th: Thresholds = DEFAULT) -> DataFrame:
-    """Alerts over the trailing window of packaged events, ordered by (event time, seq)."""
+    """Alerts over the trailing window of packaged events, ordered by (event time, seq); ``timestamp_ms`` is the event's."""
     tags = packaging.scenario_tag_list(F.col("clip_mean_speed"), F.col("plan"), F.col("ood_score"), th)
     events = fired.select("vehicle_id", "seq", "timestamp_ms", "rule_hit", tags.alias("scenario_tags"))
     m = event_measures(F.lit(None).cast("double"), F.col("rule_hit"), F.col("scenario_tags"))
     measures = {k: m[k] for k in ("event_count", "aeb_count", "risk_tag_count")}
     stats = trailing_sums(events, "vehicle_id", "timestamp_ms", "seq", measures, th.window_s * 1000)
-    return monitoring.window_alerts(stats, ["vehicle_id", "seq"], th)
+    return monitoring.window_alerts(stats, ["vehicle_id", "seq", "timestamp_ms"], th)
 
 
 def frames_to_alerts(spark: SparkSession, root: str, out: str | None = None, th: Thresholds = DEFAULT) -> DataFrame:
-    """Frames to alerts. With ``out``: nested events to ``events/``, alerts to ``alerts/``."""
+    """Frames to alerts. With ``out``: nested events to ``events/``, alerts to the shared alert table."""
     t = Tables(spark, root)
     fired = firing_frames(t.frames, th)
     alerts = frame_alerts(fired, th)
     if out:
         packaged = packaging.package_events(t.frames, t.sensor_samples, th)
         sinks.write_table(packaged.withColumn("event_date", F.to_date("event_time")), f"{out}/events", ["event_date"])
-        sinks.write_table(alerts, f"{out}/alerts")
-    return alerts
+        matches = F.when(F.col("alert_type") == "FREQUENT_AEB", F.col("aeb_count")).otherwise(F.col("risk_tag_count"))
+        event_id = event_id_for(F.col("vehicle_id"), F.col("timestamp_ms"), F.col("seq"))
+        sinks.write_alerts(alerts.withColumns({"event_id": event_id, "matches": matches}), out, "frames_to_alerts")
+    return alerts.drop("timestamp_ms")
 
 
 def _extract(events: DataFrame, start: datetime | str | None, end: datetime | str | None, tag: str | None) -> DataFrame:

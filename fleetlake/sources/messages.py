@@ -18,6 +18,7 @@ METADATA_TOPIC = "fleet.metadata"
 SENSOR_TOPIC = "fleet.sensor.raw"
 STATUS_TOPIC = "fleet.vehicle.status"
 ALERT_TOPIC = "fleet.alert"
+REQUEST_TOPIC = "fleet.annotation.request"
 
 _CORRUPT = "_corrupt_record"
 _PARSE_SCHEMA = T.StructType(EVENT.fields + [T.StructField(_CORRUPT, T.StringType())])
@@ -37,6 +38,12 @@ def is_json_object(value: Column | str) -> Column:
     return F.coalesce(F.get_json_object(value, "$").startswith("{"), F.lit(False))
 
 
+def text_member(value: Column, path: str) -> Column:
+    """The member at ``path`` of a parsed JSON value (a variant) if it is a string, else null."""
+    member = F.try_variant_get(value, path, "variant")
+    return F.when(F.schema_of_variant(member) == "STRING", F.try_variant_get(value, path, "string"))
+
+
 def _blank(c):
     return c.isNull() | (trimmed(c) == "")
 

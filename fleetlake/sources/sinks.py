@@ -40,6 +40,25 @@ def write_sorted_by_date(df: DataFrame, path: str, date_col: str, sort_cols: lis
     )
 
 
+ALERT_SCHEMA = "event_id string, vehicle_id string, alert_type string, severity string, matches long, score int"
+
+
+def write_alerts(alerts: DataFrame, folder: str, source: str) -> None:
+    """Put the alerts of one job into the alert table ``<folder>/alerts``, in place of those of its earlier run.
+
+    All jobs share this table and its columns; one that an alert lacks is null.
+    Each job has its own partition ``source``, so none touches the alerts of another.
+    """
+    fields = [f.split() for f in ALERT_SCHEMA.split(", ")]
+    rows = alerts.select(*[(F.col(name) if name in alerts.columns else F.lit(None)).cast(kind).alias(name) for name, kind in fields])
+    rows.write.mode("overwrite").parquet(f"{folder}/alerts/source={source}")
+
+
+def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The alerts of all jobs that write to ``folder``."""
+    return spark.read.schema(f"{ALERT_SCHEMA}, source string").parquet(f"{folder}/alerts")
+
+
 CAN_CSV_COLUMNS = (
     "timestamp_ms",
     "vehicle_speed_kmh",

@@ -108,13 +108,24 @@ def test_etl_writes_partitions_and_counts_agree(spark, sf, tmp_path):
 
 def test_alerts_and_events_are_written(spark, sf, tmp_path):
     alerts = pipelines.frames_to_alerts(spark, sf, out=str(tmp_path))
-    assert spark.read.parquet(str(tmp_path / "alerts")).count() == alerts.count()
+    assert sinks.read_alerts(spark, str(tmp_path)).count() == alerts.count()
     events = spark.read.parquet(str(tmp_path / "events"))
     assert events.select("event_id").distinct().count() == events.count() == jobs.trigger_funnel(spark, sf).count()
     again = jobs.frames_to_events(spark, sf).select("seq", "event_id")
     assert_same(again, events.select("seq", "event_id").toPandas(), "stable ids")
 
 
+def test_all_alert_jobs_share_one_table(spark, sf, tmp_path):
+    """In any order and run twice, every alert is stored once."""
+    alert_jobs = [jobs.health_alerts, pipelines.frames_to_alerts, jobs.frequent_aeb_alerts, jobs.high_risk_alerts]
+    expected = {f.__name__: f(spark, sf).count() for f in alert_jobs}
+    for f in (*alert_jobs, *reversed(alert_jobs)):
+        f(spark, sf, out=str(tmp_path))
+    stored = sinks.read_alerts(spark, str(tmp_path))
+    assert {r["source"]: r["count"] for r in stored.groupBy("source").count().collect()} == {k: n for k, n in expected.items() if n}
+    assert stored.filter("event_id is null or vehicle_id is null or alert_type is null").count() == 0
+
+
 def test_training_set_splits_do_not_leak(spark, sf, tmp_path):
     items = pipelines.build_training_set(spark, sf, out=str(tmp_path))
     per_original = items.groupBy("original_event_id").agg(F.count_distinct("split").alias("n"))
