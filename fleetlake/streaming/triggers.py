@@ -50,7 +50,6 @@ BUCKET_MS, DAY_MS = 60_000, 86_400_000
 #: New frames of one vehicle that are judged at once.
 ROWS_AT_ONCE = 200_000
 BUCKET_VALUE = T.StructType([T.StructField(f.name, T.ArrayType(f.dataType)) for f in HISTORY.fields])
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _in_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -181,8 +180,6 @@ def trigger_stream(
     available_now: bool = True,
 ):
     """Run the funnel on the frame stream; judgements are appended per batch to ``<out>/judgements``."""
-    # Map state needs the RocksDB state store.
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     frames = stream_table(spark, source_root, "frames", FRAMES, max_files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fleetlake.config import DEFAULT, Thresholds
 from fleetlake.operators.triggers import nan_to_null
 from fleetlake.sources.schemas import FRAMES
-from fleetlake.streaming.ingest import distinct_by_ranges
+from fleetlake.streaming.ingest import distinct_frame_stream
 from fleetlake.streaming.io import read_versions, run_to_completion, stream_table, write_batch_version
 
 
@@ -79,7 +79,7 @@ def tumbling_stats_stream(
     narrow = frames.select(
         "vehicle_id", "seq", "timestamp_ms", "vehicle_speed_kmh", "longitudinal_accel_mps2", "lateral_accel_mps2", "brake_pedal_pos_pct"
     )
-    deduped = distinct_by_ranges(narrow, ["vehicle_id"], "seq")
+    deduped = distinct_frame_stream(narrow)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch_version(window_partials(batch, th), f"{out}/window_partials", batch_id)
@@ -110,7 +110,7 @@ def vehicle_activity_stream(
 ):
     """Per-vehicle frame counts and most recent arrival over the frame stream, as mergeable partials."""
     frames = stream_table(spark, source_root, "frames", FRAMES, max_files_per_trigger)
-    deduped = distinct_by_ranges(frames.select("vehicle_id", "seq", "timestamp_ms", "arrival_ms"), ["vehicle_id"], "seq")
+    deduped = distinct_frame_stream(frames.select("vehicle_id", "seq", "timestamp_ms", "arrival_ms"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch_version(activity_partials(batch), f"{out}/activity_partials", batch_id)

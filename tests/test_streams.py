@@ -1,8 +1,10 @@
 """Streams equal their batch forms after processing input in several files, with a stop and restart."""
 
+import json
 import os
 import re
 import shutil
+from datetime import datetime, timezone
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -128,6 +130,42 @@ def test_vehicle_activity_stream_equals_batch(spark, sf, tmp_path):
     assert_same(got, jobs.vehicle_activity(spark, sf).toPandas(), "vehicle_activity_stream")
 
 
+def _status_by_hand(path):
+    """The latest report of each vehicle, counted in Python."""
+    latest, updates = {}, {}
+    rows = {(m["partition"], m["offset"]): m for m in pq.read_table(path).to_pylist() if m["topic"] == "fleet.vehicle.status"}
+    for m in rows.values():
+        try:
+            value = json.loads(m["value"])
+        except ValueError:
+            continue
+        vehicle = value.get("vehicle_id") if isinstance(value, dict) else None
+        if not isinstance(vehicle, str) or not vehicle.strip():
+            continue
+        try:
+            time = datetime.fromisoformat(value["timestamp"])
+            time = time if time.tzinfo else time.replace(tzinfo=timezone.utc)
+        except (KeyError, TypeError, ValueError):
+            time = datetime.fromtimestamp(m["timestamp_ms"] / 1000, tz=timezone.utc)
+        status = value.get("status") if isinstance(value.get("status"), dict) else {}
+        mode, battery = status.get("mode"), status.get("battery_pct")
+        battery = float(battery) if isinstance(battery, (int, float)) and not isinstance(battery, bool) else None
+        report = (time, m["timestamp_ms"], m["partition"], m["offset"], mode if isinstance(mode, str) else None, battery)
+        vehicle = vehicle.strip()
+        updates[vehicle] = updates.get(vehicle, 0) + 1
+        latest[vehicle] = max(latest.get(vehicle, report), report, key=lambda r: r[:4])
+    return {v: (r[4], r[5], r[0].replace(tzinfo=None), updates[v]) for v, r in latest.items()}
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+@pytest.mark.parametrize("order", ["offset", "value", "key"])
+def test_vehicle_status_is_the_same_in_any_order(spark, data_root, tmp_path, tables, order):
+    got = _two_phase(tmp_path, f"{data_root}/{tables}", "event_messages", order, lambda root, out, ck: streams.track_vehicle_status(spark, root, out, ck))
+    rows = {r["vehicle_id"]: (r["mode"], r["battery_pct"], r["status_time"], r["updates"]) for r in got.collect()}
+    assert len(rows) == got.count()
+    assert rows == _status_by_hand(f"{data_root}/{tables}/event_messages.parquet")
+
+
 def test_vehicle_health_stream_equals_batch(spark, sf, tmp_path):
     got = _two_phase(tmp_path, sf, "trigger_events", "ingested_at", lambda root, out, ck: streams.vehicle_health_stream(spark, root, out, ck))
     assert_same(got, jobs.vehicle_health(spark, sf).toPandas(), "vehicle_health_stream")
