@@ -143,18 +143,16 @@ def clip_summaries(fired: DataFrame, samples: DataFrame) -> DataFrame:
     return out.select("vehicle_id", "seq", "n_readings", "gps_fixed", "mid_gps", "camera_bytes", "lidar_bytes")
 
 
-def clip_readings(fired: DataFrame, samples: DataFrame) -> DataFrame:
-    """Every sensor reading recorded during each firing frame's clip, once per clip.
-
-    Returns the firing frame's ``vehicle_id``, ``seq`` and ``timestamp_ms`` (as
-    ``event_ms``) with all columns of the reading. A reading inside several
-    overlapping clips is listed for each of them. As in ``clip_summaries`` the
-    clips are not compared with readings: each reading gets its rank in the
-    vehicle's time order from a prefix count, a clip's start and end points get
-    the counts before them, and the clip's ranks are expanded and fetched with
-    an equi-join on (vehicle, rank), so the work is the size of the output.
+def events_of_readings(fired: DataFrame, samples: DataFrame) -> DataFrame:
+    """For each sensor reading within a firing frame's clip, the ids of all events whose clips cover it.
+
+    Returns ``sample_id`` and the sorted ``event_ids``. As in ``clip_summaries``
+    the clips are not compared with readings: each reading gets its rank in the
+    vehicle's time order from a prefix count, and a clip's start and end points
+    get the counts before them. Only ids and times are shuffled. A clip spans a
+    limited number of frames, so a reading's list is short.
     """
-    readings = samples.withColumn("_t", F.col("timestamp_ms")).withColumn("_kind", F.lit(1))
+    readings = samples.select("vehicle_id", "sample_id", F.col("timestamp_ms").alias("_t"), F.lit(1).alias("_kind"))
     probes = fired.select("vehicle_id", "seq", F.col("clip_start_ms").alias("_t"), F.lit(0).alias("_kind")).unionByName(
         fired.select("vehicle_id", "seq", F.col("timestamp_ms").alias("_t"), F.lit(2).alias("_kind"))
     )
@@ -165,23 +163,28 @@ def clip_readings(fired: DataFrame, samples: DataFrame) -> DataFrame:
         ["_t", "_kind", "sample_id"],
         {"_c": ((F.col("_kind") == 1).cast("long"), "sum")},
     )
-    ranked = counted.filter(F.col("_kind") == 1).select("vehicle_id", (F.col("_c") - 1).alias("_rank"), *[c for c in samples.columns if c != "vehicle_id"])
-    spans = (
+    # A clip's last point is its frame, so the latest time is the event's.
+    clips = (
         counted.filter(F.col("_kind") != 1)
         .groupBy("vehicle_id", "seq")
-        .agg(F.max(F.when(F.col("_kind") == 0, F.col("_c"))).alias("_s"), F.max(F.when(F.col("_kind") == 2, F.col("_c"))).alias("_e"))
+        .agg(F.max(F.when(F.col("_kind") == 0, F.col("_c"))).alias("_s"), F.max(F.when(F.col("_kind") == 2, F.col("_c"))).alias("_e"), F.max("_t").alias("_event_ms"))
         .filter(F.col("_e") > F.col("_s"))
-        .join(fired.select("vehicle_id", "seq", F.col("timestamp_ms").alias("event_ms")), ["vehicle_id", "seq"])
-        .select("vehicle_id", "seq", "event_ms", F.explode(F.sequence(F.col("_s"), F.col("_e") - 1)).alias("_rank"))
     )
-    return spans.join(ranked, ["vehicle_id", "_rank"]).drop("_rank")
+    covered = clips.select(
+        "vehicle_id",
+        event_id_for(F.col("vehicle_id"), F.col("_event_ms"), F.col("seq")).alias("event_id"),
+        F.explode(F.sequence(F.col("_s"), F.col("_e") - 1)).alias("_rank"),
+    )
+    events = covered.groupBy("vehicle_id", "_rank").agg(F.array_sort(F.collect_list("event_id")).alias("event_ids"))
+    ranked = counted.filter(F.col("_kind") == 1).select("vehicle_id", (F.col("_c") - 1).alias("_rank"), "sample_id")
+    return ranked.join(events, ["vehicle_id", "_rank"]).select("sample_id", "event_ids")
 
 
 def sensor_messages_of(frames: DataFrame, samples: DataFrame, th: Thresholds = DEFAULT) -> DataFrame:
-    """Sensor-raw bus messages: each reading of each packaged event's clip, keyed by the event id."""
+    """Sensor-raw bus messages: each reading of a packaged event's clip once, with the ids of all events that need it."""
     fired = materialize(firing_frames(frames, th).select("vehicle_id", "seq", "timestamp_ms", "clip_start_ms"), "firing_clips")
-    rows = clip_readings(fired, samples).select(
-        event_id_for(F.col("vehicle_id"), F.col("event_ms"), F.col("seq")).alias("event_id"),
+    rows = samples.join(events_of_readings(fired, samples), "sample_id").select(
+        "event_ids",
         F.col("sensor").alias("sensor_type"),
         F.timestamp_millis(F.col("timestamp_ms")).alias("timestamp"),
         "vehicle_id",

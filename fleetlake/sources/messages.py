@@ -109,16 +109,8 @@ def envelope_messages(df: DataFrame, topic: str, key_col: str, payload: dict) ->
 
 
 def sensor_messages(readings: DataFrame) -> DataFrame:
-    """Sensor-raw envelopes keyed by event id: event id, sensor type and time, with payload columns merged in.
-
-    ``readings`` has event_id, sensor_type, timestamp and any payload columns;
-    payload columns override envelope fields of the same name.
-    """
-    envelope = ["event_id", "sensor_type", "timestamp"]
-    extra = [c for c in readings.columns if c not in envelope]
-    fields = {c: F.col(c) for c in envelope}
-    fields.update({c: F.col(c) for c in extra})
-    return envelope_messages(readings, SENSOR_TOPIC, "event_id", fields)
+    """Sensor-raw envelopes of all columns of ``readings``, keyed by vehicle id, as a reading may belong to several events."""
+    return envelope_messages(readings, SENSOR_TOPIC, "vehicle_id", {c: F.col(c) for c in readings.columns})
 
 
 def status_messages(status: DataFrame) -> DataFrame:

@@ -190,25 +190,30 @@ def test_status_messages_follow_upload_status(spark, sf, tmp_path):
     assert {r[0] for r in status.select("upload_status").distinct().collect()} <= {"complete", "partial"}
 
 
-def test_sensor_messages_carry_clip_readings(spark, sf):
+def test_every_clip_reading_is_sent_once_with_all_its_events(spark, sf):
     from pyspark.sql import types as T
 
-    pub = jobs.publish_sensor_messages(spark, sf)
+    from fleetlake.functions.ids import event_id_for
+    from fleetlake.operators.triggers import firing_frames
+
     schema = T.StructType(
         [
-            T.StructField("event_id", T.StringType()),
+            T.StructField("event_ids", T.ArrayType(T.StringType())),
+            T.StructField("vehicle_id", T.StringType()),
             T.StructField("sensor_type", T.StringType()),
             T.StructField("sample_id", T.LongType()),
             T.StructField("payload", T.BinaryType()),
             T.StructField("payload_bytes", T.LongType()),
         ]
     )
-    back = pub.select("key", F.from_json("value", schema).alias("m")).select("key", "m.*")
-    assert back.filter(F.col("key") != F.col("event_id")).count() == 0
-    samples = spark.read.parquet(f"{sf}/sensor_samples.parquet").select("sample_id", F.col("sensor").alias("sensor_type"), "payload", "payload_bytes").dropDuplicates(["sample_id"])
-    joined = back.join(samples, "sample_id", "left_anti")
-    assert joined.count() == 0
-    same = back.join(samples, ["sample_id", "sensor_type", "payload_bytes"]).filter(~back["payload"].eqNullSafe(samples["payload"]))
-    assert same.count() == 0
-    events = {r[0] for r in jobs.planning_log(spark, sf).select("event_id").collect()}
-    assert {r[0] for r in back.select("event_id").distinct().collect()} <= events
+    back = jobs.publish_sensor_messages(spark, sf).select("key", F.from_json("value", schema).alias("m")).select("key", "m.*").cache()
+    assert back.filter(F.col("key") != F.col("vehicle_id")).count() == 0
+    samples = spark.read.parquet(f"{sf}/sensor_samples.parquet")
+    sent = back.select("sample_id", F.col("sensor_type").alias("sensor"), "payload", "payload_bytes")
+    assert sent.exceptAll(samples.select(*sent.columns)).count() == 0
+    clips = firing_frames(spark.read.parquet(f"{sf}/frames.parquet")).select(
+        F.col("vehicle_id").alias("v"), "clip_start_ms", F.col("timestamp_ms").alias("end_ms"), event_id_for(F.col("vehicle_id"), F.col("timestamp_ms"), F.col("seq")).alias("event_id")
+    )
+    inside = (F.col("vehicle_id") == F.col("v")) & F.col("timestamp_ms").between(F.col("clip_start_ms"), F.col("end_ms"))
+    want = samples.join(clips, inside).groupBy("sample_id").agg(F.array_sort(F.collect_list("event_id")).alias("event_ids"))
+    assert_same(back.select("sample_id", "event_ids"), want.toPandas(), "events of readings")
