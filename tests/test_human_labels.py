@@ -49,3 +49,13 @@ def test_audit_averages_the_agreement_with_every_other_annotator(spark, data_roo
                 assert mean is None if not values else abs(mean - sum(values) / len(values)) < 1e-9
             want = None if r["mean_iou"] is None else "needs_revision" if r["mean_iou"] < 0.5 else "accepted_with_review" if r["mean_iou"] < 0.7 else "accepted"
             assert r["status"] == want
+
+
+def test_models_with_only_unsure_boxes_are_rated(spark, sf):
+    from fleetlake.operators import evaluation
+
+    detections = spark.read.parquet(f"{sf}/detections.parquet")
+    box = detections.filter("producer_type = 'model' and kind = 'box2d'").limit(1)
+    unsure = box.withColumns({"producer": F.lit("unsure"), "confidence": F.lit(0.01), "label_id": F.lit(-1).cast("long")})
+    rated = evaluation.detection_metrics(detections.unionByName(unsure)).filter("model = 'unsure'").collect()
+    assert [(r["map"], r["recall"]) for r in rated] == [(0.0, 0.0)]
