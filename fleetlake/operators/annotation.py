@@ -7,9 +7,10 @@ non-maximum suppression runs as a higher-order ``aggregate`` over each small
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Sequence
 
-import pandas as pd
+import numpy as np
+from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -326,36 +327,63 @@ def tasks_without_human(merged: DataFrame) -> DataFrame:
     return merged.filter(~F.col("human_verified")).select("event_id", "annotation_type", "annotation_id")
 
 
-DETECTION_SCHEMA = T.StructType(
+#: What a model finds in one image: parallel lists, with the four corners of all boxes in one list.
+FOUND = T.StructType(
     [
-        T.StructField("sample_id", T.LongType()),
-        T.StructField("vehicle_id", T.StringType()),
-        T.StructField("producer", T.StringType()),
-        T.StructField("class_id", T.IntegerType()),
-        T.StructField("class_name", T.StringType()),
-        T.StructField("confidence", T.DoubleType()),
-        T.StructField("bbox", T.ArrayType(T.DoubleType())),
+        T.StructField("class_id", T.ArrayType(T.IntegerType())),
+        T.StructField("class_name", T.ArrayType(T.StringType())),
+        T.StructField("confidence", T.ArrayType(T.DoubleType())),
+        T.StructField("corners", T.ArrayType(T.DoubleType())),
     ]
 )
 
 
-def run_inference(samples: DataFrame, make_model: Callable[[], Callable[[bytes], list[tuple]]], producer: str, camera: str = "camera_front_long") -> DataFrame:
-    """Apply a perception model to camera payloads in Arrow batches.
+def run_inference(
+    samples: DataFrame,
+    make_model: Callable[[], Callable[[Sequence[bytes]], Sequence[list[tuple]]]],
+    producer: str,
+    camera: str = "camera_front_long",
+    batch_size: int = 64,
+) -> DataFrame:
+    """Apply a perception model to batches of camera payloads.
 
-    ``make_model`` is called once per task and returns a function from an image
-    payload to detections ``(class_id, class_name, confidence, [x1, y1, x2, y2])``.
+    ``make_model`` loads the model, once per Python worker. The model takes up to
+    ``batch_size`` image payloads (empty where there is none) and returns for each a
+    list of detections ``(class_id, class_name, confidence, [x1, y1, x2, y2])``.
     The output has the columns that ``normalize_detections`` and
     ``suppress_overlaps`` read (with producer_type 'model' and kind 'box2d').
     """
-    frames = samples.filter(F.col("sensor") == camera).select("sample_id", "vehicle_id", "payload")
 
-    def infer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def load() -> Callable[[np.ndarray], list[dict]]:
         model = make_model()
-        for batch in batches:
-            rows = []
-            for sid, vid, payload in zip(batch["sample_id"], batch["vehicle_id"], batch["payload"]):
-                for class_id, name, conf, box in model(bytes(payload) if payload is not None else b""):
-                    rows.append((sid, vid, producer, int(class_id), name, float(conf), [float(v) for v in box]))
-            yield pd.DataFrame(rows, columns=[f.name for f in DETECTION_SCHEMA.fields])
 
-    return frames.mapInPandas(infer, DETECTION_SCHEMA).withColumn("producer_type", F.lit("model")).withColumn("kind", F.lit("box2d"))
+        def predict(payloads: np.ndarray) -> list[dict]:
+            rows = []
+            for found in model([bytes(p) for p in payloads]):
+                ids, names, confidences, boxes = zip(*found) if found else ((), (), (), ())
+                rows.append(
+                    {
+                        "class_id": np.array(ids, np.int32),
+                        "class_name": np.array(names, object),
+                        "confidence": np.array(confidences, float),
+                        "corners": np.array(boxes, float).ravel(),
+                    }
+                )
+            return rows
+
+        return predict
+
+    infer = predict_batch_udf(load, return_type=FOUND, batch_size=batch_size)
+    frames = samples.filter(F.col("sensor") == camera).select("sample_id", "vehicle_id", infer(F.coalesce("payload", F.lit(b""))).alias("found"))
+    each = frames.select("sample_id", "vehicle_id", "found", F.posexplode("found.class_id").alias("i", "class_id"))
+    return each.select(
+        "sample_id",
+        "vehicle_id",
+        F.lit(producer).alias("producer"),
+        "class_id",
+        F.col("found.class_name")[F.col("i")].alias("class_name"),
+        F.col("found.confidence")[F.col("i")].alias("confidence"),
+        F.slice("found.corners", F.col("i") * 4 + 1, 4).alias("bbox"),
+        F.lit("model").alias("producer_type"),
+        F.lit("box2d").alias("kind"),
+    )

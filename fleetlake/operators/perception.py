@@ -8,7 +8,7 @@ in Arrow batches with NumPy, while joins and arithmetic stay in Spark.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -149,13 +149,16 @@ def drop_blurred(samples: DataFrame, threshold: float = 100.0, camera: str = "ca
 class BrightRegionDetector:
     """A small NumPy reference model for ``run_inference``.
 
-    It reads the payload as a nearly square 8-bit raster and reports the bounding
+    It reads each payload as a nearly square 8-bit raster and reports the bounding
     box of pixels brighter than the mean plus one standard deviation, as class
     0 with a confidence from the region's contrast. Real deployments pass their
     own model factory instead.
     """
 
-    def __call__(self, raw: bytes) -> list[tuple]:
+    def __call__(self, payloads: Sequence[bytes]) -> list[list[tuple]]:
+        return [self.detect(raw) for raw in payloads]
+
+    def detect(self, raw: bytes) -> list[tuple]:
         a = np.frombuffer(raw, dtype=np.uint8).astype("float64")
         if a.size < 4:
             return []

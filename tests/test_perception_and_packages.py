@@ -1,6 +1,7 @@
 """Sensor payloads are read to the last byte; packaged events and flat events agree with the trigger funnel."""
 
 import struct
+import time
 
 import numpy as np
 import pytest
@@ -50,6 +51,23 @@ def test_a_bright_spot_in_the_last_bytes_is_detected(spark):
     assert [(r.sample_id, r.bbox) for r in found] == [(0, [1.0, 5.0, 2.0, 6.0])]
 
 
+def test_a_model_is_loaded_once_and_gets_batches(spark, tmp_path):
+    def load():
+        (tmp_path / f"loaded-{time.time_ns()}").touch()
+
+        def model(payloads):
+            assert len(payloads) <= 4
+            return [[(i, f"size {len(p)}", 0.5, [i, 0, len(p), 1]) for i in range(len(p) % 3)] for p in payloads]
+
+        return model
+
+    payloads = [bytes(n) for n in range(10)] + [None]
+    found = run_inference(samples(spark, "camera_front_long", payloads).coalesce(1), load, "made-up", batch_size=4)
+    got = sorted((r.sample_id, r.class_id, r.class_name, r.confidence, r.bbox) for r in found.collect())
+    assert got == [(n, i, f"size {n}", 0.5, [i, 0, n, 1]) for n in range(10) for i in range(n % 3)]
+    assert len(list(tmp_path.iterdir())) == 1
+
+
 def test_packaged_events_match_the_funnel(spark, sf):
     funnel = jobs.trigger_funnel(spark, sf).select("vehicle_id", "seq")
     packaged = jobs.package_events(spark, sf)
