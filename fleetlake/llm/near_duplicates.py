@@ -7,7 +7,9 @@ Groups are stored in blocks of bounded size, each with the union of its
 shingles. A set that shares too few shingles with a block's union cannot be
 similar to any member, so the block stays closed; in the others the overlaps
 are counted exactly. Only links that join two components are written down,
-never all pairs of a group.
+never all pairs of a group. In groups of many blocks, sets that have too many
+shingles to themselves are not compared further: texts that only share a long
+opening cost no pairs.
 """
 
 from __future__ import annotations
@@ -135,6 +137,18 @@ def _open(percent: int):
     return run
 
 
+def _owned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks to their unions: every shingle once, with one of its sets and the number of its sets."""
+    for batch in batches:
+        for group, members in zip(batch.column("group"), batch.column("members")):
+            sets = [np.frombuffer(b, np.uint64) for b in members.values.field("shingles").to_pylist()]
+            shingles, first, count = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+            owner = np.repeat(members.values.field("set").to_numpy(), [len(s) for s in sets])[first]
+            yield pa.RecordBatch.from_arrays(
+                [pa.repeat(group, len(shingles)), pa.array(shingles.view(np.int64)), pa.array(owner), pa.array(count)], ["group", "shingle", "set", "n"]
+            )
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 75) -> DataFrame:
     """``key``, ``n_shingles`` and ``component`` (the smallest key reachable by links) of every document.
 
@@ -187,7 +201,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
         large = members.filter("blocks > 1").join(joined, "set")
         count = large.groupBy("group", "comp").count()
         bulk = count.groupBy("group").agg(F.max_by("comp", F.struct("count", "comp")).alias("bulk"))
-        apart = large.join(bulk, "group").filter("comp != bulk").groupBy("group", "block").agg(F.first("blocks").alias("blocks"), F.collect_list(member).alias("queries"))
+        # A set that is similar to another shares most of its shingles; one with too many of its own is settled.
+        unions = blocks.filter("blocks > 1").select("group", "members").mapInArrow(_owned, "group long, shingle long, set long, n long")
+        owned = unions.groupBy("group", "shingle").agg(F.sum("n").alias("n"), F.min("set").alias("set")).filter("n = 1").groupBy("set").agg(F.count(F.lit(1)).alias("own"))
+        settled = owned.join(sets, "set").filter(100 * (F.col("size") - F.col("own")) < percent * F.col("size")).select("set")
+        apart = large.join(bulk, "group").filter("comp != bulk").join(settled, "set", "left_anti").groupBy("group", "block").agg(F.first("blocks").alias("blocks"), F.collect_list(member).alias("queries"))
         rest = apart.select("group", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "queries")
         found = materialize(found.unionByName(opened(rest)), "similar-links")
 

@@ -123,6 +123,17 @@ def test_near_duplicates_equal_all_pairs(docs, monkeypatch):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_texts_with_a_shared_opening_link_only_with_their_copies(spark, monkeypatch):
+    """Half of each text is the same everywhere; every tenth text has a copy with one more word."""
+    draw = random.Random(8)
+    opening = " ".join(draw.choices(WORDS, k=60))
+    texts = [f"{opening} {' '.join(draw.choices(WORDS, k=50))}" for _ in range(60)]
+    rows = [*enumerate(texts), *((100 + i, f"{t} more") for i, t in enumerate(texts) if i % 10 == 0)]
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 7)
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["component"] for r in found.collect()} == {i: i % 100 for i, _ in rows}
+
+
 def test_different_texts_with_one_key_are_judged_apart(spark):
     texts = made_texts()
     rows = [(1, texts[0]), (1, texts[15]), (1, texts[0]), (2, texts[0]), (3, None), (None, texts[0])]
