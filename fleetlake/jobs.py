@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions.arrays import predictive_entropy as entropy_of
-from fleetlake.operators import alignment, annotation, datasets, evaluation, fusion, mining, monitoring, packaging, quality, reasons, triggers
+from fleetlake.operators import alignment, annotation, datasets, driving, evaluation, fusion, mining, monitoring, packaging, quality, reasons, scenes, training_labels, triggers
 from fleetlake.operators.events import latest_events
 from fleetlake.session import materialize, run_dir
 from fleetlake.sources import messages as msg
@@ -687,3 +687,47 @@ def shadow_report(spark: SparkSession, root: str) -> DataFrame:
 
 def augment_labels(spark: SparkSession, root: str) -> DataFrame:
     return datasets.augment_labels(_t(spark, root).detections)
+
+
+# ---- fleet reports and the next training round -----------------------------------
+
+
+def intervention_report(spark: SparkSession, root: str) -> DataFrame:
+    """How far the fleet drives itself between human takeovers, per software version."""
+    t = _t(spark, root)
+    return driving.intervention_report(t.frames, t.fleet)
+
+
+def road_risk_map(spark: SparkSession, root: str) -> DataFrame:
+    """Trigger events per hour driven on every lane of the road map."""
+    t = _t(spark, root)
+    return driving.road_risk_map(t.trigger_events, t.sensor_samples, t.lane_map)
+
+
+def backtest_triggers(spark: SparkSession, root: str) -> DataFrame:
+    """What changed trigger thresholds would fire on and upload, compared with today's."""
+    return driving.backtest_triggers(_t(spark, root).frames)
+
+
+def merge_scenes(spark: SparkSession, root: str) -> DataFrame:
+    """The overlapping recordings of each burst of events as one scene."""
+    return scenes.merge_scenes(_t(spark, root).trigger_events)
+
+
+def find_missed_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Objects that several models report but annotators probably overlooked."""
+    return training_labels.find_missed_labels(_t(spark, root).detections)
+
+
+def select_retraining_events(spark: SparkSession, root: str, candidate: str = "det-l-v5-rc1") -> DataFrame:
+    """Unlabelled events of the scenario types that the candidate model handles badly, hardest first."""
+    t = _t(spark, root)
+    return training_labels.select_retraining_events(t.outcomes, t.trigger_events, t.detections, candidate)
+
+
+def export_training_labels(spark: SparkSession, root: str, out: str | None = None, model: str = "det-l-v4") -> DataFrame:
+    """The final boxes of the labelled events, stored by split in ``training_labels`` under ``out`` or a new folder."""
+    t, out = _t(spark, root), out or run_dir(spark, "export_training_labels")
+    labels = training_labels.export_training_labels(t.trigger_events, t.annotations, t.detections, model)
+    sinks.write_table(labels, f"{out}/training_labels", ["split"])
+    return spark.read.schema(labels.schema).parquet(f"{out}/training_labels").select(*labels.columns)

@@ -157,18 +157,20 @@ def _sphere_cell(lat: Column, lon: Column, cell_m: float) -> list[Column]:
     return [F.floor(c * EARTH_RADIUS_M / cell_m).cast("long") for c in xyz]
 
 
-def lookup_road(events: DataFrame, lane_map: DataFrame, radius_m: float = 50.0) -> DataFrame:
-    """Nearest lane-map point within ``radius_m`` of each event position (smaller point_id on a tie).
+def nearest_lane(points: DataFrame, lane_map: DataFrame, radius_m: float = 50.0) -> DataFrame:
+    """The nearest lane-map point within ``radius_m`` of each usable position (smaller point_id on a tie).
+
+    ``points`` has ``lat`` and ``lon``; its other columns identify a row. They come
+    back with ``road_name``, ``lane_id`` and ``distance_m``; positions without a
+    match are left out.
 
     Both sides get cells of a 3D grid on the earth sphere with side = radius;
     a chord never exceeds its arc, so every match lies in one of the 27 cells
-    around the event. The map side is expanded to its neighbour cells.
+    around the position. The map side is expanded to its neighbour cells.
     """
-    lat, lon = F.col("location.latitude"), F.col("location.longitude")
-    ev = events.select("event_id", lat.alias("lat"), lon.alias("lon"))
-    usable = ev.filter(usable_position(F.col("lat"), F.col("lon")))
+    keys = [c for c in points.columns if c not in ("lat", "lon")]
     cx, cy, cz = _sphere_cell(F.col("lat"), F.col("lon"), radius_m)
-    probes = usable.select("event_id", "lat", "lon", cx.alias("cx"), cy.alias("cy"), cz.alias("cz"))
+    probes = points.filter(usable_position(F.col("lat"), F.col("lon"))).select("*", cx.alias("cx"), cy.alias("cy"), cz.alias("cz"))
     mx, my, mz = _sphere_cell(F.col("m_lat"), F.col("m_lon"), radius_m)
     offsets = F.array(*[F.lit(o) for o in (-1, 0, 1)])
     pts = (
@@ -178,18 +180,24 @@ def lookup_road(events: DataFrame, lane_map: DataFrame, radius_m: float = 50.0)
         .withColumn("_oz", F.explode(offsets))
         .select("point_id", "road_name", "lane_id", "m_lat", "m_lon", (mx + F.col("_ox")).alias("cx"), (my + F.col("_oy")).alias("cy"), (mz + F.col("_oz")).alias("cz"))
     )
-    matched = (
+    return (
         probes.join(pts, ["cx", "cy", "cz"])
-        .withColumn("_d", haversine_m(F.col("lat"), F.col("lon"), F.col("m_lat"), F.col("m_lon")))
-        .filter(F.col("_d") <= radius_m)
-        .groupBy("event_id")
-        .agg(F.min_by(F.struct("road_name", "lane_id", "_d"), F.struct("_d", "point_id")).alias("_m"))
+        .withColumn("distance_m", haversine_m(F.col("lat"), F.col("lon"), F.col("m_lat"), F.col("m_lon")))
+        .filter(F.col("distance_m") <= radius_m)
+        .groupBy(*keys)
+        .agg(F.min_by(F.struct("road_name", "lane_id", "distance_m"), F.struct("distance_m", "point_id")).alias("_m"))
+        .select(*keys, "_m.*")
     )
-    return ev.join(matched, "event_id", "left").select(
+
+
+def lookup_road(events: DataFrame, lane_map: DataFrame, radius_m: float = 50.0) -> DataFrame:
+    """Road and lane of each event by the nearest lane-map point, 'UNKNOWN' without one."""
+    ev = events.select("event_id", F.col("location.latitude").alias("lat"), F.col("location.longitude").alias("lon"))
+    return ev.join(nearest_lane(ev, lane_map, radius_m), "event_id", "left").select(
         "event_id",
-        F.coalesce(F.col("_m.road_name"), F.lit("UNKNOWN")).alias("road_name"),
-        F.coalesce(F.col("_m.lane_id"), F.lit("UNKNOWN")).alias("lane_id"),
-        F.col("_m._d").alias("distance_m"),
+        F.coalesce("road_name", F.lit("UNKNOWN")).alias("road_name"),
+        F.coalesce("lane_id", F.lit("UNKNOWN")).alias("lane_id"),
+        "distance_m",
     )
 
 

@@ -191,6 +191,10 @@ def normalize_detections(detections: DataFrame, th: Thresholds = DEFAULT) -> Dat
 
 
 def suppress_overlaps(normalized: DataFrame, th: Thresholds = DEFAULT) -> DataFrame:
+    return kept_boxes(normalized, th).drop("box")
+
+
+def kept_boxes(normalized: DataFrame, th: Thresholds = DEFAULT) -> DataFrame:
     """Greedy non-maximum suppression per (event, model, class), best confidence first."""
     cands = normalized.filter(F.col("bbox").isNotNull() & (F.size("bbox") == 4)).withColumn("box", ordered_box(F.col("bbox")))
     grouped = cands.groupBy("event_id", "producer", "class_id").agg(
@@ -207,7 +211,7 @@ def suppress_overlaps(normalized: DataFrame, th: Thresholds = DEFAULT) -> DataFr
         ).otherwise(F.concat(acc, F.array(c))),
     )
     return grouped.select("event_id", "producer", "class_id", F.explode(kept).alias("_k")).select(
-        F.col("_k.label_id").alias("label_id"), "event_id", "producer", "class_id", F.col("_k.confidence").alias("confidence")
+        F.col("_k.label_id").alias("label_id"), "event_id", "producer", "class_id", F.col("_k.confidence").alias("confidence"), F.col("_k.box").alias("box")
     )
 
 

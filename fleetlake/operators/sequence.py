@@ -112,6 +112,26 @@ def time_blocks(df: DataFrame, time_ms: str, width_ms: int, bucket_ms: int = 6 *
     return _with_halo(df, "_bucket", base, spills)
 
 
+def with_previous(
+    df: DataFrame,
+    keys: Sequence[str],
+    time_ms: str,
+    order: Sequence[str],
+    width_ms: int,
+    values: Sequence[str] = (),
+    bucket_ms: int = 6 * HOUR_MS,
+) -> DataFrame:
+    """Add ``previous``: time (``time_ms``) and ``values`` of the row before in ``order``, which starts with the time.
+
+    It is null where the rows with the same ``keys`` have none at most ``width_ms``
+    earlier. A key's rows are spread over tasks by their time.
+    """
+    w = Window.partitionBy(*keys, "_bucket").orderBy(*_cols(order))
+    before = F.lag(F.struct(F.col(time_ms).alias("time_ms"), *values)).over(w)
+    found = time_blocks(df, time_ms, width_ms, bucket_ms).withColumn("previous", before).filter(~F.col("_halo")).drop("_bucket", "_halo")
+    return found.withColumn("previous", F.when(F.col(time_ms) - F.col("previous.time_ms") <= width_ms, F.col("previous")))
+
+
 def trailing_sums(
     df: DataFrame,
     key: str,

@@ -153,8 +153,8 @@ def uncertainty_codes(th: Thresholds = DEFAULT) -> Column:
     )
 
 
-def frame_features(frames: DataFrame, th: Thresholds = DEFAULT) -> DataFrame:
-    """The narrow per-frame projection the funnel needs, computed before any shuffle.
+def frame_features(frames: DataFrame, th: Thresholds = DEFAULT, **more: Column) -> DataFrame:
+    """The narrow per-frame projection the funnel needs, and ``more`` columns, computed before any shuffle.
 
     Model and uncertainty codes need no history, so they are evaluated here and
     the wide perception and planning structs never cross a shuffle.
@@ -180,6 +180,7 @@ def frame_features(frames: DataFrame, th: Thresholds = DEFAULT) -> DataFrame:
         nan_to_null(F.col("planning.target_speed")).alias("plan_target_speed"),
         F.col("shadow.plan").alias("shadow_plan"),
         nan_to_null(F.col("shadow.target_speed")).alias("shadow_target_speed"),
+        *[column.alias(name) for name, column in more.items()],
     )
 
 
