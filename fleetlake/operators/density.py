@@ -11,7 +11,7 @@ coordinates; a chord never exceeds its arc) carry the work:
 * A coarse grid with side eps: every neighbour of a point lies in the 27
   coarse cells around it. Exact distances are computed only for points in
   sparse neighbourhoods (to count their neighbours, or to attach border
-  points) and for core points on the boundary between different components.
+  points) and for core points where two components may or may not touch.
 
 Connected components merge the nodes of the graph of fine cells round by round
 with pointer jumping, so long chains (events along a road) take a logarithmic
@@ -76,6 +76,37 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return materialize(labels, "component_labels")
 
 
+def component_links(core: DataFrame, eps_m: float) -> DataFrame:
+    """Pairs (src, dst) of different components that have core points within ``eps_m`` of each other.
+
+    The boxes around the points of fine cells are compared first, and only those of
+    different components: boxes that are near as a whole link their components, and
+    those that are far apart don't. Points are compared only for components still
+    without a link, between cells whose boxes leave it open.
+    """
+    chord = 2 * EARTH_RADIUS_M * math.sin(min(eps_m / (2 * EARTH_RADIUS_M), math.pi / 2))
+    slack = 1e-6  # metres, far above the rounding errors of earth-centred coordinates
+    placed = core.select("comp", "cell", "coarse", "cx", "cy", "cz", *[c.alias(n) for n, c in zip("xyz", _xyz(F.col("lat"), F.col("lon")))])
+    sides = [end(axis).alias(f"{name}_{axis}") for axis in "xyz" for name, end in (("lo", F.min), ("hi", F.max))]
+    boxes = placed.groupBy("comp", "cell", "coarse", "cx", "cy", "cz").agg(*sides)
+    theirs = boxes.select("coarse", *[F.col(c).alias(f"b_{c}") for c in boxes.columns if c == "comp" or c == "cell" or "_" in c])
+    facing = _around(boxes.drop("coarse"), "c", 1, "coarse").join(theirs, "coarse").filter(F.col("comp") < F.col("b_comp"))
+    gaps = [F.greatest(F.lit(0.0), F.col(f"lo_{x}") - F.col(f"b_hi_{x}"), F.col(f"b_lo_{x}") - F.col(f"hi_{x}")) for x in "xyz"]
+    spans = [F.greatest(F.col(f"hi_{x}") - F.col(f"b_lo_{x}"), F.col(f"b_hi_{x}") - F.col(f"lo_{x}")) for x in "xyz"]
+    nearest, farthest = (F.sqrt(sum((d * d for d in ds[1:]), ds[0] * ds[0])) for ds in (gaps, spans))
+    facing = facing.filter(nearest <= chord + slack).select(
+        F.col("comp").alias("src"), F.col("b_comp").alias("dst"), F.col("cell").alias("a_cell"), F.col("b_cell"), (farthest <= chord - slack).alias("sure")
+    )
+    facing = materialize(facing.distinct(), "facing_cells")
+    sure = facing.filter("sure").select("src", "dst").distinct()
+    unsure = facing.filter("not sure").join(sure, ["src", "dst"], "left_anti").select("src", "dst", "a_cell", "b_cell").distinct()
+    # Copies of a position tell nothing new.
+    spots = core.select("cell", "lat", "lon").distinct()
+    compared = unsure.join(spots.toDF("a_cell", "a_lat", "a_lon"), "a_cell").join(spots.toDF("b_cell", "b_lat", "b_lon"), "b_cell")
+    found = compared.filter(haversine_m(F.col("a_lat"), F.col("a_lon"), F.col("b_lat"), F.col("b_lon")) <= eps_m)
+    return materialize(sure.unionByName(found.select("src", "dst").distinct()), "density_links")
+
+
 def density_clusters(events: DataFrame, eps_m: float = 30.0, min_points: int = 5) -> DataFrame:
     """One row per usable event position: its cluster (smallest core event_id) or null for noise, and is_core."""
     fine = eps_m / (2 * math.sqrt(3)) * (1 - 1e-9)
@@ -126,14 +157,7 @@ def density_clusters(events: DataFrame, eps_m: float = 30.0, min_points: int = 5
         _around(present, "c", 1, "_target").groupBy("_target").agg(F.count_distinct("comp").alias("_k")).filter(F.col("_k") > 1)
         .select(F.col("_target").alias("coarse"))
     )
-    boundary = core_comp.join(mixed, "coarse", "left_semi")
-    links = (
-        pairs(boundary.withColumn("a_comp", F.col("comp")), boundary.withColumn("b_comp", F.col("comp")))
-        .filter(F.col("a_comp") < F.col("b_comp"))
-        .select(F.col("a_comp").alias("src"), F.col("b_comp").alias("dst"))
-        .distinct()
-    )
-    links = materialize(links, "density_links")
+    links = component_links(core_comp.join(mixed, "coarse", "left_semi"), eps_m)
     comps = first.select(F.col("comp").alias("id")).distinct()
     if links.limit(1).count() == 0:
         merged = comps.select("id", F.col("id").alias("comp"))
