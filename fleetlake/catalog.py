@@ -11,7 +11,7 @@ from fleetlake.plans import pipelines
 from fleetlake.streaming import jobs as streams
 
 PIPELINES = ("frames_to_alerts", "run_etl", "build_training_set", "assess_release", "run_loop")
-STREAMS = ("ingest_event_messages", "ingest_frames", "trigger_stream", "trailing_stats_stream", "tumbling_stats_stream", "vehicle_health_stream", "vehicle_activity_stream", "window_alert_stream", "route_messages", "track_vehicle_status", "clip_stream", "live_event_context")
+STREAMS = ("ingest_event_messages", "ingest_frames", "trigger_stream", "trailing_stats_stream", "tumbling_stats_stream", "vehicle_health_stream", "vehicle_activity_stream", "window_alert_stream", "route_messages", "track_vehicle_status", "clip_stream", "live_event_context", "health_alert_stream", "count_window_stream")
 
 
 def job(name: str) -> Callable[[SparkSession, str], DataFrame]:

@@ -261,8 +261,12 @@ def sliding_stats(trigger_events: DataFrame, th: Thresholds = DEFAULT) -> DataFr
 
 def count_window_stats(frames: DataFrame, th: Thresholds = DEFAULT) -> DataFrame:
     """Stats per consecutive group of ``count_window`` distinct frames of a vehicle; partial last groups are dropped."""
+    return count_windows(number_rows(frames, "vehicle_id", "timestamp_ms", ["timestamp_ms", "seq"], distinct_on="seq"), th)
+
+
+def count_windows(numbered: DataFrame, th: Thresholds = DEFAULT) -> DataFrame:
+    """The complete groups of frames that are numbered per vehicle in ``rn``."""
     n = th.count_window
-    numbered = number_rows(frames, "vehicle_id", "timestamp_ms", ["timestamp_ms", "seq"], distinct_on="seq")
     speed = nan_to_null(F.col("vehicle_speed_kmh"))
     lon = nan_to_null(F.col("longitudinal_accel_mps2"))
     brake = nan_to_null(F.col("brake_pedal_pos_pct"))

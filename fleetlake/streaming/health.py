@@ -5,6 +5,10 @@ State keyed by ``event_id`` holds the version counted so far (its
 old counts and the new counts; each micro-batch writes the per-vehicle sums of
 those changes, and reading adds them up. Re-uploads therefore never count an
 event twice, and an event whose vehicle changes moves between vehicles.
+
+Health alerts rest on the counts at the time of each event, so an event that
+comes late or changes can alter all later alerts of its vehicle. Their stream
+judges the events of the vehicles that it concerns anew.
 """
 
 from __future__ import annotations
@@ -17,10 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from fleetlake.operators.events import is_aeb
-from fleetlake.operators.monitoring import health_score, health_status
+from fleetlake.operators.events import is_aeb, latest_events
+from fleetlake.operators.monitoring import health_alerts, health_score, health_status
 from fleetlake.sources.schemas import TRIGGER_EVENTS
-from fleetlake.streaming.io import read_versions, run_to_completion, stream_table, write_batch_version
+from fleetlake.streaming.io import read_latest, read_versions, run_to_completion, stream_table, write_batch_version
 
 CHANGE = T.StructType(
     [
@@ -99,3 +103,34 @@ def current_health(spark: SparkSession, out: str) -> DataFrame:
         health_status(F.col("aeb_events")).alias("status"),
         "last_update",
     )
+
+
+def health_alert_stream(
+    spark: SparkSession, source_root: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None, available_now: bool = True
+):
+    """Land what alerts need of each event in ``<out>/alert_events``, and write the judged events to ``<out>/judged_events``.
+
+    A micro-batch judges all events of the vehicles that its events belong or
+    belonged to, whatever the order in which they came. An event without an alert
+    is written too, as it may take back an earlier one. Replaying a batch gives the
+    same rows: it reads no later batch.
+    """
+    events = stream_table(spark, source_root, "trigger_events", TRIGGER_EVENTS, max_files_per_trigger)
+    needed = events.select("event_id", "vehicle_id", "trigger_type", "trigger_time_utc", "ingested_at", F.struct("trigger_details.rule_hit").alias("trigger_details"))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch_version(batch, f"{out}/alert_events", batch_id)
+        landed = read_versions(spark, f"{out}/alert_events").filter(F.col("batch_id") <= batch_id)
+        sent = landed.filter(F.col("batch_id") == batch_id).select("event_id").distinct()
+        vehicles = landed.join(sent, "event_id", "left_semi").select("vehicle_id").distinct()
+        concerned = latest_events(landed.drop("batch_id")).join(vehicles, "vehicle_id", "left_semi")
+        alerts = health_alerts(concerned).drop("vehicle_id")
+        write_batch_version(concerned.select("event_id", "vehicle_id").join(alerts, "event_id", "left"), f"{out}/judged_events", batch_id)
+
+    return run_to_completion(needed.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint), available_now)
+
+
+def current_health_alerts(spark: SparkSession, out: str) -> DataFrame:
+    """The alerts that hold now."""
+    judged = read_latest(spark, f"{out}/judged_events", ["event_id"]).filter("alert_type is not null")
+    return judged.select("event_id", "vehicle_id", "alert_type", "severity", "score")

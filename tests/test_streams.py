@@ -241,3 +241,19 @@ def test_window_alert_stream_equals_batch_and_logs_every_alert(spark, data_root,
     logged = alert_log(spark, str(tmp_path / "out")).select("key", F.get_json_object("value", "$.metadata.alert_type").alias("alert_type"))
     assert got.select(F.col("event_id").alias("key"), "alert_type").subtract(logged).count() == 0
     assert delivered and sum(n for _, n in delivered) == logged.count()
+
+
+@pytest.mark.parametrize("order", [("ingested_at", "ascending"), ("ingested_at", "descending"), ("trigger_time_utc", "descending")])
+def test_health_alert_stream_equals_batch_whatever_comes_last(spark, sf, tmp_path, order):
+    """Events that come last may be the earliest, and change the counts of all later ones."""
+    got = _two_phase(tmp_path, sf, "trigger_events", [order], lambda root, out, ck: streams.health_alert_stream(spark, root, out, ck))
+    assert_same(got, jobs.health_alerts(spark, sf).toPandas(), "health_alert_stream")
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+@pytest.mark.parametrize("order", [("timestamp_ms", "ascending"), ("timestamp_ms", "descending"), ("vehicle_speed_kmh", "ascending")])
+def test_count_window_stream_equals_batch_whatever_comes_last(spark, data_root, tmp_path, tables, order):
+    """A late frame moves every later frame of its vehicle to another place."""
+    root = f"{data_root}/{tables}"
+    got = _two_phase(tmp_path, root, "frames", [order], lambda root, out, ck: streams.count_window_stream(spark, root, out, ck))
+    assert_same(got, jobs.count_window_stats(spark, root).toPandas(), "count_window_stream")
