@@ -149,17 +149,16 @@ def mine_clusters(events: DataFrame, k: int = 5, seed: int = 42, starts: int = 1
     with ThreadPoolExecutor(max_workers=min(starts, 8)) as pool:
         fits = list(pool.map(fit, range(seed, seed + starts)))
     best = min(fits, key=lambda f: (f[0], f[1]))
-    assigned = best[2].transform(points).withColumnRenamed("prediction", "cluster").select("event_id", "features", "cluster")
+    centers = [(i, c.tolist()) for i, c in enumerate(best[2].clusterCenters())]
     # Lloyd steps until no point changes cluster, so the result is an exact fixed point.
-    assigned = materialize(assigned, "kmeans_assignment")
-    while True:
-        centers = [(r["cluster"], r["centroid"]) for r in _centroids(assigned, "cluster").collect()]
-        moved = _reassign(assigned.withColumnRenamed("cluster", "_old"), centers)
-        moved = materialize(moved, "kmeans_assignment")
-        if moved.filter(F.col("cluster") != F.col("_old")).limit(1).count() == 0:
-            assigned = moved.drop("_old")
-            break
-        assigned = moved.drop("_old")
+    # Only the k centres pass from step to step; the points are written once.
+    points, moved = points.select("event_id", "features"), True
+    while moved:
+        before = _reassign(points, centers)
+        centers = [(r["cluster"], r["centroid"]) for r in _centroids(before, "cluster").collect()]
+        after = _reassign(before.withColumnRenamed("cluster", "_old"), centers)
+        moved = not after.filter("cluster <> _old").isEmpty()
+    assigned = materialize(after.select("event_id", "cluster"), "kmeans_assignment")
     order = assigned.groupBy("cluster").agg(F.min("event_id").alias("_first"))
     renum = order.select("cluster", (F.row_number().over(Window.orderBy("_first")) - 1).cast("int").alias("_new"))
     return assigned.join(F.broadcast(renum), "cluster").select("event_id", F.col("_new").alias("cluster"))

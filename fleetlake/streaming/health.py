@@ -1,10 +1,8 @@
-"""Vehicle health kept current over a stream of landed event rows.
+"""Vehicle health and health alerts kept current over a stream of landed event rows.
 
-State keyed by ``event_id`` holds the version counted so far (its
-``ingested_at``, vehicle and flags). A newer version emits a retraction of the
-old counts and the new counts; each micro-batch writes the per-vehicle sums of
-those changes, and reading adds them up. Re-uploads therefore never count an
-event twice, and an event whose vehicle changes moves between vehicles.
+Every micro-batch lands what they need of each event. Health is counted on
+reading, over the newest version of each event: re-uploads never count twice,
+and an event whose vehicle changes moves between vehicles.
 
 Health alerts rest on the counts at the time of each event, so an event that
 comes late or changes can alter all later alerts of its vehicle. Their stream
@@ -13,96 +11,34 @@ judges the events of the vehicles that it concerns anew.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from fleetlake.operators.events import is_aeb, latest_events
-from fleetlake.operators.monitoring import health_alerts, health_score, health_status
+from fleetlake.operators.events import latest_events
+from fleetlake.operators.monitoring import health_alerts, vehicle_health
 from fleetlake.sources.schemas import TRIGGER_EVENTS
 from fleetlake.streaming.io import read_latest, read_versions, run_to_completion, stream_table, write_batch_version
 
-CHANGE = T.StructType(
-    [
-        T.StructField("vehicle_id", T.StringType()),
-        T.StructField("d_events", T.LongType()),
-        T.StructField("d_aeb", T.LongType()),
-        T.StructField("d_rule", T.LongType()),
-        T.StructField("ingested_us", T.LongType()),
-    ]
-)
-STATE = T.StructType(
-    [
-        T.StructField("ingested_us", T.LongType()),
-        T.StructField("vehicle_id", T.StringType()),
-        T.StructField("aeb", T.LongType()),
-        T.StructField("rule", T.LongType()),
-    ]
-)
-
-
-def _latest_version(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("ingested_us", kind="mergesort")
-    top = rows.iloc[-1]
-    changes = []
-    if state.exists:
-        old_us, old_vehicle, old_aeb, old_rule = state.get
-        if int(top["ingested_us"]) <= old_us:
-            return
-        changes.append((old_vehicle, -1, -int(old_aeb), -int(old_rule), None))
-    changes.append((top["vehicle_id"], 1, int(top["aeb"]), int(top["rule"]), int(top["ingested_us"])))
-    state.update((int(top["ingested_us"]), top["vehicle_id"], int(top["aeb"]), int(top["rule"])))
-    yield pd.DataFrame(changes, columns=[f.name for f in CHANGE.fields])
+
+def _needed(spark: SparkSession, source_root: str, max_files_per_trigger: int | None) -> DataFrame:
+    """The stream of events with the columns that health depends on."""
+    events = stream_table(spark, source_root, "trigger_events", TRIGGER_EVENTS, max_files_per_trigger)
+    return events.select("event_id", "vehicle_id", "trigger_type", "trigger_time_utc", "ingested_at", F.struct("trigger_details.rule_hit").alias("trigger_details"))
 
 
 def vehicle_health_stream(
-    spark: SparkSession,
-    source_root: str,
-    out: str,
-    checkpoint: str,
-    max_files_per_trigger: int | None = None,
-    available_now: bool = True,
+    spark: SparkSession, source_root: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None, available_now: bool = True
 ):
-    """Maintain per-vehicle health change sums under ``<out>/health_changes``."""
-    events = stream_table(spark, source_root, "trigger_events", TRIGGER_EVENTS, max_files_per_trigger)
-    flagged = events.select(
-        "event_id",
-        "vehicle_id",
-        F.unix_micros("ingested_at").alias("ingested_us"),
-        is_aeb(F.col("trigger_details.rule_hit")).cast("long").alias("aeb"),
-        F.col("trigger_type").isin("RULE_BASED", "rule_based").cast("long").alias("rule"),
-    )
-    changes = flagged.groupBy("event_id").applyInPandasWithState(_latest_version, CHANGE, STATE, "append", GroupStateTimeout.NoTimeout)
+    """Land the newest version of each micro-batch's events in ``<out>/health_events``."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        per_vehicle = batch.groupBy("vehicle_id").agg(
-            F.sum("d_events").alias("d_events"), F.sum("d_aeb").alias("d_aeb"), F.sum("d_rule").alias("d_rule"), F.max("ingested_us").alias("ingested_us")
-        )
-        write_batch_version(per_vehicle, f"{out}/health_changes", batch_id)
+        write_batch_version(latest_events(batch), f"{out}/health_events", batch_id)
 
-    return run_to_completion(changes.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint), available_now)
+    return run_to_completion(_needed(spark, source_root, max_files_per_trigger).writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint), available_now)
 
 
 def current_health(spark: SparkSession, out: str) -> DataFrame:
-    totals = read_versions(spark, f"{out}/health_changes").groupBy("vehicle_id").agg(
-        F.sum("d_events").cast("long").alias("event_count"),
-        F.sum("d_aeb").cast("long").alias("aeb_events"),
-        F.sum("d_rule").cast("long").alias("rule_events"),
-        F.timestamp_micros(F.max("ingested_us")).alias("last_update"),
-    )
-    return totals.filter(F.col("event_count") > 0).select(
-        "vehicle_id",
-        "event_count",
-        "aeb_events",
-        "rule_events",
-        health_score(F.col("aeb_events"), F.col("rule_events")).alias("score"),
-        health_status(F.col("aeb_events")).alias("status"),
-        "last_update",
-    )
+    return vehicle_health(read_versions(spark, f"{out}/health_events").drop("batch_id"))
 
 
 def health_alert_stream(
@@ -115,8 +51,6 @@ def health_alert_stream(
     is written too, as it may take back an earlier one. Replaying a batch gives the
     same rows: it reads no later batch.
     """
-    events = stream_table(spark, source_root, "trigger_events", TRIGGER_EVENTS, max_files_per_trigger)
-    needed = events.select("event_id", "vehicle_id", "trigger_type", "trigger_time_utc", "ingested_at", F.struct("trigger_details.rule_hit").alias("trigger_details"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch_version(batch, f"{out}/alert_events", batch_id)
@@ -127,7 +61,7 @@ def health_alert_stream(
         alerts = health_alerts(concerned).drop("vehicle_id")
         write_batch_version(concerned.select("event_id", "vehicle_id").join(alerts, "event_id", "left"), f"{out}/judged_events", batch_id)
 
-    return run_to_completion(needed.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint), available_now)
+    return run_to_completion(_needed(spark, source_root, max_files_per_trigger).writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint), available_now)
 
 
 def current_health_alerts(spark: SparkSession, out: str) -> DataFrame:
