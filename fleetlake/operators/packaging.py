@@ -143,16 +143,18 @@ def clip_summaries(fired: DataFrame, samples: DataFrame) -> DataFrame:
     return out.select("vehicle_id", "seq", "n_readings", "gps_fixed", "mid_gps", "camera_bytes", "lidar_bytes")
 
 
-def events_of_readings(fired: DataFrame, samples: DataFrame) -> DataFrame:
-    """For each sensor reading within a firing frame's clip, the ids of all events whose clips cover it.
-
-    Returns ``sample_id`` and the sorted ``event_ids``. As in ``clip_summaries``
-    the clips are not compared with readings: each reading gets its rank in the
-    vehicle's time order from a prefix count, and a clip's start and end points
-    get the counts before them. Only ids and times are shuffled. A clip spans a
-    limited number of frames, so a reading's list is short.
+def with_event_ids(fired: DataFrame, samples: DataFrame, block_readings: int = 64) -> DataFrame:
+    """The sensor readings within firing frames' clips, each once, with the sorted ``event_ids`` of all clips that cover it.
+
+    As in ``clip_summaries`` the clips are not compared with all readings: each
+    reading gets its rank in the vehicle's time order from a prefix count, and a
+    clip's start and end points get the counts before them. Each clip is then
+    listed at the blocks of ``block_readings`` ranks that it touches, and a
+    reading picks its events from the list of its block. So a clip is not copied
+    for each of its readings, and no reading's ids, which take far more room
+    than the reading itself, are shuffled.
     """
-    readings = samples.select("vehicle_id", "sample_id", F.col("timestamp_ms").alias("_t"), F.lit(1).alias("_kind"))
+    readings = samples.withColumn("_t", F.col("timestamp_ms")).withColumn("_kind", F.lit(1))
     probes = fired.select("vehicle_id", "seq", F.col("clip_start_ms").alias("_t"), F.lit(0).alias("_kind")).unionByName(
         fired.select("vehicle_id", "seq", F.col("timestamp_ms").alias("_t"), F.lit(2).alias("_kind"))
     )
@@ -169,21 +171,35 @@ def events_of_readings(fired: DataFrame, samples: DataFrame) -> DataFrame:
         .groupBy("vehicle_id", "seq")
         .agg(F.max(F.when(F.col("_kind") == 0, F.col("_c"))).alias("_s"), F.max(F.when(F.col("_kind") == 2, F.col("_c"))).alias("_e"), F.max("_t").alias("_event_ms"))
         .filter(F.col("_e") > F.col("_s"))
+        .select("vehicle_id", event_id_for(F.col("vehicle_id"), F.col("_event_ms"), F.col("seq")).alias("event_id"), "_s", "_e")
     )
-    covered = clips.select(
-        "vehicle_id",
-        event_id_for(F.col("vehicle_id"), F.col("_event_ms"), F.col("seq")).alias("event_id"),
-        F.explode(F.sequence(F.col("_s"), F.col("_e") - 1)).alias("_rank"),
+
+    def block(rank: Column) -> Column:
+        return F.floor(rank / block_readings)
+
+    listed = (
+        clips.withColumn("_block", F.explode(F.sequence(block(F.col("_s")), block(F.col("_e") - 1))))
+        .groupBy("vehicle_id", "_block")
+        .agg(F.array_sort(F.collect_list(F.struct("event_id", "_s", "_e"))).alias("_clips"))
+    )
+    rank = F.col("_c") - 1
+    ranked = counted.filter(F.col("_kind") == 1).withColumn("_block", block(rank))
+
+    def covers(clip: Column) -> Column:
+        return (clip["_s"] <= rank) & (rank < clip["_e"])
+
+    # The lists are many times larger than Spark's estimate, which would have them sent to every worker.
+    return (
+        ranked.join(listed.hint("merge"), ["vehicle_id", "_block"])
+        .filter(F.exists("_clips", covers))
+        .select(*samples.columns, F.transform(F.filter("_clips", covers), lambda c: c["event_id"]).alias("event_ids"))
     )
-    events = covered.groupBy("vehicle_id", "_rank").agg(F.array_sort(F.collect_list("event_id")).alias("event_ids"))
-    ranked = counted.filter(F.col("_kind") == 1).select("vehicle_id", (F.col("_c") - 1).alias("_rank"), "sample_id")
-    return ranked.join(events, ["vehicle_id", "_rank"]).select("sample_id", "event_ids")
 
 
 def sensor_messages_of(frames: DataFrame, samples: DataFrame, th: Thresholds = DEFAULT) -> DataFrame:
     """Sensor-raw bus messages: each reading of a packaged event's clip once, with the ids of all events that need it."""
     fired = materialize(firing_frames(frames, th).select("vehicle_id", "seq", "timestamp_ms", "clip_start_ms"), "firing_clips")
-    rows = samples.join(events_of_readings(fired, samples), "sample_id").select(
+    rows = with_event_ids(fired, samples).select(
         "event_ids",
         F.col("sensor").alias("sensor_type"),
         F.timestamp_millis(F.col("timestamp_ms")).alias("timestamp"),

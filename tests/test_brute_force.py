@@ -245,12 +245,18 @@ def test_scenario_variants_are_seeded_and_in_range(spark, sf):
 def test_clip_readings_equal_a_direct_range_join(spark, data_root, tables):
     import duckdb
 
-    from fleetlake.operators.packaging import clip_readings
+    from pyspark.sql import functions as F
+
+    from fleetlake.functions.ids import event_id_for
+    from fleetlake.operators.packaging import with_event_ids
     from fleetlake.operators.triggers import firing_frames
 
     folder = f"{data_root}/{tables}"
     fired = firing_frames(spark.read.parquet(f"{folder}/frames.parquet")).select("vehicle_id", "seq", "timestamp_ms", "clip_start_ms")
-    got = clip_readings(fired, spark.read.parquet(f"{folder}/sensor_samples.parquet")).groupBy("vehicle_id", "seq", "sample_id").count().toPandas()
+    # Blocks of few readings, so that most clips reach across their borders.
+    needed = with_event_ids(fired, spark.read.parquet(f"{folder}/sensor_samples.parquet"), block_readings=7).select("sample_id", F.explode("event_ids").alias("event_id"))
+    named = fired.withColumn("event_id", event_id_for(F.col("vehicle_id"), F.col("timestamp_ms"), F.col("seq")))
+    got = needed.join(named, "event_id", "left").groupBy("vehicle_id", "seq", "sample_id").count().toPandas()
     con = duckdb.connect()
     con.register("fired", fired.toPandas())
     expected = con.sql(

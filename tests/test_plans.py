@@ -81,3 +81,22 @@ def test_funnel_shuffles_only_narrow_rows(spark, sf):
     plan = _plan(jobs.trigger_funnel(spark, sf))
     for exchange in re.findall(r"Exchange hashpartitioning[^\n]*", plan):
         assert "objects" not in exchange and "control_command" not in exchange
+
+
+def _broadcast(plan):
+    """The lines of the plan that stand below a broadcast."""
+    found, above = [], None
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if above is not None and depth > above:
+            found.append(line)
+        else:
+            above = depth if "BroadcastExchange" in line else None
+    return found
+
+
+def test_event_lists_of_readings_are_not_broadcast(spark, sf):
+    """They take far more room than the tables they come from, so even small tables would fill the driver's memory."""
+    plan = _plan(jobs.publish_sensor_messages(spark, sf))
+    assert "collect_list" in plan
+    assert not [line for line in _broadcast(plan) if "collect_list" in line]
