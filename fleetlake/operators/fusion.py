@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from fleetlake.config import DEFAULT
 from fleetlake.operators.alignment import CAMERA, OTHER_SENSORS, SHORT
-from fleetlake.operators.sequence import HOUR_MS
 from fleetlake.operators.triggers import nan_to_null
 
 GPS = "gps_rtk"
@@ -21,7 +20,7 @@ FRAME = "frame"
 CONTROLS = ("vehicle_speed_kmh", "steering_angle_deg", "brake_pedal_pos_pct", "throttle_pos_pct")
 
 
-def nearest_of_each(points: DataFrame, anchor: str, sources: Sequence[str], tolerance_ms: int, bucket_ms: int = HOUR_MS) -> DataFrame:
+def nearest_of_each(points: DataFrame, anchor: str, sources: Sequence[str], tolerance_ms: int, bucket_ms: int = 600_000) -> DataFrame:
     """For each point of the source ``anchor``, the same vehicle's nearest point of every other source.
 
     ``points`` has ``vehicle_id``, ``source``, ``ts``, ``id`` and a struct
@@ -31,13 +30,22 @@ def nearest_of_each(points: DataFrame, anchor: str, sources: Sequence[str], tole
     the smaller id. Repeated points change nothing.
 
     Each vehicle's time is cut into buckets, and points near a border are
-    copied into the bucket across it, so no task holds a whole vehicle.
+    copied into the bucket across it, so no task holds a whole vehicle. The
+    buckets are dealt to a fixed number of tasks, the session's shuffle
+    partitions: joined by their compressed size, they would fill a task's memory
+    once they are sorted.
     """
-    ts, is_anchor = F.col("ts"), F.col("source") == anchor
+    ts = F.col("ts")
     home = F.floor(ts / bucket_ms)
     reach = F.sequence(F.floor((ts - tolerance_ms) / bucket_ms), F.floor((ts + tolerance_ms) / bucket_ms))
-    staged = points.filter((F.col("source") == anchor) | F.col("source").isin(*sources)).withColumn(
-        "_bucket", F.explode(F.when(is_anchor, F.array(home)).otherwise(reach))
+    # A source is sorted as its number, which is shorter than its name; the anchor is 0.
+    number = F.array_position(F.array(*[F.lit(s) for s in (anchor, *sources)]), F.col("source")) - 1
+    is_anchor = F.col("_source") == 0
+    staged = (
+        points.filter(F.col("source").isin(anchor, *sources))
+        .select("vehicle_id", number.cast("int").alias("_source"), "ts", "id", "value")
+        .withColumn("_bucket", F.explode(F.when(is_anchor, F.array(home)).otherwise(reach)))
+        .repartition(int(points.sparkSession.conf.get("spark.sql.shuffle.partitions")), "vehicle_id", "_bucket")
     )
     bucket = Window.partitionBy("vehicle_id", "_bucket")
     # The last point before an anchor is the nearest one, so smaller ids and the anchors themselves come last.
@@ -45,9 +53,10 @@ def nearest_of_each(points: DataFrame, anchor: str, sources: Sequence[str], tole
     later = bucket.orderBy(F.desc("ts"), is_anchor, F.desc("id")).rowsBetween(Window.unboundedPreceding, 0)
 
     def last_of(source: str, window) -> Column:
-        return F.last(F.when(F.col("source") == source, F.struct("ts", "id", "value")), ignorenulls=True).over(window)
+        return F.last(F.when(F.col("_source") == sources.index(source) + 1, F.struct("ts", "id", "value")), ignorenulls=True).over(window)
 
-    found = staged.select("*", *[last_of(s, earlier).alias(f"_{s}_before") for s in sources])
+    # Only anchors keep what was found, as all points are sorted once more.
+    found = staged.select("*", *[F.when(is_anchor, last_of(s, earlier)).alias(f"_{s}_before") for s in sources])
     found = found.select("*", *[last_of(s, later).alias(f"_{s}_after") for s in sources]).filter(is_anchor)
 
     def nearest(source: str) -> Column:

@@ -8,6 +8,7 @@ from fleetlake import jobs
 from fleetlake.operators import fusion
 from fleetlake.operators.alignment import OTHER_SENSORS
 from fleetlake.sources.schemas import SENSOR_SAMPLES
+from fleetlake.sources.tables import Tables
 from helpers import T0, frame, frames_df
 
 
@@ -113,3 +114,10 @@ def test_empty_tables_give_no_rows(spark):
     samples, frames = spark.createDataFrame([], SENSOR_SAMPLES), frames_df(spark, [])
     assert fusion.fuse_frames(samples, frames).count() == 0
     assert fusion.takeover_demonstrations(frames, samples).filter(F.lit(True)).count() == 0
+
+
+def test_points_are_spread_over_all_shuffle_partitions(spark, sf):
+    """Partitions joined by their compressed size would need gigabytes for one task's sort."""
+    t = Tables(spark, sf)
+    tasks = fusion.fuse_frames(t.sensor_samples, t.frames).select(F.spark_partition_id().alias("task")).distinct().count()
+    assert tasks == int(spark.conf.get("spark.sql.shuffle.partitions"))
